@@ -157,3 +157,28 @@ def compact(spark: SparkSession, target: str, out: str, files_per_index: int = 1
         .partitionBy("index_name")
         .parquet(docs_path(out))
     )
+
+
+# ---------------------------------------------------------------- document content
+
+
+def canonical_doc(doc) -> "F.Column":
+    """Order-free text form of a JSON document, numbers compared as doubles.
+
+    Members are sorted by key; a number becomes ``n:<double>`` whatever its
+    spelling (3, 3.0, 3e0), a string ``s:<json text>``, anything else its JSON.
+    Two documents are equal as parsed JSON exactly when these texts are equal.
+    """
+    entries = F.map_entries(F.from_json(doc, "map<string,variant>"))
+
+    def canon(v):
+        kind = F.schema_of_variant(v)
+        is_num = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+        return (
+            F.when(is_num, F.concat(F.lit("n:"), F.variant_get(v, "$", "double").cast("string")))
+            .when(kind == "STRING", F.concat(F.lit("s:"), F.to_json(v)))
+            .otherwise(F.to_json(v))
+        )
+
+    members = F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].alias("k"), canon(e["value"]).alias("v"))))
+    return F.to_json(members)

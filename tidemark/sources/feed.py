@@ -31,11 +31,14 @@ def read_feed_table(
     topic_filter: str | None = "AIR/#",
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Captured feed rows stored as Parquet, as a batch or a replayable stream."""
     if not stream:
         return feed_messages(spark.read.parquet(path), topic_filter)
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return feed_messages(reader.parquet(path), topic_filter)

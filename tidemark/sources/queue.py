@@ -33,12 +33,22 @@ def queue_payloads(records: DataFrame) -> DataFrame:
 
 
 def read_queue_table(
-    spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    stream: bool = False,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
-    """Captured queue records stored as Parquet, read as a batch or a replayable stream."""
+    """Captured queue records stored as Parquet, read as a batch or a replayable stream.
+
+    A stream reads the folder ``path`` (optionally only files matching ``glob``);
+    the file source records the files it has taken in the query checkpoint.
+    """
     if not stream:
         return queue_payloads(spark.read.parquet(path))
     reader = spark.readStream.schema(QUEUE_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return queue_payloads(reader.parquet(path))

@@ -1,0 +1 @@
+"""Structured Streaming jobs: relay, stream indexing and stateful views."""
