@@ -468,3 +468,55 @@ def colocated_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("device_id"), F.col("label").alias("group_id"), "group_size"
     )
+
+
+def device_spatial_clusters(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Device positions grouped into ``k`` regions by k-means (Spark ML, k-means|| start).
+
+    Returns each device with its cluster id, position and cluster centre.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    pos = device_positions(spark, tables_dir).filter(numbers.is_finite(F.col("lat")) & numbers.is_finite(F.col("lon")))
+    feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pos)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
+    centres = spark.createDataFrame(
+        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+        "cluster INT, center_lat DOUBLE, center_lon DOUBLE",
+    )
+    out = model.transform(feats).select("device_id", "cluster", "lat", "lon")
+    return out.join(F.broadcast(centres), "cluster").select(
+        "device_id", "cluster", "lat", "lon", "center_lat", "center_lon"
+    )
+
+
+def pm25_anomaly_model(spark: SparkSession, tables_dir: str, train_share: float = 0.8, threshold: float = 3.5,
+                       min_train: int = 30) -> DataFrame:
+    """Per-device PM2.5 baseline learnt from history, scoring later readings.
+
+    The history is every reading before the ``train_share`` quantile of event
+    time.  Each device's baseline is its median and median absolute deviation
+    (from quantile sketches, so a busy device is summarised without sorting
+    its readings); later readings get the robust z-score
+    0.6745 * (value - median) / MAD and are anomalies beyond ``threshold``.
+    """
+    vals = _pm25(spark, tables_dir).select("device_id", "origin", "token_pos", "event_time", "value")
+    cutoff = vals.agg(F.percentile_approx(F.unix_micros("event_time"), train_share, 10_000)).first()[0]
+    if cutoff is None:
+        cutoff = 0
+    tagged = vals.withColumn("_c", F.lit(cutoff))
+    train = tagged.filter(F.unix_micros("event_time") < F.col("_c"))
+    med = train.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_train"), F.percentile_approx("value", 0.5, 10_000).alias("baseline_median")
+    ).filter(F.col("n_train") >= min_train)
+    mad = train.join(med, "device_id").groupBy("device_id").agg(
+        F.percentile_approx(F.abs(F.col("value") - F.col("baseline_median")), 0.5, 10_000).alias("baseline_mad")
+    )
+    base = med.join(mad, "device_id")
+    scored = tagged.filter(F.unix_micros("event_time") >= F.col("_c")).join(base, "device_id")
+    z = F.when(F.col("baseline_mad") > 0, F.lit(0.6745) * (F.col("value") - F.col("baseline_median")) / F.col("baseline_mad"))
+    return scored.select(
+        "device_id", "origin", "token_pos", "event_time", "value", "baseline_median", "baseline_mad",
+        z.alias("robust_z"), F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
+    )

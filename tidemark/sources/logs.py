@@ -51,7 +51,7 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw log files → one row per line with ``file_path`` and 1-based ``line_no``."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
+    files = spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
     return log_line_rows(_split_files(files))
 
 
@@ -62,9 +62,8 @@ def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     a restarted query reads no file twice.
     """
     files = (
-        spark.readStream.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.readStream.option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(folder)
+        .text(folder, wholetext=True)
     )
     return log_line_rows(_split_files(files))

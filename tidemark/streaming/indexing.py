@@ -64,3 +64,11 @@ def start_index_stream(payload_stream: DataFrame, store: str, checkpoint: str, b
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
+
+
+def indexed_rows(payloads: DataFrame, keep: tuple[str, ...] = (), index_name: str = INDEX,
+                 zone: str = "UTC") -> DataFrame:
+    """Accepted messages as document rows with place and time (batch or stream)."""
+    docs_df = sd.add_documents(sd.accepted(sd.stream_records(payloads, zone)), index_name)
+    return docs_df.select("origin", *keep, "token_pos", "index_name", "doc_id", "device_id", "location",
+                          "datetime", "doc")
