@@ -1,0 +1,399 @@
+"""Reference SQL (DuckDB dialect) stating what many queries return.
+
+Each statement reads the captured tables as views named after them and is an
+independent formulation of the query's definition: parsing by string lists and
+window functions, typing by RE2 patterns, time roll-over by interval
+arithmetic.  The test suite runs them next to the Spark queries and compares
+the results.  They are written for clarity, not speed.
+"""
+
+from __future__ import annotations
+
+# JVM float syntax (decimal or hexadecimal, optional f/F/d/D suffix, NaN, Infinity).
+JVM_FLOAT = (
+    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+)
+# Python float syntax (decimal with exponent, or nan / inf / infinity in any case).
+PY_FLOAT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+
+_STREAM_BASE = rf"""
+rec AS (
+  SELECT topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS origin,
+         topic, "partition" AS part, "offset" AS off, "timestamp" AS queued_at, decode(value) AS payload
+  FROM queue_records
+),
+tok AS (
+  SELECT *, CASE WHEN payload = '' THEN ['']
+                 WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(payload, ' '), ' ') END AS toks
+  FROM rec
+),
+msg AS (
+  SELECT origin, part, off, queued_at, unnest(toks) AS message,
+         CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos
+  FROM tok
+),
+msgseg AS (
+  SELECT *, list_filter(string_split(message, '|'), lambda s: s <> '') AS segs FROM msg
+),
+msgs AS (
+  SELECT origin, part, off, queued_at, token_pos, message,
+         len(list_filter(segs, lambda s: regexp_full_match(s, '=+'))) > 0 AS bad_pair
+  FROM msgseg
+),
+seg AS (
+  SELECT origin, token_pos, unnest(segs) AS seg, unnest(generate_series(1, len(segs))) AS si FROM msgseg
+),
+piece AS (
+  SELECT origin, token_pos, si, string_split(regexp_replace(seg, '=+$', ''), '=') AS p FROM seg
+),
+fld_all AS (
+  SELECT origin, token_pos, si, p[1] AS key, CASE WHEN len(p) = 2 THEN p[2] END AS value, len(p) <> 2 AS is_filler,
+         row_number() OVER (PARTITION BY origin, token_pos, p[1] ORDER BY si DESC) AS rn
+  FROM piece
+),
+fld AS (
+  SELECT f.origin, f.token_pos, f.key, f.value, f.is_filler,
+         CASE WHEN f.is_filler THEN 0.0
+              WHEN regexp_full_match(regexp_replace(f.value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '{JVM_FLOAT}')
+              THEN TRY_CAST(regexp_replace(regexp_replace(f.value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                           '[fFdD]$', '') AS DOUBLE) END AS num
+  FROM fld_all f JOIN msgs m ON f.origin = m.origin AND f.token_pos = m.token_pos
+  WHERE f.rn = 1 AND NOT m.bad_pair
+),
+agg AS (
+  SELECT origin, token_pos,
+    bool_or(key = 'gps_lat') AS has_lat, bool_or(key = 'gps_lon') AS has_lon,
+    bool_or(key = 'date') AS has_date, bool_or(key = 'time') AS has_time,
+    max(CASE WHEN key = 'gps_lat' THEN num END) AS lat_raw,
+    max(CASE WHEN key = 'gps_lon' THEN num END) AS lon_raw,
+    max(CASE WHEN key = 'date' THEN CASE WHEN is_filler THEN '0' ELSE value END END) AS date_text,
+    max(CASE WHEN key = 'time' THEN CASE WHEN is_filler THEN '0' ELSE value END END) AS time_text,
+    max(CASE WHEN key = 'device_id' THEN value END) AS device_id,
+    max(CASE WHEN key = 'app' THEN value END) AS app,
+    max(CASE WHEN key = 'ver_app' THEN value END) AS ver_app,
+    max(CASE WHEN key = 's_d0' THEN num END) AS s_d0,
+    max(CASE WHEN key = 's_t0' THEN num END) AS s_t0,
+    max(CASE WHEN key = 's_h0' THEN num END) AS s_h0,
+    max(CASE WHEN key = 'gps_fix' THEN num END) AS gps_fix,
+    bool_or(key = 'gps_fix') AS has_fix,
+    max(CASE WHEN key = 'gps_num' THEN num END) AS gps_num
+  FROM fld GROUP BY origin, token_pos
+),
+dt AS (
+  SELECT *, date_text || ' ' || time_text AS dtext FROM agg
+),
+parts AS (
+  SELECT *,
+    CASE WHEN regexp_matches(dtext, '^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+') THEN
+      make_timestamp(CAST(regexp_extract(dtext, '^([0-9]+)-', 1) AS BIGINT), 1, 1, 0, 0, 0)
+      + to_months(CAST(regexp_extract(dtext, '^[0-9]+-([0-9]+)-', 1) AS INTEGER) - 1)
+      + to_days(CAST(regexp_extract(dtext, '^[0-9]+-[0-9]+-([0-9]+) ', 1) AS INTEGER) - 1)
+      + to_hours(CAST(regexp_extract(dtext, ' ([0-9]+):', 1) AS BIGINT))
+      + to_minutes(CAST(regexp_extract(dtext, ' [0-9]+:([0-9]+):', 1) AS BIGINT))
+      + to_seconds(CAST(regexp_extract(dtext, ' [0-9]+:[0-9]+:([0-9]+)', 1) AS BIGINT))
+    END AS wall
+  FROM dt
+),
+verdict AS (
+  SELECT m.origin, m.part, m.off, m.queued_at, m.token_pos, m.message, p.device_id, p.app, p.ver_app,
+    p.s_d0, p.s_t0, p.s_h0, p.gps_fix, p.has_fix, p.gps_num, p.wall,
+    trunc(p.lat_raw) + (p.lat_raw - trunc(p.lat_raw)) * 100 / 60 AS lat,
+    trunc(p.lon_raw) + (p.lon_raw - trunc(p.lon_raw)) * 100 / 60 AS lon,
+    CASE WHEN m.bad_pair THEN 'bad_pair'
+         WHEN NOT (coalesce(p.has_lat, false) AND coalesce(p.has_lon, false)
+                   AND coalesce(p.has_date, false) AND coalesce(p.has_time, false)) THEN 'missing_field'
+         WHEN p.lat_raw IS NULL OR p.lon_raw IS NULL THEN 'bad_coordinate'
+         WHEN p.wall IS NULL THEN 'bad_datetime' END AS reject_reason
+  FROM msgs m LEFT JOIN parts p ON m.origin = p.origin AND m.token_pos = p.token_pos
+),
+acc AS (
+  SELECT *, printf('%.6f', round(lat, 6)) || ',' || printf('%.6f', round(lon, 6)) AS location,
+         strftime(wall, '%Y-%m-%dT%H:%M:%S') || '+0000' AS datetime
+  FROM verdict WHERE reject_reason IS NULL
+),
+reads AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY message ORDER BY part, off, token_pos) AS dn FROM acc
+  ) WHERE dn = 1
+)
+"""
+
+_BATCH_BASE = rf"""
+lines AS (
+  SELECT file_path, line_no, line, regexp_extract(file_path, '[^/]*$') AS file_name FROM log_lines
+),
+named AS (
+  SELECT *, CASE WHEN strpos(file_name, '-') > 0 THEN 'analysis-' || string_split(file_name, '-')[2] END AS index_name
+  FROM lines
+),
+lseg AS (
+  SELECT file_path, line_no, unnest(s) AS seg, unnest(generate_series(1, len(s))) AS si
+  FROM (SELECT file_path, line_no, string_split(line, '|') AS s FROM lines)
+),
+lfld_all AS (
+  SELECT file_path, line_no, string_split(seg, '=')[1] AS key, string_split(seg, '=')[2] AS value,
+         row_number() OVER (PARTITION BY file_path, line_no, string_split(seg, '=')[1] ORDER BY si DESC) AS rn
+  FROM lseg WHERE strpos(seg, '=') > 0
+),
+lfld AS (SELECT file_path, line_no, key, value FROM lfld_all WHERE rn = 1),
+lfloat AS (
+  SELECT *, regexp_replace(value, '^[ \t\n\r\x0b\x0c\x1c-\x1f]+|[ \t\n\r\x0b\x0c\x1c-\x1f]+$', '', 'g') AS t FROM lfld
+),
+lnum AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '{PY_FLOAT}') THEN
+      CASE WHEN lower(regexp_replace(t, '^[+-]', '')) = 'nan' THEN CAST('NaN' AS DOUBLE)
+           WHEN lower(regexp_replace(t, '^[+-]', '')) IN ('inf', 'infinity') THEN
+             CASE WHEN t LIKE '-%' THEN CAST('-Infinity' AS DOUBLE) ELSE CAST('Infinity' AS DOUBLE) END
+           ELSE TRY_CAST(t AS DOUBLE) END END AS num
+  FROM lfloat
+),
+lagg AS (
+  SELECT file_path, line_no, count(*) AS n_fields,
+    bool_or(key LIKE 's\_%' ESCAPE '\' AND num IS NULL) AS bad_sensor,
+    bool_or(key = 'gps_lat') AS has_lat, bool_or(key = 'gps_lon') AS has_lon, bool_or(key = 'gps_alt') AS has_alt,
+    bool_or(key = 'date') AS has_date, bool_or(key = 'time') AS has_time,
+    max(CASE WHEN key = 'gps_lat' THEN num END) AS lat_raw,
+    max(CASE WHEN key = 'gps_lon' THEN num END) AS lon_raw,
+    max(CASE WHEN key = 'gps_alt' THEN CASE WHEN NOT regexp_matches(value, '[0-9]') THEN 0.0 ELSE num END END) AS alt_raw,
+    max(CASE WHEN key = 'gps_fix' AND regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS BIGINT) END) AS gps_fix,
+    max(CASE WHEN key = 'date' THEN value END) AS date_text,
+    max(CASE WHEN key = 'time' THEN value END) AS time_text
+  FROM lnum GROUP BY file_path, line_no
+),
+ldt AS (
+  SELECT *, date_text || ' ' || time_text AS dtext FROM lagg
+),
+lwall AS (
+  SELECT *, CASE WHEN regexp_full_match(dtext, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+      AND CAST(regexp_extract(dtext, ' ([0-9]+):', 1) AS INTEGER) <= 23
+      AND CAST(regexp_extract(dtext, ' [0-9]+:([0-9]+):', 1) AS INTEGER) <= 59
+      AND CAST(regexp_extract(dtext, ':([0-9]+)$', 1) AS INTEGER) <= 59
+    THEN TRY_CAST(try_strptime(regexp_extract(dtext, '^[0-9-]+'), '%Y-%m-%d') AS DATE) END AS d
+  FROM ldt
+),
+lverdict AS (
+  SELECT n.file_path, n.line_no, n.line, n.index_name, w.lat_raw, w.lon_raw, w.alt_raw, w.gps_fix,
+    CASE WHEN w.d IS NOT NULL THEN strftime(w.d, '%Y-%m-%d') || 'T'
+      || lpad(regexp_extract(w.dtext, ' ([0-9]+):', 1), 2, '0') || ':'
+      || lpad(regexp_extract(w.dtext, ' [0-9]+:([0-9]+):', 1), 2, '0') || ':'
+      || lpad(regexp_extract(w.dtext, ':([0-9]+)$', 1), 2, '0') END AS datetime,
+    CASE WHEN n.index_name IS NULL THEN 'bad_file_name'
+         WHEN coalesce(w.bad_sensor, false) THEN 'bad_sensor'
+         WHEN NOT (coalesce(w.has_lat, false) AND coalesce(w.has_lon, false) AND coalesce(w.has_alt, false)
+                   AND coalesce(w.has_date, false) AND coalesce(w.has_time, false)) THEN 'missing_field'
+         WHEN w.lat_raw IS NULL OR w.lon_raw IS NULL OR w.alt_raw IS NULL THEN 'bad_coordinate'
+         WHEN w.gps_fix IS NULL THEN 'bad_fix'
+         WHEN w.d IS NULL THEN 'bad_datetime' END AS reject_reason
+  FROM named n LEFT JOIN lwall w ON n.file_path = w.file_path AND n.line_no = w.line_no
+)
+"""
+
+
+def _with(base: str, body: str) -> str:
+    return "WITH " + base.strip() + "\n" + body.strip() + "\n"
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "read_queue_records": _with(_STREAM_BASE, "SELECT origin, topic, payload FROM rec"),
+    "split_messages": _with(_STREAM_BASE, "SELECT origin, token_pos, message FROM msg"),
+    "parse_stream_fields": _with(_STREAM_BASE, "SELECT origin, token_pos, key, value, is_filler FROM fld"),
+    "infer_values": _with(
+        _STREAM_BASE,
+        "SELECT origin, token_pos, key, num AS num_value, CASE WHEN num IS NULL THEN value END AS str_value FROM fld",
+    ),
+    "add_location": _with(
+        _STREAM_BASE,
+        """SELECT origin, token_pos,
+             printf('%.6f', round(trunc(lat_raw) + (lat_raw - trunc(lat_raw)) * 100 / 60, 6)) || ',' ||
+             printf('%.6f', round(trunc(lon_raw) + (lon_raw - trunc(lon_raw)) * 100 / 60, 6)) AS location
+           FROM agg WHERE lat_raw IS NOT NULL AND lon_raw IS NOT NULL""",
+    ),
+    "add_zoned_datetime": _with(
+        _STREAM_BASE,
+        """SELECT origin, token_pos, strftime(wall, '%Y-%m-%dT%H:%M:%S') || '+0000' AS datetime
+           FROM parts WHERE has_date AND has_time""",
+    ),
+    "quarantine_stream_rejects": _with(
+        _STREAM_BASE,
+        "SELECT origin, token_pos, message AS payload, reject_reason FROM verdict WHERE reject_reason IS NOT NULL",
+    ),
+    "reading_place_and_time": _with(
+        _STREAM_BASE, "SELECT origin, token_pos, device_id, location, datetime, s_d0 FROM acc"
+    ),
+    "hourly_device_means": _with(
+        _STREAM_BASE,
+        """SELECT device_id, date_trunc('hour', wall) AS hour, count(*) AS n_readings,
+             avg(s_d0) AS mean_s_d0, avg(s_t0) AS mean_s_t0, avg(s_h0) AS mean_s_h0
+           FROM reads WHERE device_id IS NOT NULL GROUP BY 1, 2""",
+    ),
+    "gps_fix_quality": _with(
+        _STREAM_BASE,
+        """SELECT device_id, count(*) AS n, count(*) FILTER (WHERE gps_fix = 1) AS n_fix,
+             count(*) FILTER (WHERE NOT coalesce(has_fix, false)) AS n_no_fix_field,
+             (count(*) FILTER (WHERE gps_fix = 1)) / count(*) AS fix_share, avg(gps_num) AS mean_sats
+           FROM reads WHERE device_id IS NOT NULL GROUP BY device_id""",
+    ),
+    "app_version_inventory": _with(
+        _STREAM_BASE,
+        """SELECT app, ver_app, count(*) AS n_readings, count(DISTINCT device_id) AS n_devices
+           FROM reads GROUP BY app, ver_app""",
+    ),
+    "device_activity_summary": _with(
+        _STREAM_BASE,
+        """SELECT device_id, arg_max(app, (wall, queued_at, part, off, token_pos)) AS app, count(*) AS n_readings,
+             min(wall) AS first_event, max(wall) AS last_event, count(DISTINCT CAST(wall AS DATE)) AS n_days
+           FROM reads WHERE device_id IS NOT NULL GROUP BY device_id""",
+    ),
+    "top_devices_by_messages": _with(
+        _STREAM_BASE,
+        """SELECT CAST(row_number() OVER (ORDER BY n_readings DESC, device_id) AS INTEGER) AS rank, device_id, n_readings
+           FROM (SELECT device_id, count(*) AS n_readings FROM reads WHERE device_id IS NOT NULL GROUP BY device_id)
+           ORDER BY n_readings DESC, device_id LIMIT 10""",
+    ),
+    "latest_reading_per_device": _with(
+        _STREAM_BASE,
+        """SELECT device_id, max(wall) AS event_time,
+             arg_max(location, (wall, queued_at, part, off, token_pos)) AS location,
+             arg_max(s_d0, (wall, queued_at, part, off, token_pos)) AS s_d0,
+             arg_max(origin, (wall, queued_at, part, off, token_pos)) AS origin
+           FROM acc WHERE device_id IS NOT NULL GROUP BY device_id""",
+    ),
+    "late_arrival_report": _with(
+        _STREAM_BASE,
+        """SELECT device_id, count(*) AS n, count(*) FILTER (WHERE lag_s > 60) AS n_late,
+             count(*) FILTER (WHERE lag_s > 86400) AS n_very_late, max(lag_s) AS max_lag_s,
+             quantile_disc(lag_s, 0.5) AS median_lag_s
+           FROM (SELECT device_id,
+                   (epoch_us(queued_at) - epoch_us(CAST(wall AS TIMESTAMPTZ))) / 1e6 AS lag_s FROM acc
+                 WHERE device_id IS NOT NULL)
+           GROUP BY device_id""",
+    ),
+    "sensor_readings_long": _with(
+        _STREAM_BASE,
+        """SELECT r.device_id, r.wall AS event_time, r.origin, r.token_pos, f.key AS channel, f.num AS value
+           FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+           WHERE f.key LIKE 's\\_%' ESCAPE '\\' AND f.num IS NOT NULL""",
+    ),
+    "daily_channel_stats": _with(
+        _STREAM_BASE,
+        """SELECT CAST(r.wall AS DATE) AS day, f.key AS channel, count(*) AS n, min(f.num) AS min_value,
+             max(f.num) AS max_value, avg(f.num) AS mean_value
+           FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+           WHERE f.key LIKE 's\\_%' ESCAPE '\\' AND isfinite(f.num) GROUP BY 1, 2""",
+    ),
+    "geo_grid_counts": _with(
+        _STREAM_BASE,
+        """SELECT floor(lat * 10) / 10 AS cell_lat, floor(lon * 10) / 10 AS cell_lon, count(*) AS n_readings,
+             count(DISTINCT device_id) AS n_devices
+           FROM reads WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1, 2""",
+    ),
+    "field_catalog": _with(
+        _STREAM_BASE,
+        """SELECT key, count(*) AS n_messages, count(*) FILTER (WHERE NOT is_filler AND num IS NOT NULL) AS n_number,
+             count(*) FILTER (WHERE NOT is_filler AND num IS NULL) AS n_text,
+             count(*) FILTER (WHERE is_filler) AS n_filler
+           FROM fld GROUP BY key""",
+    ),
+    "duplicate_message_report": _with(
+        _STREAM_BASE,
+        """SELECT g.message, d.device_id, g.n_copies, g.first_origin, g.last_origin
+           FROM (SELECT message, count(*) AS n_copies, arg_min(origin, (part, off, token_pos)) AS first_origin,
+                   arg_max(origin, (part, off, token_pos)) AS last_origin, arg_min(origin, (part, off, token_pos)) AS o,
+                   arg_min(token_pos, (part, off, token_pos)) AS tp
+                 FROM msg WHERE message <> '' GROUP BY message HAVING count(*) >= 2) g
+           LEFT JOIN (SELECT origin, token_pos, value AS device_id FROM fld WHERE key = 'device_id') d
+             ON d.origin = g.o AND d.token_pos = g.tp""",
+    ),
+    "queue_offset_gaps": """
+        SELECT topic, "partition", nxt_prev + 1 AS first_missing, nxt - 1 AS last_missing, nxt - nxt_prev - 1 AS n_missing
+        FROM (SELECT topic, "partition", "offset" AS nxt,
+                lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt_prev
+              FROM (SELECT DISTINCT topic, "partition", "offset" FROM queue_records))
+        WHERE nxt - nxt_prev > 1
+    """,
+    "read_logs": """
+        SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, line_no,
+          CASE WHEN strpos(line, ' |') > 0 THEN substr(line, 1, strpos(line, ' |') - 1) END AS topic, line AS payload
+        FROM log_lines
+    """,
+    "add_index_name": _with(
+        _BATCH_BASE, "SELECT DISTINCT file_path, file_name, index_name FROM named"
+    ),
+    "number_lines": _with(
+        _BATCH_BASE,
+        """SELECT file_path, line_no, index_name,
+             CASE WHEN index_name IS NOT NULL THEN
+               row_number() OVER (PARTITION BY index_name ORDER BY file_path, line_no) END AS doc_id
+           FROM named""",
+    ),
+    "parse_log_fields": _with(_BATCH_BASE, "SELECT file_path, line_no, key, value FROM lfld"),
+    "cast_sensors": _with(
+        _BATCH_BASE,
+        """SELECT file_path, line_no, key AS channel, num AS value, num IS NOT NULL AS ok
+           FROM lnum WHERE key LIKE 's\\_%' ESCAPE '\\'""",
+    ),
+    "default_altitude": _with(
+        _BATCH_BASE,
+        """SELECT file_path, line_no, CASE WHEN NOT regexp_matches(value, '[0-9]') THEN 0.0 ELSE num END AS alt,
+             (CASE WHEN NOT regexp_matches(value, '[0-9]') THEN 0.0 ELSE num END) IS NOT NULL AS ok
+           FROM lnum WHERE key = 'gps_alt'""",
+    ),
+    "cast_fix": _with(
+        _BATCH_BASE, "SELECT file_path, line_no, gps_fix, gps_fix IS NOT NULL AS ok FROM lagg"
+    ),
+    "add_local_datetime": _with(
+        _BATCH_BASE,
+        """SELECT v.file_path, v.line_no, v.datetime FROM lverdict v JOIN lagg a
+             ON v.file_path = a.file_path AND v.line_no = a.line_no WHERE a.has_date AND a.has_time""",
+    ),
+    "quarantine_backfill_rejects": _with(
+        _BATCH_BASE,
+        "SELECT file_path, line_no, line, reject_reason FROM lverdict WHERE reject_reason IS NOT NULL",
+    ),
+    "backfill_load_report": _with(
+        _BATCH_BASE,
+        """SELECT file_path, any_value(index_name) AS index_name, count(*) AS n_lines,
+             count(*) FILTER (WHERE reject_reason IS NULL) AS n_accepted,
+             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS n_rejected
+           FROM lverdict GROUP BY file_path""",
+    ),
+    "index_document_counts": _with(
+        _BATCH_BASE,
+        """SELECT index_name, count(DISTINCT file_path) AS n_files,
+             count(*) FILTER (WHERE reject_reason IS NULL) AS n_docs,
+             min(datetime) FILTER (WHERE reject_reason IS NULL) AS min_datetime,
+             max(datetime) FILTER (WHERE reject_reason IS NULL) AS max_datetime
+           FROM lverdict WHERE index_name IS NOT NULL GROUP BY index_name""",
+    ),
+    "compact_document_store": """
+        SELECT index_name, doc_id, max(batch_id) AS batch_id, arg_max(doc, batch_id) AS doc,
+          arg_max(written_at, batch_id) AS written_at, count(DISTINCT batch_id) AS n_versions
+        FROM doc_versions GROUP BY index_name, doc_id
+    """,
+    "filter_topics": """
+        SELECT capture_id, topic FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/')
+    """,
+    "stamp_messages": """
+        SELECT capture_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos,
+          unnest(toks) || '|date=' || strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d')
+            || '|time=' || strftime(received_at AT TIME ZONE 'UTC', '%H:%M:%S') AS stamped
+        FROM (SELECT capture_id, received_at,
+                CASE WHEN payload = '' THEN [''] WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(payload, ' '), ' ') END AS toks
+              FROM feed_captures)
+    """,
+    "relay_feed_to_queue": """
+        SELECT capture_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos,
+          'readings' AS topic, unnest(toks) AS value
+        FROM (SELECT capture_id,
+                CASE WHEN payload = '' THEN [''] WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(payload, ' '), ' ') END AS toks
+              FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/'))
+    """,
+}
+REFERENCE_SQL["relay_restart_resume"] = REFERENCE_SQL["relay_feed_to_queue"]
+REFERENCE_SQL["write_queue"] = (
+    "SELECT value, topic FROM (" + REFERENCE_SQL["relay_feed_to_queue"] + ")"
+)
