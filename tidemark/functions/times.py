@@ -22,10 +22,14 @@ LOCAL_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, idx: int, max_digits: int) -> Column:
-    raw = F.regexp_extract(text, pattern, idx)
-    digits = F.regexp_replace(raw, r"^0+(?=[0-9])", "")
-    return F.when(F.length(digits) <= max_digits, digits.cast("int"))
+def _numbers(text: Column, pattern: str) -> Column:
+    """The six digit groups of ``pattern``'s match, as an array (empty when no match)."""
+    return F.split(F.regexp_extract(text, pattern, 0), "[^0-9]+", -1)
+
+
+def _bounded_int(digits: Column, max_digits: int) -> Column:
+    significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
+    return F.when(F.length(significant) <= max_digits, significant.cast("int"))
 
 
 def zoned_wall_clock(text: Column) -> Column:
@@ -35,15 +39,17 @@ def zoned_wall_clock(text: Column) -> Column:
     seconds, so 2024-02-30 is 1 March and second 60 is the next minute.  Parts
     too long to fit the timestamp range give NULL, as does text of another shape.
     """
-    ok = text.rlike(ZONED_PATTERN)
-    year = _part(text, ZONED_PATTERN, 1, 5)
-    parts = [_part(text, ZONED_PATTERN, i, 6) for i in range(2, 7)]
-    month, day, hour, minute, second = parts
-    start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    shift = F.try_make_interval(
-        F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second.cast("decimal(18,6)")
-    )
-    return F.when(ok, start + shift)
+
+    def build(p: Column) -> Column:
+        year = _bounded_int(F.get(p, 0), 5)
+        month, day, hour, minute, second = (_bounded_int(F.get(p, i), 6) for i in range(1, 6))
+        start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        shift = F.try_make_interval(
+            F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second.cast("decimal(18,6)")
+        )
+        return F.when(F.size(p) == 6, start + shift)
+
+    return F.get(F.transform(F.array(_numbers(text, ZONED_PATTERN)), build), 0)
 
 
 def zone_offset_text(wall_clock: Column, zone: str) -> Column:
@@ -78,10 +84,13 @@ def zoned_datetime_text(date_text: Column, time_text: Column, zone: str = "UTC")
 def local_wall_clock(date_text: Column, time_text: Column) -> Column:
     """Strict parse of ``date time``: a real calendar date and time, else NULL."""
     text = F.concat(date_text, F.lit(" "), time_text)
-    ok = text.rlike(LOCAL_PATTERN)
-    y, mo, d, h, mi, s = (_part(text, LOCAL_PATTERN, i, 4) for i in range(1, 7))
-    in_range = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(ok & in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+
+    def build(p: Column) -> Column:
+        y, mo, d, h, mi, s = (F.get(p, i).cast("int") for i in range(6))
+        in_range = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
+        return F.when((F.size(p) == 6) & in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+
+    return F.get(F.transform(F.array(_numbers(text, LOCAL_PATTERN)), build), 0)
 
 
 def utc_instant(wall_clock: Column) -> Column:

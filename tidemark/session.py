@@ -45,3 +45,18 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small batch scan at least as many partitions as the session has cores.
+
+    Parsing is CPU-bound; a scan of a few small files yields fewer splits than
+    cores, so such an input is redistributed round-robin.  A large input has
+    far more splits than cores and is returned unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

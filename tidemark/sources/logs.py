@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import spread
+
 
 def topic_prefix(line: Column) -> Column:
     """Text before the first ``" |"`` of a line, or NULL when there is none."""
@@ -35,7 +37,7 @@ def log_line_rows(lines: DataFrame) -> DataFrame:
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """A table of archived lines (``file_path, line_no, line``) stored as Parquet."""
-    return log_line_rows(spark.read.parquet(path))
+    return log_line_rows(spread(spark.read.parquet(path)))
 
 
 def _split_files(files: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import spread
+
 QUEUE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT"
@@ -45,7 +47,7 @@ def read_queue_table(
     the file source records the files it has taken in the query checkpoint.
     """
     if not stream:
-        return queue_payloads(spark.read.parquet(path))
+        return queue_payloads(spread(spark.read.parquet(path)))
     reader = spark.readStream.schema(QUEUE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
