@@ -29,17 +29,17 @@ PY_FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters the JVM's String.trim removes: every code point up to U+0020.
-_JVM_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_JVM_SPACE = "".join(chr(c) for c in range(0x21))
 # White space Python's float() ignores around a number (ASCII subset).
-_PY_TRIM = r"^[ \t\n\r\x0b\x0c\x1c-\x1f]+|[ \t\n\r\x0b\x0c\x1c-\x1f]+\z"
+_PY_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 
 
 def jvm_trim(text: Column) -> Column:
-    return F.regexp_replace(text, _JVM_TRIM, "")
+    return F.btrim(text, F.lit(_JVM_SPACE))
 
 
 def py_trim(text: Column) -> Column:
-    return F.regexp_replace(text, _PY_TRIM, "")
+    return F.btrim(text, F.lit(_PY_SPACE))
 
 
 def is_jvm_float(text: Column) -> Column:

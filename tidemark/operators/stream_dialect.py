@@ -60,17 +60,20 @@ def _entry(segment: Column) -> Column:
             (n != 2).alias("is_filler"),
         )
 
-    return let(F.split(F.regexp_replace(segment, r"=+\z", ""), "=", -1), from_pieces)
+    bare = F.when(segment.endswith("="), F.regexp_replace(segment, r"=+\z", "")).otherwise(segment)
+    return let(F.split(bare, "=", -1), from_pieces)
 
 
 def last_wins(entries: Column) -> Column:
     """Keep each entry whose key does not recur later in the array."""
 
     def dedup(es: Column) -> Column:
-        return let(
-            F.transform(es, lambda e: e["key"]),
-            lambda ks: F.filter(es, lambda e, i: ~F.array_contains(F.slice(ks, i + 2, F.size(ks) + 1), e["key"])),
-        )
+        def keep_last(ks: Column) -> Column:
+            later = F.filter(es, lambda e, i: ~F.array_contains(F.slice(ks, i + 2, F.size(ks) + 1), e["key"]))
+            # Only a message with a repeated key pays for the pairwise pass.
+            return F.when(F.size(F.array_distinct(ks)) == F.size(ks), es).otherwise(later)
+
+        return let(F.transform(es, lambda e: e["key"]), keep_last)
 
     return let(entries, dedup)
 
@@ -84,7 +87,7 @@ def parse_message(message: Column) -> Column:
 
     def from_segments(segs: Column) -> Column:
         return F.struct(
-            F.exists(segs, lambda s: s.rlike(r"^=+\z")).alias("bad_pair"),
+            F.exists(segs, lambda s: s.startswith("=") & s.rlike(r"^=+\z")).alias("bad_pair"),
             last_wins(F.transform(segs, _entry)).alias("entries"),
         )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import geo, numbers
 from tidemark.operators import readings as rd
 from tidemark.operators import stream_dialect as sd
-from tidemark.session import table_path
+from tidemark.session import shared_root, table_path
 from tidemark.sources.queue import read_queue_table
 
 LINK_KM = 0.5
@@ -186,6 +186,10 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "device_id",
         ((F.unix_micros("queued_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)).alias("lag_s"),
     )
+    # The exact median reads the lags three times; keep the two narrow columns
+    # in the shared checkpoint folder instead of parsing the queue each time.
+    shared_root(spark)
+    lags = lags.checkpoint()
     agg = lags.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("lag_s") > 60).alias("n_late"),
@@ -458,8 +462,6 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
 def colocated_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose mean positions chain within 0.5 km, grouped by connected component."""
-    from tidemark.session import shared_root
-
     shared_root(spark)
     pos = device_positions(spark, tables_dir).filter(numbers.is_finite(F.col("lat")) & numbers.is_finite(F.col("lon")))
     pos = pos.checkpoint()
