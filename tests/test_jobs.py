@@ -12,7 +12,7 @@ from tidemark.plans import stream_queries as sq
 from tidemark.plans.feed_queries import run_to_end
 from tidemark.session import read_table
 from tidemark.sources.feed import read_feed_table
-from tidemark.sources.queue import read_queue_table
+from tidemark.sources.queue import queue_payloads, read_queue_table
 from tidemark.streaming import indexing, relay
 
 
@@ -76,7 +76,8 @@ def plan_text(df):
 
 
 def test_no_python_udf_and_no_shuffle_in_stream_indexing(spark, sf0001):
-    text = plan_text(sq.index_queue_stream(spark, sf0001))
+    payloads = queue_payloads(spark.read.parquet(f"{sf0001}/queue_records.parquet"))
+    text = plan_text(indexing.indexed_rows(payloads))
     assert "Python" not in text and "ArrowEval" not in text
     assert "Exchange" not in text
 
