@@ -1,0 +1,28 @@
+"""A made-up broker client for tests: it hands out fixed feed messages in two polls."""
+
+MESSAGES = [
+    [("AIR/Test/PM25", "|device_id=D1|s_d0=1.0 |device_id=D2", 0), ("OTHER/x", "|a=1", 1)],
+    [("AIR", "", 0), ("AIR/Test/PM25/live", "|device_id=D3", 1)],
+]
+
+
+class FakeClient:
+    """Hands out the next message batch per poll; the position survives restarts
+    the way a broker session's undelivered messages would."""
+
+    def __init__(self, spool):
+        self.marker = f"{spool}.polls"
+
+    def poll(self):
+        try:
+            with open(self.marker) as f:
+                polls = int(f.read())
+        except FileNotFoundError:
+            polls = 0
+        with open(self.marker, "w") as f:
+            f.write(str(polls + 1))
+        return MESSAGES[polls] if polls < len(MESSAGES) else []
+
+
+def make(options):
+    return FakeClient(options["spool"])

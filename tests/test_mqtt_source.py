@@ -1,0 +1,24 @@
+"""The spooling feed source with a made-up client: spooled, replayable, filterable."""
+
+import tempfile
+
+from tests.fake_feed import MESSAGES
+from tidemark.plans.feed_queries import run_to_end
+from tidemark.sources.feed import feed_messages
+from tidemark.sources.mqtt import read_mqtt
+
+
+def test_spooled_feed_is_read_and_filtered(spark):
+    base = tempfile.mkdtemp(prefix="mqtt-")
+    for _ in range(3):
+        # Each run takes what the client has buffered at its start; a restart
+        # continues from the checkpoint and the spool.
+        stream = feed_messages(read_mqtt(spark, f"{base}/spool", "tests.fake_feed:make"), "AIR/#")
+        q = (stream.writeStream.format("parquet").option("path", f"{base}/out")
+             .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
+        run_to_end(q)
+    got = sorted((r.origin, r.topic, r.payload) for r in spark.read.parquet(f"{base}/out").collect())
+    want = [m for batch in MESSAGES for m in batch]
+    kept = [(t, p) for t, p, _ in want if t == "AIR" or t.startswith("AIR/")]
+    assert sorted((t, p) for _, t, p in got) == sorted(kept)
+    assert len({o for o, _, _ in got}) == len(got)

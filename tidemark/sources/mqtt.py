@@ -1,0 +1,141 @@
+"""A topic-feed (MQTT) stream source that spools before it commits.
+
+A broker subscription has no offsets to seek back to, so the source cannot
+replay after a failure on its own.  Each time Spark asks for the latest offset,
+the reader drains the messages its client has buffered since the last call and
+writes them as one spool file under ``spool`` (a folder every executor can
+read) *before* reporting the new offset.  Micro-batches are ranges of spool
+files; executor tasks read those files, so a restarted query replays exactly
+the batches it had not committed, from the spool.
+
+The broker client is injected: option ``client`` names a factory
+``"package.module:function"`` returning an object with ``poll() -> list of
+(topic, payload, qos)``.  ``paho_client`` builds one over paho-mqtt when that
+package is installed.  Rows carry ``capture_id`` (a running sequence number),
+``topic``, ``payload``, ``qos`` and ``received_at``; apply the topic filter
+with ``tidemark.sources.feed.feed_messages``, as the broker subscription does.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import importlib
+import json
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SCHEMA = "capture_id BIGINT, topic STRING, payload STRING, qos INT, received_at TIMESTAMP"
+FORMAT = "tidemark_feed"
+
+
+class SpoolFile(InputPartition):
+    def __init__(self, path: str, first_id: int):
+        self.path = path
+        self.first_id = first_id
+
+
+def _load(factory: str):
+    module, _, name = factory.partition(":")
+    return getattr(importlib.import_module(module), name)
+
+
+class FeedSpoolReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.spool = options["spool"].rstrip("/")
+        self.client = _load(options["client"])(options)
+        os.makedirs(self.spool, exist_ok=True)
+
+    def _file(self, batch: int) -> str:
+        return f"{self.spool}/{batch:012d}.jsonl"
+
+    def _last(self) -> dict:
+        done = sorted(f for f in os.listdir(self.spool) if f.endswith(".jsonl"))
+        if not done:
+            return {"batch": -1, "count": 0}
+        with open(f"{self.spool}/{done[-1]}.meta") as meta:
+            return json.load(meta)
+
+    def initialOffset(self) -> dict:
+        return {"batch": -1, "count": 0}
+
+    def latestOffset(self) -> dict:
+        last = self._last()
+        messages = self.client.poll()
+        if not messages:
+            return last
+        batch = last["batch"] + 1
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        tmp = self._file(batch) + ".tmp"
+        with open(tmp, "w") as out:
+            for topic, payload, qos in messages:
+                out.write(json.dumps({"topic": topic, "payload": payload, "qos": qos, "at": now}) + "\n")
+        offset = {"batch": batch, "count": last["count"] + len(messages), "first": last["count"]}
+        with open(self._file(batch) + ".meta", "w") as meta:
+            json.dump(offset, meta)
+        os.replace(tmp, self._file(batch))
+        return {"batch": batch, "count": offset["count"]}
+
+    def partitions(self, start: dict, end: dict):
+        parts = []
+        for batch in range(start["batch"] + 1, end["batch"] + 1):
+            with open(self._file(batch) + ".meta") as meta:
+                parts.append(SpoolFile(self._file(batch), json.load(meta)["first"]))
+        return parts
+
+    def read(self, partition: SpoolFile):
+        with open(partition.path) as spool:
+            for i, line in enumerate(spool):
+                m = json.loads(line)
+                at = dt.datetime.fromisoformat(m["at"])
+                yield (partition.first_id + i, m["topic"], m["payload"], int(m["qos"]), at)
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class FeedSpoolSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema) -> FeedSpoolReader:
+        return FeedSpoolReader(dict(self.options))
+
+
+def read_mqtt(spark: SparkSession, spool: str, client: str, **options: str) -> DataFrame:
+    """A stream of feed messages from the client factory ``client``, spooled under ``spool``."""
+    spark.dataSource.register(FeedSpoolSource)
+    reader = spark.readStream.format(FORMAT).option("spool", spool).option("client", client)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def paho_client(options: dict):
+    """A buffering paho-mqtt subscriber (options: host, port, topic_filter)."""
+    try:
+        import paho.mqtt.client as mqtt
+    except ImportError as err:
+        raise RuntimeError("the paho-mqtt package is needed for a live broker") from err
+
+    class Buffered:
+        def __init__(self):
+            self.buffer = []
+            self.client = mqtt.Client()
+            self.client.on_message = lambda c, u, m: self.buffer.append(
+                (m.topic, m.payload.decode("utf-8", "replace"), m.qos)
+            )
+            self.client.connect(options["host"], int(options.get("port", 1883)))
+            self.client.subscribe(options.get("topic_filter", "#"), qos=1)
+            self.client.loop_start()
+
+        def poll(self):
+            taken, self.buffer = self.buffer, []
+            return taken
+
+    return Buffered()
