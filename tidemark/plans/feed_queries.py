@@ -20,6 +20,7 @@ from tidemark.sinks import keyed
 from tidemark.sinks.queue import header, write_queue as publish
 from tidemark.sources.feed import read_feed_table
 from tidemark.sources.queue import read_queue_table
+from tidemark.plans.readings_queries import sessions_of
 from tidemark.streaming import relay, views
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -134,3 +135,17 @@ def stream_latest_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = views.start_latest_per_device(stream, f"{base}/table", f"{base}/checkpoint", trigger=AVAILABLE_NOW)
     run_to_end(q)
     return keyed.latest_by_key(spark, f"{base}/table", views.LATEST_KEY)
+
+
+def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per device over the queue consumed as a stream.
+
+    The stream appends accepted readings to a reading log exactly once; the
+    sessions are then split over everything ingested, so a late reading lands
+    in its correct session however late it arrived.
+    """
+    base = work_dir(spark, "sessions")
+    stream = read_queue_table(spark, tables_dir, stream=True, glob="queue_records.parquet")
+    run_to_end(views.start_reading_log(stream, f"{base}/readings", f"{base}/checkpoint", trigger=AVAILABLE_NOW))
+    reads = views.distinct_logged_readings(spark.read.parquet(f"{base}/readings"))
+    return sessions_of(reads.filter(F.col("device_id").isNotNull()), gap_minutes)

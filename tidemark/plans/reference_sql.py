@@ -397,3 +397,114 @@ REFERENCE_SQL["relay_restart_resume"] = REFERENCE_SQL["relay_feed_to_queue"]
 REFERENCE_SQL["write_queue"] = (
     "SELECT value, topic FROM (" + REFERENCE_SQL["relay_feed_to_queue"] + ")"
 )
+
+_FIXES = """
+fixes AS (
+  SELECT device_id, wall, CAST(wall AS DATE) AS day, lat, lon, part, off, token_pos FROM reads
+  WHERE device_id IS NOT NULL AND gps_fix = 1 AND isfinite(lat) AND isfinite(lon)
+)
+"""
+
+_PM25 = """
+pm AS (
+  SELECT r.device_id, r.origin, r.token_pos, r.wall, f.num AS value FROM reads r
+  JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+  WHERE f.key = 's_d0' AND isfinite(f.num) AND r.device_id IS NOT NULL
+)
+"""
+
+REFERENCE_SQL.update({
+    "device_sessions": _with(
+        _STREAM_BASE,
+        """SELECT device_id, min(wall) AS session_start, max(wall) AS session_end, count(*) AS n_readings
+           FROM (SELECT device_id, wall, sum(new) OVER (PARTITION BY device_id ORDER BY wall
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                 FROM (SELECT device_id, wall, CASE WHEN lag(wall) OVER (PARTITION BY device_id ORDER BY wall) IS NULL
+                         OR wall - lag(wall) OVER (PARTITION BY device_id ORDER BY wall) > INTERVAL 30 MINUTE
+                         THEN 1 ELSE 0 END AS new
+                       FROM reads WHERE device_id IS NOT NULL))
+           GROUP BY device_id, sid""",
+    ),
+    "device_track_distances": _with(
+        _STREAM_BASE + "," + _FIXES,
+        """SELECT device_id, day, count(*) AS n_fixes, coalesce(sum(step), 0.0) AS km
+           FROM (SELECT device_id, day,
+                   2 * 6371.0 * asin(least(1.0, sqrt(
+                     pow(sin(radians(lat - lag(lat) OVER w) / 2), 2)
+                     + cos(radians(lag(lat) OVER w)) * cos(radians(lat))
+                       * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) AS step
+                 FROM fixes WINDOW w AS (PARTITION BY device_id, day ORDER BY wall, part, off, token_pos))
+           GROUP BY device_id, day""",
+    ),
+    "stuck_sensor_runs": _with(
+        _STREAM_BASE,
+        """SELECT device_id, channel, min(wall) AS run_start, max(wall) AS run_end, count(*) AS length,
+             any_value(value) AS value
+           FROM (SELECT *, row_number() OVER (PARTITION BY device_id, channel ORDER BY wall, part, off, token_pos)
+                   - row_number() OVER (PARTITION BY device_id, channel, value ORDER BY wall, part, off, token_pos) AS grp
+                 FROM (SELECT r.device_id, f.key AS channel, f.num AS value, r.wall, r.part, r.off, r.token_pos
+                       FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+                       WHERE r.device_id IS NOT NULL AND f.key LIKE 's\\_%' ESCAPE '\\' AND f.num IS NOT NULL
+                         AND f.key NOT IN ('s_1', 's_2', 's_3')))
+           GROUP BY device_id, channel, value, grp HAVING count(*) >= 5""",
+    ),
+    "pm25_outliers_per_device": _with(
+        _STREAM_BASE + "," + _PM25,
+        """SELECT p.device_id, p.origin, p.token_pos, p.wall AS event_time, p.value, (p.value - s.m) / s.sd AS z
+           FROM pm p JOIN (SELECT device_id, avg(value) AS m, stddev_pop(value) AS sd, count(*) AS n
+                           FROM pm GROUP BY device_id) s ON p.device_id = s.device_id
+           WHERE s.n >= 30 AND s.sd > 0 AND abs(p.value - s.m) > 3 * s.sd""",
+    ),
+    "hourly_gap_fill": _with(
+        _STREAM_BASE + """, means AS (
+             SELECT device_id, date_trunc('hour', wall) AS hour, avg(s_d0) AS v FROM reads
+             WHERE device_id IS NOT NULL GROUP BY 1, 2 HAVING avg(s_d0) IS NOT NULL
+           ), grid AS (
+             SELECT device_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+             FROM means GROUP BY device_id
+           ), full_ AS (
+             SELECT g.device_id, g.hour, m.v, epoch(g.hour) AS t,
+               last_value(CASE WHEN m.v IS NOT NULL THEN epoch(g.hour) END IGNORE NULLS) OVER wb AS pt,
+               last_value(m.v IGNORE NULLS) OVER wb AS pv,
+               first_value(CASE WHEN m.v IS NOT NULL THEN epoch(g.hour) END IGNORE NULLS) OVER wa AS qt,
+               first_value(m.v IGNORE NULLS) OVER wa AS qv
+             FROM grid g LEFT JOIN means m ON g.device_id = m.device_id AND g.hour = m.hour
+             WINDOW wb AS (PARTITION BY g.device_id ORDER BY g.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    wa AS (PARTITION BY g.device_id ORDER BY g.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+           )""",
+        """SELECT device_id, hour, coalesce(v, pv + (qv - pv) * (t - pt) / (qt - pt)) AS s_d0, v IS NULL AS filled
+           FROM full_""",
+    ),
+    "pm25_weather_regression": _with(
+        _STREAM_BASE,
+        """SELECT app, n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_t0, b2 AS coef_h0,
+             CASE WHEN cyy > 0 THEN 1 - (cyy - b1 * c1y - b2 * c2y) / cyy END AS r2
+           FROM (SELECT *, CASE WHEN c11 * c22 - c12 * c12 <> 0 THEN (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) END AS b1,
+                   CASE WHEN c11 * c22 - c12 * c12 <> 0 THEN (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) END AS b2
+                 FROM (SELECT app, count(*) AS n, avg(s_t0) AS m1, avg(s_h0) AS m2, avg(s_d0) AS my,
+                         covar_pop(s_t0, s_t0) AS c11, covar_pop(s_h0, s_h0) AS c22, covar_pop(s_t0, s_h0) AS c12,
+                         covar_pop(s_t0, s_d0) AS c1y, covar_pop(s_h0, s_d0) AS c2y, covar_pop(s_d0, s_d0) AS cyy
+                       FROM reads WHERE app IS NOT NULL AND isfinite(s_d0) AND isfinite(s_t0) AND isfinite(s_h0)
+                       GROUP BY app HAVING count(*) >= 3))""",
+    ),
+    "topic_volume_per_minute": """
+        SELECT topic, date_trunc('minute', received_at AT TIME ZONE 'UTC') AS window_start, count(*) AS n_rows,
+          sum(CASE WHEN payload = '' THEN 1 WHEN rtrim(payload, ' ') = '' THEN 0
+                   ELSE len(string_split(rtrim(payload, ' '), ' ')) END) AS n_messages
+        FROM feed_captures GROUP BY 1, 2
+    """,
+    "read_feed_stream": """
+        SELECT topic, payload, 'feed:' || CAST(capture_id AS VARCHAR) AS origin, received_at
+        FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/')
+    """,
+})
+REFERENCE_SQL["stream_latest_per_device"] = REFERENCE_SQL["latest_reading_per_device"]
+REFERENCE_SQL["reject_reason_summary"] = (
+    "WITH " + _STREAM_BASE.strip() + ", " + _BATCH_BASE.strip() + """
+    SELECT 'stream' AS source, reject_reason, count(*) AS n_rejected, count(*) / (SELECT count(*) FROM verdict) AS share
+    FROM verdict WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+    UNION ALL
+    SELECT 'backfill', reject_reason, count(*), count(*) / (SELECT count(*) FROM lverdict)
+    FROM lverdict WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+    """
+)

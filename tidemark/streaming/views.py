@@ -64,3 +64,29 @@ def start_topic_volume(feed_stream: DataFrame, path: str, checkpoint: str, water
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
+
+
+def start_reading_log(payload_stream: DataFrame, path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Append every accepted reading (device, event time, message, queue position) to ``path``.
+
+    The file sink commits each micro-batch exactly once, so the folder holds
+    each queue message once however often the query restarts.  Views that must
+    place late readings correctly (activity sessions) are computed over it.
+    """
+    recs = rd.accepted_records(payload_stream).select(
+        "device_id", "event_time", "day", "message", "origin", *rd.ORDER
+    )
+    return (
+        recs.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    )
+
+
+def distinct_logged_readings(log: DataFrame) -> DataFrame:
+    """Readings of a reading log with identical message texts counted once (earliest copy)."""
+    first = F.min(F.struct(*[F.col(c) for c in rd.ORDER], "device_id", "event_time", "day"))
+    return log.groupBy("message").agg(first.alias("_f")).select(
+        F.col("_f.device_id").alias("device_id"), F.col("_f.event_time").alias("event_time"),
+        F.col("_f.day").alias("day"),
+    )
