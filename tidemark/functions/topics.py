@@ -34,6 +34,23 @@ def topic_filter_regex(topic_filter: str) -> str:
     return "(?s)^" + body + r"\z"
 
 
+def literal_prefix(topic_filter: str) -> str:
+    """The filter's text before its first wildcard level."""
+    levels = topic_filter.split("/")
+    fixed = []
+    for lv in levels:
+        if lv in ("+", "#"):
+            break
+        fixed.append(lv)
+    return "/".join(fixed)
+
+
 def matches_topic(topic: Column, topic_filter: str) -> Column:
-    """True where ``topic`` matches the feed wildcard ``topic_filter``."""
-    return topic.rlike(topic_filter_regex(topic_filter))
+    """True where ``topic`` matches the feed wildcard ``topic_filter``.
+
+    The literal prefix is tested first with ``startswith``, which Spark pushes
+    into the Parquet scan (row groups whose topics cannot match are skipped).
+    """
+    exact = topic.rlike(topic_filter_regex(topic_filter))
+    prefix = literal_prefix(topic_filter)
+    return topic.startswith(prefix) & exact if prefix else exact

@@ -150,35 +150,43 @@ def add_documents(verdicts: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, index_name: str = "index_name") -> DataFrame:
     """Add ``doc_id``: 1, 2, 3… within each index, in (file_path, line_no) order.
 
-    Lines are cut into chunks of ``LINES_PER_CHUNK`` consecutive line numbers of
-    one file.  A small aggregate counts the lines of every chunk, and a running
-    total over the chunks of each index (a table of lines / chunk-size rows)
-    gives every chunk its starting number.  Lines are then ranked within their
-    chunk only, so no task sorts more than one chunk however large a file or an
-    index is.  Lines without an index get NULL.
+    One aggregate per file (map-side combined, so it is tiny) gives each file
+    its line count and line-number range, and a running total over the files of
+    an index gives each file its first number.  A file whose line numbers run
+    without gaps then numbers its lines arithmetically, with no sort and no
+    shuffle of the lines themselves (the per-file table is joined by key and
+    broadcast when small).  Lines of a file with gaps are ranked in chunks of
+    ``LINES_PER_CHUNK`` consecutive line numbers, each chunk getting its first
+    number from a running total of chunk sizes, so no task sorts more than one
+    chunk however large a file or an index is.  Lines without an index get NULL.
     """
-    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(LINES_PER_CHUNK)))
-    counts = (
-        chunked.filter(F.col(index_name).isNotNull())
-        .groupBy(index_name, "file_path", "_chunk")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    indexed = lines.filter(F.col(index_name).isNotNull())
+    files = indexed.groupBy(index_name, "file_path").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"), F.max("line_no").alias("_hi")
     )
-    w_chunks = Window.partitionBy(index_name).orderBy("file_path", "_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+    before = Window.partitionBy(index_name).orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(
+        "file_path",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_file_offset"),
+        "_lo",
+        (F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).alias("_contiguous"),
     )
-    offsets = counts.select(
-        "file_path", "_chunk", F.coalesce(F.sum("_n").over(w_chunks), F.lit(0)).alias("_offset")
+    tagged = lines.join(files, "file_path", "left")
+    plain = tagged.filter(F.col("_contiguous").isNull() | F.col("_contiguous")).withColumn(
+        "doc_id", (F.col("_file_offset") + F.col("line_no") - F.col("_lo") + 1).cast("bigint")
     )
-    w_lines = Window.partitionBy("file_path", "_chunk").orderBy("line_no")
-    ranked = chunked.withColumn("_rank", F.row_number().over(w_lines))
-    return (
-        ranked.join(offsets, ["file_path", "_chunk"], "left")
-        .withColumn(
-            "doc_id",
-            F.when(F.col(index_name).isNotNull(), F.col("_offset") + F.col("_rank")).cast("bigint"),
-        )
-        .drop("_chunk", "_rank", "_offset")
+    gappy = tagged.filter(~F.col("_contiguous")).withColumn(
+        "_chunk", F.floor(F.col("line_no") / F.lit(LINES_PER_CHUNK))
+    )
+    chunks = gappy.groupBy("file_path", "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    in_file = Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("file_path", "_chunk", F.coalesce(F.sum("_c").over(in_file), F.lit(0)).alias("_chunk_offset"))
+    ranked = gappy.withColumn("_rank", F.row_number().over(Window.partitionBy("file_path", "_chunk").orderBy("line_no")))
+    ranked = ranked.join(chunks, ["file_path", "_chunk"]).withColumn(
+        "doc_id", (F.col("_file_offset") + F.col("_chunk_offset") + F.col("_rank")).cast("bigint")
     )
+    helpers = ["_file_offset", "_lo", "_contiguous", "_chunk", "_rank", "_chunk_offset"]
+    return plain.drop(*helpers).unionByName(ranked.drop(*helpers))
 
 
 def backfill_records(lines: DataFrame, prefix: str = "analysis-") -> DataFrame:

@@ -147,12 +147,19 @@ def replace_indexes(docs: DataFrame, indexes: DataFrame, target: str, batch_id:
     append_markers(indexes, target, batch_id)
 
 
-def compact(spark: SparkSession, target: str, out: str, files_per_index: int = 1) -> None:
-    """Rewrite a store's current content into a new store folder with few files per index."""
+def compact(spark: SparkSession, target: str, out: str, partitions: int | None = None) -> None:
+    """Rewrite a store's current content into a new store folder with few, large files.
+
+    Rows are range-partitioned by (index_name, doc_id), so a large index is
+    spread over several tasks and a small one shares a task; each task writes
+    one file per index it holds.
+    """
     cur = read_current(spark, target)
     rows = cur.select("index_name", "doc_id", "batch_id", F.lit(0).cast("bigint").alias("seq"), "doc", "written_at")
+    n = partitions or spark.sparkContext.defaultParallelism
     (
-        rows.repartition(files_per_index, "index_name")
+        rows.repartitionByRange(n, "index_name", "doc_id")
+        .sortWithinPartitions("index_name", "doc_id")
         .write.mode("errorifexists")
         .partitionBy("index_name")
         .parquet(docs_path(out))
