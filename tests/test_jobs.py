@@ -85,3 +85,30 @@ def test_no_python_udf_and_no_shuffle_in_stream_indexing(spark, sf0001):
 def test_parse_expression_evaluated_once(spark, sf0001):
     text = sq.reading_place_and_time(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("=+\\z, , 1)") == 1
+
+
+def test_backfill_writes_typed_columns(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="typed-")
+    jobs.backfill(spark, bq.archive(spark, sf0001), store)
+    written = spark.read.parquet(docs.docs_path(store))
+    assert {"geo", "date", "event_time"} <= set(written.columns)
+    row = written.filter(F.col("event_time").isNotNull()).first()
+    assert row.geo.lat is not None and row.date is not None
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        from tidemark.plans import feed_queries, readings_queries
+
+        la = [rows(sq.reading_place_and_time(spark, sf0001)), rows(feed_queries.stamp_messages(spark, sf0001)),
+              rows(readings_queries.hourly_device_means(spark, sf0001).selectExpr("device_id", "unix_seconds(hour)",
+                                                                                  "n_readings"))]
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [rows(sq.reading_place_and_time(spark, sf0001)), rows(feed_queries.stamp_messages(spark, sf0001)),
+               rows(readings_queries.hourly_device_means(spark, sf0001).selectExpr("device_id", "unix_seconds(hour)",
+                                                                                   "n_readings"))]
+        assert la == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -106,6 +106,14 @@ def utc_instant(wall_clock: Column) -> Column:
     )
 
 
+def utc_hour(wall_clock: Column) -> Column:
+    """The instant starting the UTC hour of a wall clock (no session zone involved)."""
+    return F.make_timestamp(
+        F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock), F.hour(wall_clock), F.lit(0),
+        F.lit(0), F.lit("UTC"),
+    )
+
+
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall clock (``TIMESTAMP_NTZ``) of an instant."""
     micros = F.unix_micros(ts)

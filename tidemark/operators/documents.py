@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOC_COLUMNS = ("index_name", "doc_id", "batch_id", "seq", "doc", "written_at")
+# Typed view of declared fields, written next to each document when known.
+TYPED_COLUMNS = ("geo", "date", "event_time")
 DOCS_SCHEMA = "doc_id STRING, batch_id BIGINT, seq BIGINT, doc STRING, written_at TIMESTAMP, index_name STRING"
 MARKERS_SCHEMA = "index_name STRING, batch_id BIGINT"
 
 
 def as_versions(df: DataFrame, batch_id=None, seq=None) -> DataFrame:
-    """Normalise rows to the store's version columns (missing ones filled)."""
+    """Normalise rows to the store's version columns (missing ones filled).
+
+    Typed columns (``geo``, ``date``, ``event_time``) present in ``df`` are kept.
+    """
     cols = {
         "index_name": F.col("index_name"),
         "doc_id": F.col("doc_id").cast("string"),
@@ -34,7 +39,10 @@ def as_versions(df: DataFrame, batch_id=None, seq=None) -> DataFrame:
         "doc": F.col("doc"),
         "written_at": F.col("written_at") if "written_at" in df.columns else F.current_timestamp(),
     }
-    return df.select(*[c.cast("bigint").alias(k) if k in ("batch_id", "seq") else c.alias(k) for k, c in cols.items()])
+    typed = [c for c in TYPED_COLUMNS if c in df.columns]
+    return df.select(
+        *[c.cast("bigint").alias(k) if k in ("batch_id", "seq") else c.alias(k) for k, c in cols.items()], *typed
+    )
 
 
 def current_documents(versions: DataFrame, markers: DataFrame | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def with_event_time(records: DataFrame) -> DataFrame:
         "*",
         times.utc_instant(wall).alias("event_time"),
         wall.cast("date").alias("day"),
-        times.utc_instant(F.date_trunc("hour", wall)).alias("hour"),
+        times.utc_hour(wall).alias("hour"),
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import batch_dialect as bd
 from tidemark.operators import documents as docs
+from tidemark.operators import mappings
 
 
 def load_report(verdicts: DataFrame) -> DataFrame:
@@ -31,6 +32,16 @@ def load_report(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def typed_columns() -> list:
+    """The backfill's declared types: a geo point from the converted coordinates,
+    ``date`` and ``datetime`` as instants (zoneless text is read as UTC)."""
+    return [
+        F.when(F.col("reject_reason").isNull(), F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("geo"),
+        mappings.date_value(F.try_element_at(F.col("fields"), F.lit("date"))).alias("date"),
+        mappings.date_value(F.col("datetime")).alias("event_time"),
+    ]
+
+
 def next_batch_id(spark: SparkSession, target: str, prior: DataFrame | None = None) -> int:
     """One more than the largest batch id in the store folder and the prior versions."""
     top = 0
@@ -59,13 +70,13 @@ def backfill(
     batch_id = next_batch_id(spark, target, prior)
     run = f"{target.rstrip('/')}/runs/batch_id={batch_id}"
     records = bd.backfill_records(lines, prefix).select(
-        "file_path", "line_no", "payload", "index_name", "doc_id", "doc", "reject_reason"
+        "file_path", "line_no", "payload", "index_name", "doc_id", "doc", "reject_reason", *typed_columns()
     )
     records.write.mode("errorifexists").parquet(run)
     staged = spark.read.parquet(run)
 
     accepted = staged.filter(F.col("reject_reason").isNull()).select(
-        "index_name", F.col("doc_id").cast("string").alias("doc_id"), "doc"
+        "index_name", F.col("doc_id").cast("string").alias("doc_id"), "doc", *docs.TYPED_COLUMNS
     )
     file_list = (files if files is not None else staged).select("file_path").distinct()
     names = bd.index_name_of(F.substring_index(F.col("file_path"), "/", -1), prefix)

@@ -25,7 +25,11 @@ INDEX = "sensor-geo"
 def typed_columns(location, datetime) -> list:
     """The store's typed view of a document: geo point and date of its declared fields."""
     lat, lon = mappings.geo_point(location)
-    return [F.struct(lat.alias("lat"), lon.alias("lon")).alias("geo"), mappings.date_value(datetime).alias("event_time")]
+    return [
+        F.struct(lat.alias("lat"), lon.alias("lon")).alias("geo"),
+        F.lit(None).cast("timestamp").alias("date"),
+        mappings.date_value(datetime).alias("event_time"),
+    ]
 
 
 def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC") -> None:
