@@ -17,7 +17,7 @@ JVM_FLOAT = (
 # Python float syntax (decimal with exponent, or nan / inf / infinity in any case).
 PY_FLOAT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
-_STREAM_BASE = rf"""
+_QUEUE_MESSAGES = r"""
 rec AS (
   SELECT topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS origin,
          topic, "partition" AS part, "offset" AS off, "timestamp" AS queued_at, decode(value) AS payload
@@ -33,7 +33,10 @@ msg AS (
   SELECT origin, part, off, queued_at, unnest(toks) AS message,
          CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos
   FROM tok
-),
+)
+"""
+
+_STREAM_RULES = rf"""
 msgseg AS (
   SELECT *, list_filter(string_split(message, '|'), lambda s: s <> '') AS segs FROM msg
 ),
@@ -191,6 +194,9 @@ lverdict AS (
 """
 
 
+_STREAM_BASE = _QUEUE_MESSAGES.rstrip() + ",\n" + _STREAM_RULES.lstrip("\n")
+
+
 def _with(base: str, body: str) -> str:
     return "WITH " + base.strip() + "\n" + body.strip() + "\n"
 
@@ -508,3 +514,122 @@ REFERENCE_SQL["reject_reason_summary"] = (
     FROM lverdict WHERE reject_reason IS NOT NULL GROUP BY reject_reason
     """
 )
+
+# Each log line as one stream-dialect message: the text after the first space
+# when the line starts with a non-empty topic followed by " |", else the line.
+_LINE_MESSAGES = """
+msg AS (
+  SELECT file_path AS origin, CAST(NULL AS INTEGER) AS part, CAST(NULL AS BIGINT) AS off,
+         CAST(NULL AS TIMESTAMPTZ) AS queued_at,
+         CASE WHEN strpos(line, ' |') > 1 THEN substr(line, strpos(line, ' ') + 1) ELSE line END AS message,
+         CAST(line_no AS INTEGER) AS token_pos
+  FROM log_lines
+)
+"""
+
+_ISO_DATE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}(:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?)?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+)
+
+_CURRENT_TYPED = rf"""
+cur AS (
+  SELECT index_name, doc_id, arg_max(doc, batch_id) AS doc FROM doc_versions GROUP BY index_name, doc_id
+),
+decl AS (
+  SELECT c.index_name, c.doc_id, c.doc,
+    coalesce(bool_or(m.field_name = 'location' AND m.field_type = 'geo_point'), false) AS loc_declared,
+    coalesce(bool_or(m.field_name = 'date' AND m.field_type = 'date'), false) AS date_declared,
+    coalesce(bool_or(m.field_name = 'datetime' AND m.field_type = 'date'), false) AS datetime_declared
+  FROM cur c LEFT JOIN index_mappings m
+    ON c.index_name = m.index_pattern
+    OR (ends_with(m.index_pattern, '*') AND starts_with(c.index_name, rtrim(m.index_pattern, '*')))
+  GROUP BY c.index_name, c.doc_id, c.doc
+),
+txt AS (
+  SELECT *, json_extract_string(doc, '$.location') AS loc_text, json_extract_string(doc, '$.date') AS date_text,
+    json_extract_string(doc, '$.datetime') AS datetime_text FROM decl
+),
+typed AS (
+  SELECT *,
+    CASE WHEN loc_declared AND regexp_full_match(loc_text, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*,\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+      AND abs(TRY_CAST(trim(split_part(loc_text, ',', 1)) AS DOUBLE)) <= 90
+      AND abs(TRY_CAST(trim(split_part(loc_text, ',', 2)) AS DOUBLE)) <= 180
+      THEN TRY_CAST(trim(split_part(loc_text, ',', 1)) AS DOUBLE) END AS lat,
+    CASE WHEN loc_declared AND regexp_full_match(loc_text, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*,\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+      AND abs(TRY_CAST(trim(split_part(loc_text, ',', 1)) AS DOUBLE)) <= 90
+      AND abs(TRY_CAST(trim(split_part(loc_text, ',', 2)) AS DOUBLE)) <= 180
+      THEN TRY_CAST(trim(split_part(loc_text, ',', 2)) AS DOUBLE) END AS lon,
+    CASE WHEN NOT date_declared THEN NULL
+         WHEN regexp_full_match(date_text, '{_ISO_DATE}') THEN TRY_CAST(date_text AS TIMESTAMPTZ)
+         WHEN regexp_full_match(date_text, '-?[0-9]{{1,18}}') THEN to_timestamp(TRY_CAST(date_text AS BIGINT) / 1000.0) END AS date,
+    CASE WHEN NOT datetime_declared THEN NULL
+         WHEN regexp_full_match(datetime_text, '{_ISO_DATE}') THEN TRY_CAST(datetime_text AS TIMESTAMPTZ)
+         WHEN regexp_full_match(datetime_text, '-?[0-9]{{1,18}}') THEN to_timestamp(TRY_CAST(datetime_text AS BIGINT) / 1000.0) END
+      AS datetime
+  FROM txt
+)
+"""
+
+REFERENCE_SQL.update({
+    "dialect_disagreements": "WITH " + _LINE_MESSAGES.strip() + ",\n" + _STREAM_RULES.strip() + ",\n"
+    + _BATCH_BASE.strip() + """
+    SELECT l.file_path, l.line_no, v.reject_reason AS stream_reason, l.reject_reason AS batch_reason
+    FROM lverdict l JOIN verdict v ON v.origin = l.file_path AND v.token_pos = l.line_no
+    WHERE (v.reject_reason IS NULL) <> (l.reject_reason IS NULL)
+       OR (v.reject_reason IS NOT NULL AND l.reject_reason IS NOT NULL AND v.reject_reason <> l.reject_reason)
+    """,
+    "require_stream_fields": _with(
+        _STREAM_BASE,
+        """SELECT m.origin, m.token_pos,
+             list_filter(['gps_lat', 'gps_lon', 'date', 'time'], lambda k: NOT list_contains(coalesce(f.keys, []), k)) AS missing,
+             len(list_filter(['gps_lat', 'gps_lon', 'date', 'time'], lambda k: NOT list_contains(coalesce(f.keys, []), k))) = 0 AS ok
+           FROM msgs m LEFT JOIN (SELECT origin, token_pos, list(key) AS keys FROM fld GROUP BY 1, 2) f
+             ON m.origin = f.origin AND m.token_pos = f.token_pos
+           WHERE NOT m.bad_pair""",
+    ),
+    "require_log_fields": _with(
+        _BATCH_BASE,
+        """SELECT l.file_path, l.line_no,
+             list_filter(['gps_lat', 'gps_lon', 'gps_alt', 'date', 'time'],
+                         lambda k: NOT list_contains(coalesce(f.keys, []), k)) AS missing,
+             len(list_filter(['gps_lat', 'gps_lon', 'gps_alt', 'date', 'time'],
+                             lambda k: NOT list_contains(coalesce(f.keys, []), k))) = 0 AS ok
+           FROM lines l LEFT JOIN (SELECT file_path, line_no, list(key) AS keys FROM lfld GROUP BY 1, 2) f
+             ON l.file_path = f.file_path AND l.line_no = f.line_no""",
+    ),
+    "normalize_coordinates": _with(
+        _BATCH_BASE,
+        """SELECT file_path, line_no,
+             trunc(lat_raw) + (lat_raw - trunc(lat_raw)) * 100 / 60 AS lat,
+             trunc(lon_raw) + (lon_raw - trunc(lon_raw)) * 100 / 60 AS lon,
+             trunc(alt_raw) + (alt_raw - trunc(alt_raw)) * 100 / 60 AS alt
+           FROM lagg WHERE isfinite(lat_raw) AND isfinite(lon_raw) AND isfinite(alt_raw)""",
+    ),
+    "infer_values_float32": _with(
+        _STREAM_BASE,
+        r"""SELECT origin, token_pos, key,
+             CASE WHEN is_filler THEN 0.0 WHEN num IS NOT NULL THEN
+               CAST(TRY_CAST(regexp_replace(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                            '[fFdD]$', '') AS FLOAT) AS DOUBLE) END AS num_value,
+             CASE WHEN num IS NULL THEN value END AS str_value
+           FROM fld""",
+    ),
+    "merge_derived_fields": _with(
+        _STREAM_BASE,
+        """SELECT f.origin, f.token_pos, f.key, CASE WHEN f.is_filler THEN '0' ELSE f.value END AS value
+           FROM acc a JOIN fld f ON a.origin = f.origin AND a.token_pos = f.token_pos
+           WHERE f.key NOT IN ('location', 'datetime')
+           UNION ALL SELECT origin, token_pos, 'location', location FROM acc
+           UNION ALL SELECT origin, token_pos, 'datetime', datetime FROM acc""",
+    ),
+    "apply_index_mappings": "WITH " + _CURRENT_TYPED.strip() + """
+    SELECT doc_id, index_name, lat, lon, date, datetime FROM typed""",
+    "mapping_conformance": "WITH " + _CURRENT_TYPED.strip() + """
+    SELECT index_name, count(*) AS n_docs,
+      count(*) FILTER (WHERE loc_declared AND loc_text IS NOT NULL AND (lat IS NULL OR lon IS NULL)) AS n_bad_location,
+      count(*) FILTER (WHERE (date_declared AND date_text IS NOT NULL AND date IS NULL)
+                          OR (datetime_declared AND datetime_text IS NOT NULL AND datetime IS NULL)) AS n_bad_date,
+      count(*) FILTER (WHERE loc_declared AND loc_text IS NULL) AS n_missing_location
+    FROM typed GROUP BY index_name""",
+})
