@@ -69,3 +69,13 @@ def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
         .text(folder, wholetext=True)
     )
     return log_line_rows(_split_files(files))
+
+
+def read_log_file_list(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_path`` of every log file under ``paths``, empty files included.
+
+    Spark's readers skip zero-length files, but an emptied log file must still
+    replace its index; the file index lists paths (not contents) of all files.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).inputFiles()
+    return spark.createDataFrame([(p,) for p in listed], "file_path STRING")
