@@ -24,7 +24,6 @@ from tidemark.functions import geo, numbers, times
 
 REQUIRED_KEYS = ("gps_lat", "gps_lon", "date", "time")
 DERIVED_KEYS = ("location", "datetime")
-ENTRY_TYPE = "array<struct<key:string,value:string,is_filler:boolean>>"
 
 
 def message_tokens(payload: Column) -> Column:

@@ -257,6 +257,12 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
 
 
 def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of ``device_id, event_time, day`` rows, split by gaps over ``gap_minutes``.
+
+    Sessions are cut within each (device, day); only a day's first and last
+    partial sessions can join a neighbouring day's, so only those (at most two
+    per day) are chained in order per device.
+    """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     w = Window.partitionBy("device_id", "day").orderBy("event_time")
     marked = events.withColumn(
@@ -265,13 +271,22 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     parts = marked.groupBy("device_id", "day", "_sid").agg(
         F.min("event_time").alias("s"), F.max("event_time").alias("e"), F.count(F.lit(1)).alias("n")
     )
+    parts = parts.withColumn("_first", F.col("_sid") == 1).withColumn(
+        "_last", F.col("_sid") == F.max("_sid").over(Window.partitionBy("device_id", "day"))
+    )
+    boundary = parts.filter(F.col("_first") | F.col("_last"))
     wp = Window.partitionBy("device_id").orderBy("s")
-    chained = parts.withColumn(
+    chained = boundary.withColumn(
         "_new", F.coalesce((F.col("s") - F.lag("e").over(wp)) > gap, F.lit(True)).cast("int")
     ).withColumn("_g", F.sum("_new").over(wp.rowsBetween(Window.unboundedPreceding, 0)))
-    return chained.groupBy("device_id", "_g").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").cast("bigint").alias("n_readings")
+    merged = chained.groupBy("device_id", "_g").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("n_readings")
     ).drop("_g")
+    interior = parts.filter(~F.col("_first") & ~F.col("_last")).select(
+        "device_id", F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").alias("n_readings")
+    )
+    out = merged.unionByName(interior)
+    return out.withColumn("n_readings", F.col("n_readings").cast("bigint"))
 
 
 def approx_distinct_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,22 +309,49 @@ def approx_pm25_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str, min_length: int = 5) -> DataFrame:
-    """Runs of at least ``min_length`` consecutive equal values per device channel."""
+    """Runs of at least ``min_length`` consecutive equal values per device channel.
+
+    Runs are found within each (device, channel, day), so no task sorts more
+    than one day of one device's channel.  Only a run holding its day's first
+    or last reading can continue into the neighbouring day; those boundary runs
+    (at most two per day) are chained in order per device channel, and the
+    interior runs are already complete.
+    """
     rows = rd.sensor_rows(device_readings(spark, tables_dir)).filter(~F.col("channel").isin("s_1", "s_2", "s_3"))
-    w = Window.partitionBy("device_id", "channel").orderBy("event_time", *rd.ORDER)
+    return maximal_runs(rows, min_length)
+
+
+def maximal_runs(rows: DataFrame, min_length: int) -> DataFrame:
+    order = ("event_time", *rd.ORDER)
+    w = Window.partitionBy("device_id", "channel", "day").orderBy(*order)
     changed = F.coalesce(F.lag("value").over(w) != F.col("value"), F.lit(True)).cast("int")
-    runs = rows.withColumn("_chg", changed).withColumn(
+    marked = rows.withColumn("_chg", changed).withColumn(
         "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    agg = runs.groupBy("device_id", "channel", "_run").agg(
-        F.min(F.struct("event_time", *rd.ORDER)).alias("_s"),
-        F.max(F.struct("event_time", *rd.ORDER)).alias("_e"),
-        F.count(F.lit(1)).alias("length"),
-        F.first("value").alias("value"),
+    key = F.struct(*order)
+    parts = marked.groupBy("device_id", "channel", "day", "_run").agg(
+        F.min(key).alias("_s"), F.max(key).alias("_e"), F.count(F.lit(1)).alias("_n"), F.first("value").alias("value")
+    )
+    per_day = Window.partitionBy("device_id", "channel", "day")
+    parts = parts.withColumn("_first", F.col("_run") == 1).withColumn(
+        "_last", F.col("_run") == F.max("_run").over(per_day)
+    )
+    boundary = parts.filter(F.col("_first") | F.col("_last"))
+    wb = Window.partitionBy("device_id", "channel").orderBy("_s")
+    joins = ~F.col("_first") | ~F.coalesce(F.lag("_last").over(wb), F.lit(False)) | (
+        F.lag("value").over(wb) != F.col("value")
+    )
+    chained = boundary.withColumn("_new", joins.cast("int")).withColumn(
+        "_g", F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    merged = chained.groupBy("device_id", "channel", "_g").agg(
+        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.first("value").alias("value")
     )
-    return agg.filter(F.col("length") >= min_length).select(
+    interior = parts.filter(~F.col("_first") & ~F.col("_last")).select("device_id", "channel", "_s", "_e", "_n", "value")
+    runs = merged.drop("_g").unionByName(interior).filter(F.col("_n") >= min_length)
+    return runs.select(
         "device_id", "channel", F.col("_s.event_time").alias("run_start"), F.col("_e.event_time").alias("run_end"),
-        "length", "value",
+        F.col("_n").cast("bigint").alias("length"), "value",
     )
 
 
