@@ -92,3 +92,10 @@ def spark_session_for_props(spark):
 def test_dm_examples(spark, x, y):
     got = spark.createDataFrame([(x,)], "x double").select(geo.dm_to_degrees(F.col("x")).alias("y")).first().y
     assert got == pytest.approx(y, abs=1e-9)
+
+
+def test_haversine(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0), (None, 0.0, 0.0, 1.0), (10.0, 20.0, 10.0, 20.0)],
+                               "a double, b double, c double, d double")
+    got = [r.k for r in df.select(geo.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("k")).collect()]
+    assert got[0] == pytest.approx(111.19492664455873) and got[1] is None and got[2] == pytest.approx(0.0)

@@ -81,20 +81,38 @@ def _fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_track_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device and day: fixes and great-circle distance along time-ordered fixes.
+    """Per device and day: fixes and great-circle distance along time-ordered fixes."""
+    return track_distances(_fixes(spark, tables_dir))
 
-    Only steps with both ends in the same day count, so the window is
-    partitioned by (device, day): a busy device is spread over its days.
+
+def track_distances(fixes: DataFrame) -> DataFrame:
+    """Sum of steps between consecutive fixes of a device within each UTC day.
+
+    Steps are summed within each (device, day, hour), so no task orders more
+    than one hour of one device.  The steps between hours are those from each
+    hour's last fix to the next non-empty hour's first fix of the same day; they
+    come from those two boundary fixes per hour alone.
     """
-    fixes = _fixes(spark, tables_dir)
-    w = Window.partitionBy("device_id", "day").orderBy("event_time", *rd.ORDER)
-    steps = fixes.select(
-        "device_id",
-        "day",
-        geo.haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("step"),
-    )
-    return steps.groupBy("device_id", "day").agg(
-        F.count(F.lit(1)).alias("n_fixes"), F.coalesce(F.sum("step"), F.lit(0.0)).alias("km")
+    order = ("event_time", *rd.ORDER)
+    w = Window.partitionBy("device_id", "day", "hour").orderBy(*order)
+    inner = fixes.select(
+        "device_id", "day", "hour", "lat", "lon", *order,
+        geo.haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("_step"),
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.row_number().over(w.orderBy(*[F.desc(c) for c in order])).alias("_back"),
+    )
+    per_hour = inner.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("n_fixes"), F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_inner")
+    )
+    ends = inner.filter(F.col("_first") | (F.col("_back") == 1))
+    wd = Window.partitionBy("device_id", "day").orderBy(*order)
+    hops = ends.select(
+        "device_id", "day",
+        F.when(F.col("_first") & (F.lag("hour").over(wd) != F.col("hour")),
+               geo.haversine_km(F.lag("lat").over(wd), F.lag("lon").over(wd), F.col("lat"), F.col("lon"))).alias("_hop"),
+    ).groupBy("device_id", "day").agg(F.coalesce(F.sum("_hop"), F.lit(0.0)).alias("_between"))
+    return per_hour.join(hops, ["device_id", "day"]).select(
+        "device_id", "day", "n_fixes", (F.col("_inner") + F.col("_between")).alias("km")
     )
 
 

@@ -435,10 +435,10 @@ REFERENCE_SQL.update({
         _STREAM_BASE + "," + _FIXES,
         """SELECT device_id, day, count(*) AS n_fixes, coalesce(sum(step), 0.0) AS km
            FROM (SELECT device_id, day,
-                   2 * 6371.0 * asin(least(1.0, sqrt(
+                   CASE WHEN lag(lat) OVER w IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
                      pow(sin(radians(lat - lag(lat) OVER w) / 2), 2)
                      + cos(radians(lag(lat) OVER w)) * cos(radians(lat))
-                       * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) AS step
+                       * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) END AS step
                  FROM fixes WINDOW w AS (PARTITION BY device_id, day ORDER BY wall, part, off, token_pos))
            GROUP BY device_id, day""",
     ),
