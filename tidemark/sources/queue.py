@@ -57,17 +57,26 @@ def read_queue_table(
 
 
 def read_kafka(
-    spark: SparkSession, servers: str, topic: str, stream: bool = True, **options: str
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    stream: bool = True,
+    max_offsets_per_trigger: int | None = 5_000_000,
+    **options: str,
 ) -> DataFrame:
     """A Kafka topic through Spark's Kafka connector (needs its package on the classpath).
 
     Offsets are tracked in the query checkpoint, so a restarted stream resumes
-    where it stopped and replays only uncommitted records.
+    where it stopped and replays only uncommitted records.  A micro-batch takes
+    at most ``max_offsets_per_trigger`` records, which bounds what one batch
+    keeps in memory while it is indexed.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
     if stream:
         reader = reader.option("startingOffsets", options.pop("startingOffsets", "earliest"))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in options.items():
         reader = reader.option(k, v)
     return queue_payloads(reader.load())
