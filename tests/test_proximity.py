@@ -60,3 +60,16 @@ def test_components_match_brute_force(spark):
             assert hav(pa[1:], pb[1:]) <= LINK_KM + 1e-9
         labels = {r.node: r.label for r in connected_components(spark, df, edges).collect()}
         assert labels == brute_groups(pts)
+
+
+def test_offset_gaps_in_small_blocks(spark, monkeypatch, tmp_path):
+    # Made-up queue offsets with gaps inside and across blocks of three offsets.
+    from tidemark.plans import readings_queries as rq
+
+    present = [0, 1, 2, 5, 6, 10, 11, 12, 13, 20, 21]
+    rows = [(None, b"x", "readings", 0, o, None, 0) for o in present] + [(None, b"x", "readings", 1, 7, None, 0)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                "timestamp timestamp, timestampType int").write.parquet(str(tmp_path / "queue_records.parquet"))
+    monkeypatch.setattr(rq, "OFFSETS_PER_BLOCK", 3)
+    got = sorted(tuple(r) for r in rq.queue_offset_gaps(spark, str(tmp_path)).collect())
+    assert got == [("readings", 0, 3, 4, 2), ("readings", 0, 7, 9, 3), ("readings", 0, 14, 19, 6)]

@@ -236,31 +236,51 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+OFFSETS_PER_BLOCK = 1_000_000
+
+
+def ordinal(df: DataFrame, keys: list[str], value: str, block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+    """Add ``_k``: the 1-based rank of ``value`` within ``keys``, computed in blocks.
+
+    Values are cut into blocks of ``block`` consecutive values; a small aggregate
+    counts each block and a running total over the blocks of a key gives each
+    block its first rank, so no task sorts more than one block of one key.
+    """
+    blocked = df.withColumn("_b", F.floor(F.col(value) / F.lit(block)))
+    counts = blocked.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select(*keys, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(value))
+    return blocked.withColumn("_r", local).join(firsts, [*keys, "_b"]).select(
+        *df.columns, (F.col("_base") + F.col("_r")).alias("_k")
+    )
+
+
 def queue_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing offset ranges in each queue partition.
 
     A gap starts after a present offset whose successor is absent and ends
     before a present offset whose predecessor is absent; both are found by
     anti-joins on (topic, partition, offset), which spread evenly however large
-    one partition is.  Only the (few) gap ends are then paired in order.
+    one partition is.  Starts and ends alternate, so the k-th start pairs with
+    the k-th end; ranks are computed in bounded offset blocks.
     """
     recs = spark.read.parquet(table_path(tables_dir, "queue_records")).select("topic", "partition", "offset")
     offs = recs.distinct()
-    bounds = offs.groupBy("topic", "partition").agg(F.min("offset").alias("_min"), F.max("offset").alias("_max"))
-    keys = ["topic", "partition", "offset"]
-    succ = offs.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    pred = offs.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    starts = offs.join(succ, keys, "left_anti").join(bounds, ["topic", "partition"]).filter(
+    tp = ["topic", "partition"]
+    bounds = offs.groupBy(*tp).agg(F.min("offset").alias("_min"), F.max("offset").alias("_max"))
+    keys = [*tp, "offset"]
+    succ = offs.select(*tp, (F.col("offset") - 1).alias("offset"))
+    pred = offs.select(*tp, (F.col("offset") + 1).alias("offset"))
+    starts = offs.join(succ, keys, "left_anti").join(bounds, tp).filter(
         F.col("offset") < F.col("_max")
-    ).select("topic", "partition", (F.col("offset") + 1).alias("first_missing"))
-    ends = offs.join(pred, keys, "left_anti").join(bounds, ["topic", "partition"]).filter(
+    ).select(*tp, (F.col("offset") + 1).alias("first_missing"))
+    ends = offs.join(pred, keys, "left_anti").join(bounds, tp).filter(
         F.col("offset") > F.col("_min")
-    ).select("topic", "partition", (F.col("offset") - 1).alias("last_missing"))
-    ws = Window.partitionBy("topic", "partition").orderBy("first_missing")
-    we = Window.partitionBy("topic", "partition").orderBy("last_missing")
-    s = starts.withColumn("_i", F.row_number().over(ws))
-    e = ends.withColumn("_i", F.row_number().over(we))
-    gaps = s.join(e, ["topic", "partition", "_i"]).drop("_i")
+    ).select(*tp, (F.col("offset") - 1).alias("last_missing"))
+    ranked_starts = ordinal(starts, tp, "first_missing", OFFSETS_PER_BLOCK)
+    ranked_ends = ordinal(ends, tp, "last_missing", OFFSETS_PER_BLOCK)
+    gaps = ranked_starts.join(ranked_ends, [*tp, "_k"]).drop("_k")
     return gaps.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
 
 
