@@ -17,6 +17,7 @@ from tidemark.operators import documents as docs
 from tidemark.plans import jobs
 from tidemark.session import read_table, table_path, work_dir
 from tidemark.sources.logs import read_logs as _read_logs
+from tidemark.plans.sql_common import BATCH_BASE, with_ctes
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +186,131 @@ def backfill_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     prior = read_table(spark, tables_dir, "doc_versions")
     jobs.backfill(spark, archive(spark, tables_dir), store, prior=prior)
     return docs.read_current(spark, store, prior=prior).select("index_name", "doc_id", "doc")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Reference SQL: read_logs.
+READ_LOGS_SQL = (
+    """
+        SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, line_no,
+          CASE WHEN strpos(line, ' |') > 0 THEN substr(line, 1, strpos(line, ' |') - 1) END AS topic, line AS payload
+        FROM log_lines
+    """
+)
+
+# Reference SQL: add_index_name.
+ADD_INDEX_NAME_SQL = (
+    with_ctes(
+        BATCH_BASE, "SELECT DISTINCT file_path, file_name, index_name FROM named"
+    )
+)
+
+# Reference SQL: number_lines.
+NUMBER_LINES_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT file_path, line_no, index_name,
+             CASE WHEN index_name IS NOT NULL THEN
+               row_number() OVER (PARTITION BY index_name ORDER BY file_path, line_no) END AS doc_id
+           FROM named""",
+    )
+)
+
+# Reference SQL: parse_log_fields.
+PARSE_LOG_FIELDS_SQL = (
+    with_ctes(BATCH_BASE, "SELECT file_path, line_no, key, value FROM lfld")
+)
+
+# Reference SQL: cast_sensors.
+CAST_SENSORS_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT file_path, line_no, key AS channel, num AS value, num IS NOT NULL AS ok
+           FROM lnum WHERE key LIKE 's\\_%' ESCAPE '\\'""",
+    )
+)
+
+# Reference SQL: default_altitude.
+DEFAULT_ALTITUDE_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT file_path, line_no, CASE WHEN NOT regexp_matches(value, '[0-9]') THEN 0.0 ELSE num END AS alt,
+             (CASE WHEN NOT regexp_matches(value, '[0-9]') THEN 0.0 ELSE num END) IS NOT NULL AS ok
+           FROM lnum WHERE key = 'gps_alt'""",
+    )
+)
+
+# Reference SQL: cast_fix.
+CAST_FIX_SQL = (
+    with_ctes(
+        BATCH_BASE, "SELECT file_path, line_no, gps_fix, gps_fix IS NOT NULL AS ok FROM lagg"
+    )
+)
+
+# Reference SQL: add_local_datetime.
+ADD_LOCAL_DATETIME_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT v.file_path, v.line_no, v.datetime FROM lverdict v JOIN lagg a
+             ON v.file_path = a.file_path AND v.line_no = a.line_no WHERE a.has_date AND a.has_time""",
+    )
+)
+
+# Reference SQL: quarantine_backfill_rejects.
+QUARANTINE_BACKFILL_REJECTS_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        "SELECT file_path, line_no, line, reject_reason FROM lverdict WHERE reject_reason IS NOT NULL",
+    )
+)
+
+# Reference SQL: backfill_load_report.
+BACKFILL_LOAD_REPORT_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT file_path, any_value(index_name) AS index_name, count(*) AS n_lines,
+             count(*) FILTER (WHERE reject_reason IS NULL) AS n_accepted,
+             count(*) FILTER (WHERE reject_reason IS NOT NULL) AS n_rejected
+           FROM lverdict GROUP BY file_path""",
+    )
+)
+
+# Reference SQL: index_document_counts.
+INDEX_DOCUMENT_COUNTS_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT index_name, count(DISTINCT file_path) AS n_files,
+             count(*) FILTER (WHERE reject_reason IS NULL) AS n_docs,
+             min(datetime) FILTER (WHERE reject_reason IS NULL) AS min_datetime,
+             max(datetime) FILTER (WHERE reject_reason IS NULL) AS max_datetime
+           FROM lverdict WHERE index_name IS NOT NULL GROUP BY index_name""",
+    )
+)
+
+# Reference SQL: require_log_fields.
+REQUIRE_LOG_FIELDS_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT l.file_path, l.line_no,
+             list_filter(['gps_lat', 'gps_lon', 'gps_alt', 'date', 'time'],
+                         lambda k: NOT list_contains(coalesce(f.keys, []), k)) AS missing,
+             len(list_filter(['gps_lat', 'gps_lon', 'gps_alt', 'date', 'time'],
+                             lambda k: NOT list_contains(coalesce(f.keys, []), k))) = 0 AS ok
+           FROM lines l LEFT JOIN (SELECT file_path, line_no, list(key) AS keys FROM lfld GROUP BY 1, 2) f
+             ON l.file_path = f.file_path AND l.line_no = f.line_no""",
+    )
+)
+
+# Reference SQL: normalize_coordinates.
+NORMALIZE_COORDINATES_SQL = (
+    with_ctes(
+        BATCH_BASE,
+        """SELECT file_path, line_no,
+             trunc(lat_raw) + (lat_raw - trunc(lat_raw)) * 100 / 60 AS lat,
+             trunc(lon_raw) + (lon_raw - trunc(lon_raw)) * 100 / 60 AS lon,
+             trunc(alt_raw) + (alt_raw - trunc(alt_raw)) * 100 / 60 AS alt
+           FROM lagg WHERE isfinite(lat_raw) AND isfinite(lon_raw) AND isfinite(alt_raw)""",
+    )
+)

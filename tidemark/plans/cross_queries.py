@@ -13,6 +13,7 @@ from tidemark.operators import stream_dialect as sd
 from tidemark.plans import backfill_queries as bq
 from tidemark.plans import stream_queries as sq
 from tidemark.sources.logs import topic_prefix
+from tidemark.plans.sql_common import BATCH_BASE, LINE_MESSAGES, STREAM_BASE, STREAM_RULES
 
 
 def _share(verdicts: DataFrame, source: str) -> DataFrame:
@@ -46,3 +47,29 @@ def dialect_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("stream_reason").isNotNull() & (F.col("stream_reason") != F.col("batch_reason"))
     )
     return stream.filter(differ).select("file_path", "line_no", "stream_reason", "batch_reason")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Reference SQL: reject_reason_summary.
+REJECT_REASON_SUMMARY_SQL = (
+    "WITH " + STREAM_BASE.strip() + ", " + BATCH_BASE.strip() + """
+    SELECT 'stream' AS source, reject_reason, count(*) AS n_rejected, count(*) / (SELECT count(*) FROM verdict) AS share
+    FROM verdict WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+    UNION ALL
+    SELECT 'backfill', reject_reason, count(*), count(*) / (SELECT count(*) FROM lverdict)
+    FROM lverdict WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+    """
+)
+
+# Reference SQL: dialect_disagreements.
+DIALECT_DISAGREEMENTS_SQL = (
+    "WITH " + LINE_MESSAGES.strip() + ",\n" + STREAM_RULES.strip() + ",\n"
+    + BATCH_BASE.strip() + """
+    SELECT l.file_path, l.line_no, v.reject_reason AS stream_reason, l.reject_reason AS batch_reason
+    FROM lverdict l JOIN verdict v ON v.origin = l.file_path AND v.token_pos = l.line_no
+    WHERE (v.reject_reason IS NULL) <> (l.reject_reason IS NULL)
+       OR (v.reject_reason IS NOT NULL AND l.reject_reason IS NOT NULL AND v.reject_reason <> l.reject_reason)
+    """
+)

@@ -22,6 +22,8 @@ from tidemark.sources.feed import read_feed_table
 from tidemark.sources.queue import read_queue_table
 from tidemark.plans.readings_queries import sessions_of
 from tidemark.streaming import relay, views
+from tidemark.plans.sql_common import STREAM_BASE, with_ctes
+from tidemark.plans.readings_queries import LATEST_READING_PER_DEVICE_SQL
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -149,3 +151,83 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     run_to_end(views.start_reading_log(stream, f"{base}/readings", f"{base}/checkpoint", trigger=AVAILABLE_NOW))
     reads = views.distinct_logged_readings(spark.read.parquet(f"{base}/readings"))
     return sessions_of(reads.filter(F.col("device_id").isNotNull()), gap_minutes)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Reference SQL: filter_topics.
+FILTER_TOPICS_SQL = (
+    """
+        SELECT capture_id, topic FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/')
+    """
+)
+
+# Reference SQL: stamp_messages.
+STAMP_MESSAGES_SQL = (
+    """
+        SELECT capture_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos,
+          unnest(toks) || '|date=' || strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d')
+            || '|time=' || strftime(received_at AT TIME ZONE 'UTC', '%H:%M:%S') AS stamped
+        FROM (SELECT capture_id, received_at,
+                CASE WHEN payload = '' THEN [''] WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(payload, ' '), ' ') END AS toks
+              FROM feed_captures)
+    """
+)
+
+# Reference SQL: relay_feed_to_queue.
+RELAY_FEED_TO_QUEUE_SQL = (
+    """
+        SELECT capture_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS token_pos,
+          'readings' AS topic, unnest(toks) AS value
+        FROM (SELECT capture_id,
+                CASE WHEN payload = '' THEN [''] WHEN rtrim(payload, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(payload, ' '), ' ') END AS toks
+              FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/'))
+    """
+)
+
+# Reference SQL: write_queue.
+WRITE_QUEUE_SQL = (
+    "SELECT value, topic FROM (" + RELAY_FEED_TO_QUEUE_SQL + ")"
+)
+
+# Reference SQL: device_sessions.
+DEVICE_SESSIONS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, min(wall) AS session_start, max(wall) AS session_end, count(*) AS n_readings
+           FROM (SELECT device_id, wall, sum(new) OVER (PARTITION BY device_id ORDER BY wall
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                 FROM (SELECT device_id, wall, CASE WHEN lag(wall) OVER (PARTITION BY device_id ORDER BY wall) IS NULL
+                         OR wall - lag(wall) OVER (PARTITION BY device_id ORDER BY wall) > INTERVAL 30 MINUTE
+                         THEN 1 ELSE 0 END AS new
+                       FROM reads WHERE device_id IS NOT NULL))
+           GROUP BY device_id, sid""",
+    )
+)
+
+# Reference SQL: topic_volume_per_minute.
+TOPIC_VOLUME_PER_MINUTE_SQL = (
+    """
+        SELECT topic, date_trunc('minute', received_at AT TIME ZONE 'UTC') AS window_start, count(*) AS n_rows,
+          sum(CASE WHEN payload = '' THEN 1 WHEN rtrim(payload, ' ') = '' THEN 0
+                   ELSE len(string_split(rtrim(payload, ' '), ' ')) END) AS n_messages
+        FROM feed_captures GROUP BY 1, 2
+    """
+)
+
+# Reference SQL: read_feed_stream.
+READ_FEED_STREAM_SQL = (
+    """
+        SELECT topic, payload, 'feed:' || CAST(capture_id AS VARCHAR) AS origin, received_at
+        FROM feed_captures WHERE topic = 'AIR' OR starts_with(topic, 'AIR/')
+    """
+)
+
+
+# Reference SQL: stream_latest_per_device.
+STREAM_LATEST_PER_DEVICE_SQL = (
+    LATEST_READING_PER_DEVICE_SQL
+)

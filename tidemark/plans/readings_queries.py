@@ -15,6 +15,7 @@ from tidemark.operators import readings as rd
 from tidemark.operators import stream_dialect as sd
 from tidemark.session import shared_root, table_path
 from tidemark.sources.queue import read_queue_table
+from tidemark.plans.sql_common import GPS_FIXES, PM25_VALUES, STREAM_BASE, with_ctes
 
 LINK_KM = 0.5
 
@@ -602,3 +603,232 @@ def pm25_anomaly_model(spark: SparkSession, tables_dir: str, train_share: float
         "device_id", "origin", "token_pos", "event_time", "value", "baseline_median", "baseline_mad",
         z.alias("robust_z"), F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Reference SQL: hourly_device_means.
+HOURLY_DEVICE_MEANS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, date_trunc('hour', wall) AS hour, count(*) AS n_readings,
+             avg(s_d0) AS mean_s_d0, avg(s_t0) AS mean_s_t0, avg(s_h0) AS mean_s_h0
+           FROM reads WHERE device_id IS NOT NULL GROUP BY 1, 2""",
+    )
+)
+
+# Reference SQL: gps_fix_quality.
+GPS_FIX_QUALITY_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, count(*) AS n, count(*) FILTER (WHERE gps_fix = 1) AS n_fix,
+             count(*) FILTER (WHERE NOT coalesce(has_fix, false)) AS n_no_fix_field,
+             (count(*) FILTER (WHERE gps_fix = 1)) / count(*) AS fix_share, avg(gps_num) AS mean_sats
+           FROM reads WHERE device_id IS NOT NULL GROUP BY device_id""",
+    )
+)
+
+# Reference SQL: app_version_inventory.
+APP_VERSION_INVENTORY_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT app, ver_app, count(*) AS n_readings, count(DISTINCT device_id) AS n_devices
+           FROM reads GROUP BY app, ver_app""",
+    )
+)
+
+# Reference SQL: device_activity_summary.
+DEVICE_ACTIVITY_SUMMARY_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, arg_max(app, (wall, queued_at, part, off, token_pos)) AS app, count(*) AS n_readings,
+             min(wall) AS first_event, max(wall) AS last_event, count(DISTINCT CAST(wall AS DATE)) AS n_days
+           FROM reads WHERE device_id IS NOT NULL GROUP BY device_id""",
+    )
+)
+
+# Reference SQL: top_devices_by_messages.
+TOP_DEVICES_BY_MESSAGES_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT CAST(row_number() OVER (ORDER BY n_readings DESC, device_id) AS INTEGER) AS rank, device_id, n_readings
+           FROM (SELECT device_id, count(*) AS n_readings FROM reads WHERE device_id IS NOT NULL GROUP BY device_id)
+           ORDER BY n_readings DESC, device_id LIMIT 10""",
+    )
+)
+
+# Reference SQL: latest_reading_per_device.
+LATEST_READING_PER_DEVICE_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, max(wall) AS event_time,
+             arg_max(location, (wall, queued_at, part, off, token_pos)) AS location,
+             arg_max(s_d0, (wall, queued_at, part, off, token_pos)) AS s_d0,
+             arg_max(origin, (wall, queued_at, part, off, token_pos)) AS origin
+           FROM acc WHERE device_id IS NOT NULL GROUP BY device_id""",
+    )
+)
+
+# Reference SQL: late_arrival_report.
+LATE_ARRIVAL_REPORT_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, count(*) AS n, count(*) FILTER (WHERE lag_s > 60) AS n_late,
+             count(*) FILTER (WHERE lag_s > 86400) AS n_very_late, max(lag_s) AS max_lag_s,
+             quantile_disc(lag_s, 0.5) AS median_lag_s
+           FROM (SELECT device_id,
+                   (epoch_us(queued_at) - epoch_us(CAST(wall AS TIMESTAMPTZ))) / 1e6 AS lag_s FROM acc
+                 WHERE device_id IS NOT NULL)
+           GROUP BY device_id""",
+    )
+)
+
+# Reference SQL: sensor_readings_long.
+SENSOR_READINGS_LONG_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT r.device_id, r.wall AS event_time, r.origin, r.token_pos, f.key AS channel, f.num AS value
+           FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+           WHERE f.key LIKE 's\\_%' ESCAPE '\\' AND f.num IS NOT NULL""",
+    )
+)
+
+# Reference SQL: daily_channel_stats.
+DAILY_CHANNEL_STATS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT CAST(r.wall AS DATE) AS day, f.key AS channel, count(*) AS n, min(f.num) AS min_value,
+             max(f.num) AS max_value, avg(f.num) AS mean_value
+           FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+           WHERE f.key LIKE 's\\_%' ESCAPE '\\' AND isfinite(f.num) GROUP BY 1, 2""",
+    )
+)
+
+# Reference SQL: geo_grid_counts.
+GEO_GRID_COUNTS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT floor(lat * 10) / 10 AS cell_lat, floor(lon * 10) / 10 AS cell_lon, count(*) AS n_readings,
+             count(DISTINCT device_id) AS n_devices
+           FROM reads WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1, 2""",
+    )
+)
+
+# Reference SQL: field_catalog.
+FIELD_CATALOG_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT key, count(*) AS n_messages, count(*) FILTER (WHERE NOT is_filler AND num IS NOT NULL) AS n_number,
+             count(*) FILTER (WHERE NOT is_filler AND num IS NULL) AS n_text,
+             count(*) FILTER (WHERE is_filler) AS n_filler
+           FROM fld GROUP BY key""",
+    )
+)
+
+# Reference SQL: duplicate_message_report.
+DUPLICATE_MESSAGE_REPORT_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT g.message, d.device_id, g.n_copies, g.first_origin, g.last_origin
+           FROM (SELECT message, count(*) AS n_copies, arg_min(origin, (part, off, token_pos)) AS first_origin,
+                   arg_max(origin, (part, off, token_pos)) AS last_origin, arg_min(origin, (part, off, token_pos)) AS o,
+                   arg_min(token_pos, (part, off, token_pos)) AS tp
+                 FROM msg WHERE message <> '' GROUP BY message HAVING count(*) >= 2) g
+           LEFT JOIN (SELECT origin, token_pos, value AS device_id FROM fld WHERE key = 'device_id') d
+             ON d.origin = g.o AND d.token_pos = g.tp""",
+    )
+)
+
+# Reference SQL: queue_offset_gaps.
+QUEUE_OFFSET_GAPS_SQL = (
+    """
+        SELECT topic, "partition", nxt_prev + 1 AS first_missing, nxt - 1 AS last_missing, nxt - nxt_prev - 1 AS n_missing
+        FROM (SELECT topic, "partition", "offset" AS nxt,
+                lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt_prev
+              FROM (SELECT DISTINCT topic, "partition", "offset" FROM queue_records))
+        WHERE nxt - nxt_prev > 1
+    """
+)
+
+# Reference SQL: device_track_distances.
+DEVICE_TRACK_DISTANCES_SQL = (
+    with_ctes(
+        STREAM_BASE + "," + GPS_FIXES,
+        """SELECT device_id, day, count(*) AS n_fixes, coalesce(sum(step), 0.0) AS km
+           FROM (SELECT device_id, day,
+                   CASE WHEN lag(lat) OVER w IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
+                     pow(sin(radians(lat - lag(lat) OVER w) / 2), 2)
+                     + cos(radians(lag(lat) OVER w)) * cos(radians(lat))
+                       * pow(sin(radians(lon - lag(lon) OVER w) / 2), 2)))) END AS step
+                 FROM fixes WINDOW w AS (PARTITION BY device_id, day ORDER BY wall, part, off, token_pos))
+           GROUP BY device_id, day""",
+    )
+)
+
+# Reference SQL: stuck_sensor_runs.
+STUCK_SENSOR_RUNS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, channel, min(wall) AS run_start, max(wall) AS run_end, count(*) AS length,
+             any_value(value) AS value
+           FROM (SELECT *, row_number() OVER (PARTITION BY device_id, channel ORDER BY wall, part, off, token_pos)
+                   - row_number() OVER (PARTITION BY device_id, channel, value ORDER BY wall, part, off, token_pos) AS grp
+                 FROM (SELECT r.device_id, f.key AS channel, f.num AS value, r.wall, r.part, r.off, r.token_pos
+                       FROM reads r JOIN fld f ON r.origin = f.origin AND r.token_pos = f.token_pos
+                       WHERE r.device_id IS NOT NULL AND f.key LIKE 's\\_%' ESCAPE '\\' AND f.num IS NOT NULL
+                         AND f.key NOT IN ('s_1', 's_2', 's_3')))
+           GROUP BY device_id, channel, value, grp HAVING count(*) >= 5""",
+    )
+)
+
+# Reference SQL: pm25_outliers_per_device.
+PM25_OUTLIERS_PER_DEVICE_SQL = (
+    with_ctes(
+        STREAM_BASE + "," + PM25_VALUES,
+        """SELECT p.device_id, p.origin, p.token_pos, p.wall AS event_time, p.value, (p.value - s.m) / s.sd AS z
+           FROM pm p JOIN (SELECT device_id, avg(value) AS m, stddev_pop(value) AS sd, count(*) AS n
+                           FROM pm GROUP BY device_id) s ON p.device_id = s.device_id
+           WHERE s.n >= 30 AND s.sd > 0 AND abs(p.value - s.m) > 3 * s.sd""",
+    )
+)
+
+# Reference SQL: hourly_gap_fill.
+HOURLY_GAP_FILL_SQL = (
+    with_ctes(
+        STREAM_BASE + """, means AS (
+             SELECT device_id, date_trunc('hour', wall) AS hour, avg(s_d0) AS v FROM reads
+             WHERE device_id IS NOT NULL GROUP BY 1, 2 HAVING avg(s_d0) IS NOT NULL
+           ), grid AS (
+             SELECT device_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+             FROM means GROUP BY device_id
+           ), full_ AS (
+             SELECT g.device_id, g.hour, m.v, epoch(g.hour) AS t,
+               last_value(CASE WHEN m.v IS NOT NULL THEN epoch(g.hour) END IGNORE NULLS) OVER wb AS pt,
+               last_value(m.v IGNORE NULLS) OVER wb AS pv,
+               first_value(CASE WHEN m.v IS NOT NULL THEN epoch(g.hour) END IGNORE NULLS) OVER wa AS qt,
+               first_value(m.v IGNORE NULLS) OVER wa AS qv
+             FROM grid g LEFT JOIN means m ON g.device_id = m.device_id AND g.hour = m.hour
+             WINDOW wb AS (PARTITION BY g.device_id ORDER BY g.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    wa AS (PARTITION BY g.device_id ORDER BY g.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+           )""",
+        """SELECT device_id, hour, coalesce(v, pv + (qv - pv) * (t - pt) / (qt - pt)) AS s_d0, v IS NULL AS filled
+           FROM full_""",
+    )
+)
+
+# Reference SQL: pm25_weather_regression.
+PM25_WEATHER_REGRESSION_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT app, n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_t0, b2 AS coef_h0,
+             CASE WHEN cyy > 0 THEN 1 - (cyy - b1 * c1y - b2 * c2y) / cyy END AS r2
+           FROM (SELECT *, CASE WHEN c11 * c22 - c12 * c12 <> 0 THEN (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) END AS b1,
+                   CASE WHEN c11 * c22 - c12 * c12 <> 0 THEN (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) END AS b2
+                 FROM (SELECT app, count(*) AS n, avg(s_t0) AS m1, avg(s_h0) AS m2, avg(s_d0) AS my,
+                         covar_pop(s_t0, s_t0) AS c11, covar_pop(s_h0, s_h0) AS c22, covar_pop(s_t0, s_h0) AS c12,
+                         covar_pop(s_t0, s_d0) AS c1y, covar_pop(s_h0, s_d0) AS c2y, covar_pop(s_d0, s_d0) AS cyy
+                       FROM reads WHERE app IS NOT NULL AND isfinite(s_d0) AND isfinite(s_t0) AND isfinite(s_h0)
+                       GROUP BY app HAVING count(*) >= 3))""",
+    )
+)

@@ -13,6 +13,7 @@ from tidemark.functions import geo, times
 from tidemark.operators import stream_dialect as sd
 from tidemark.session import table_path
 from tidemark.sources.queue import read_queue_table
+from tidemark.plans.sql_common import STREAM_BASE, with_ctes
 
 
 def queue_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +160,103 @@ def reading_place_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         "datetime",
         sd.field_number(F.col("fields"), "s_d0").alias("s_d0"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+# Reference SQL: read_queue_records.
+READ_QUEUE_RECORDS_SQL = (
+    with_ctes(STREAM_BASE, "SELECT origin, topic, payload FROM rec")
+)
+
+# Reference SQL: split_messages.
+SPLIT_MESSAGES_SQL = (
+    with_ctes(STREAM_BASE, "SELECT origin, token_pos, message FROM msg")
+)
+
+# Reference SQL: parse_stream_fields.
+PARSE_STREAM_FIELDS_SQL = (
+    with_ctes(STREAM_BASE, "SELECT origin, token_pos, key, value, is_filler FROM fld")
+)
+
+# Reference SQL: infer_values.
+INFER_VALUES_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        "SELECT origin, token_pos, key, num AS num_value, CASE WHEN num IS NULL THEN value END AS str_value FROM fld",
+    )
+)
+
+# Reference SQL: add_location.
+ADD_LOCATION_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT origin, token_pos,
+             printf('%.6f', round(trunc(lat_raw) + (lat_raw - trunc(lat_raw)) * 100 / 60, 6)) || ',' ||
+             printf('%.6f', round(trunc(lon_raw) + (lon_raw - trunc(lon_raw)) * 100 / 60, 6)) AS location
+           FROM agg WHERE lat_raw IS NOT NULL AND lon_raw IS NOT NULL""",
+    )
+)
+
+# Reference SQL: add_zoned_datetime.
+ADD_ZONED_DATETIME_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT origin, token_pos, strftime(wall, '%Y-%m-%dT%H:%M:%S') || '+0000' AS datetime
+           FROM parts WHERE has_date AND has_time""",
+    )
+)
+
+# Reference SQL: quarantine_stream_rejects.
+QUARANTINE_STREAM_REJECTS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        "SELECT origin, token_pos, message AS payload, reject_reason FROM verdict WHERE reject_reason IS NOT NULL",
+    )
+)
+
+# Reference SQL: reading_place_and_time.
+READING_PLACE_AND_TIME_SQL = (
+    with_ctes(
+        STREAM_BASE, "SELECT origin, token_pos, device_id, location, datetime, s_d0 FROM acc"
+    )
+)
+
+# Reference SQL: require_stream_fields.
+REQUIRE_STREAM_FIELDS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT m.origin, m.token_pos,
+             list_filter(['gps_lat', 'gps_lon', 'date', 'time'], lambda k: NOT list_contains(coalesce(f.keys, []), k)) AS missing,
+             len(list_filter(['gps_lat', 'gps_lon', 'date', 'time'], lambda k: NOT list_contains(coalesce(f.keys, []), k))) = 0 AS ok
+           FROM msgs m LEFT JOIN (SELECT origin, token_pos, list(key) AS keys FROM fld GROUP BY 1, 2) f
+             ON m.origin = f.origin AND m.token_pos = f.token_pos
+           WHERE NOT m.bad_pair""",
+    )
+)
+
+# Reference SQL: infer_values_float32.
+INFER_VALUES_FLOAT32_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        r"""SELECT origin, token_pos, key,
+             CASE WHEN is_filler THEN 0.0 WHEN num IS NOT NULL THEN
+               CAST(TRY_CAST(regexp_replace(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                            '[fFdD]$', '') AS FLOAT) AS DOUBLE) END AS num_value,
+             CASE WHEN num IS NULL THEN value END AS str_value
+           FROM fld""",
+    )
+)
+
+# Reference SQL: merge_derived_fields.
+MERGE_DERIVED_FIELDS_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT f.origin, f.token_pos, f.key, CASE WHEN f.is_filler THEN '0' ELSE f.value END AS value
+           FROM acc a JOIN fld f ON a.origin = f.origin AND a.token_pos = f.token_pos
+           WHERE f.key NOT IN ('location', 'datetime')
+           UNION ALL SELECT origin, token_pos, 'location', location FROM acc
+           UNION ALL SELECT origin, token_pos, 'datetime', datetime FROM acc""",
+    )
+)
