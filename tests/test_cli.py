@@ -6,6 +6,7 @@ import tempfile
 from tidemark.cli import main
 from tidemark.operators import documents as docs
 
+# Made-up archived log lines, written to files by the test.
 LINE = ("AIR/Test/PM25 |device_id=D1|gps_lat=24.353619|gps_lon=120.523148|gps_alt=7|gps_fix=1"
         "|date=2015-11-22|time={t}|s_t0=32.30")
 

@@ -13,6 +13,7 @@ START = dt.datetime(2024, 3, 1, 22, 0, tzinfo=dt.timezone.utc)
 
 
 def readings(seed):
+    """Made-up readings of one device: random gaps (some over a day) and repeated values."""
     rng = random.Random(seed)
     rows, t = [], START
     for i in range(400):

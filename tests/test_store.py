@@ -8,6 +8,7 @@ from tidemark.operators import documents as docs
 
 
 def versions(spark, rows):
+    """Made-up document versions for these tests."""
     return spark.createDataFrame(rows, "index_name string, doc_id string, batch_id bigint, doc string")
 
 
