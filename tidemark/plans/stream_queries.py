@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import geo, times
 from tidemark.operators import stream_dialect as sd
-from tidemark.session import table_path
+from tidemark.operators import documents as docs
+from tidemark.session import table_path, work_dir
+from tidemark.streaming import indexing
 from tidemark.sources.queue import read_queue_table
 from tidemark.plans.sql_common import STREAM_BASE, with_ctes
 
@@ -143,10 +145,21 @@ def indexed_queue_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents the stream indexer writes for the captured queue (batch evaluation)."""
-    return indexed_queue_documents(spark, tables_dir).select(
-        "origin", "token_pos", "index_name", "doc_id", "device_id", "location", "datetime", "doc"
-    )
+    """Run the stream indexer over the captured queue and read back the documents it wrote.
+
+    The queue table is read as a file stream; each micro-batch is parsed once,
+    its documents appended to a fresh store (with their origin, place and time)
+    and its rejects to the store's reject folder.
+    """
+    base = work_dir(spark, "index")
+    stream = read_queue_table(spark, tables_dir, stream=True, glob="queue_records.parquet")
+    query = indexing.start_index_stream(stream, f"{base}/store", f"{base}/checkpoint", 1,
+                                        trigger={"availableNow": True})
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    written = spark.read.parquet(docs.docs_path(f"{base}/store"))
+    return written.select("origin", "token_pos", "index_name", "doc_id", "device_id", "location", "datetime", "doc")
 
 
 def reading_place_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str
             "doc",
             F.current_timestamp().alias("written_at"),
             *typed_columns(F.col("location"), F.col("datetime")),
+            "origin", "token_pos", "device_id", "location", "datetime",
             "index_name",
         )
         rows.write.mode("append").partitionBy("index_name").parquet(docs.docs_path(store))
