@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import sharding, toxicity
+from tidemark.llm import mixing, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
+#: No source is read more than this many times as often as another.
+REPEATS = 2.0
 
 
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,3 +37,13 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= toxicity.TOXIC).cast("int").alias("predicted"), "found.passages")
+
+
+def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents to train on, by source and pass, when small sources are read up to twice.
+
+    Every document is drawn at least once; those of smaller sources may appear again in a second pass.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs, repeats=REPEATS, stored=True)
+    return mixed.select("doc_id", "source", "mix.pass", "mix.block", "mix.place", "mix.weight")
