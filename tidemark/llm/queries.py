@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, sharding, toxicity
+from tidemark.llm import mixing, ngram_join, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -47,3 +47,9 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, repeats=REPEATS, stored=True)
     return mixed.select("doc_id", "source", "mix.pass", "mix.block", "mix.place", "mix.weight")
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of shingles and the least doc_id of its group of near-duplicates."""
+    found = ngram_join.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"), stored=True)
+    return found.select("doc_id", "n_shingles", "component_id")
