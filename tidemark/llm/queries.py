@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, ngram_join, sharding, toxicity
+from tidemark.llm import decontamination, mixing, ngram_join, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -53,3 +53,10 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of shingles and the least doc_id of its group of near-duplicates."""
     found = ngram_join.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"), stored=True)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def find_leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold benchmark items: one row per document and item, with the place of the best match."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = decontamination.leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
