@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, mixing, ngram_join, sharding, toxicity
+from tidemark.llm import decontamination, licenses, mixing, ngram_join, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -60,3 +60,9 @@ def find_leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     found = decontamination.leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices and labels of every document, and how freely it may be reused."""
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", licenses.licenses(F.col("text")).alias("found")).select("doc_id", "found.*")
