@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, mixing, ngram_join, sharding, toxicity
+from tidemark.llm import decontamination, licenses, mixing, ngram_join, secrets, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -66,3 +66,18 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices and labels of every document, and how freely it may be reused."""
     docs = read_table(spark, sf_dir, "documents")
     return docs.select("doc_id", licenses.licenses(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The places of secrets in every document, as ``kind:start:end`` in code points.
+
+    ``n_assign``, ``n_access``, ``n_hex`` and ``base_sha256`` sum up the kinds found by pattern;
+    ``spans`` also lists other random strings, of kind ``random``.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs))).select("doc_id", "secrets")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    names = F.array(*map(F.lit, ("assign", "access", "hex", "random")))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
