@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, mixing, ngram_join, secrets, sharding, toxicity
+from tidemark.llm import decontamination, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -81,3 +81,9 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, from its text, its source and its language within the source."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality.judge(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
