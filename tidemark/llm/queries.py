@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity
+from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -87,3 +87,8 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality of every document, from its text, its source and its language within the source."""
     docs = read_table(spark, sf_dir, "documents")
     return quality.judge(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
+
+
+def render_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The visible text of every web page, laid out in lines."""
+    return read_table(spark, sf_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
