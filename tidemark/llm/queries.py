@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity
+from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity, vector_search
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -92,3 +92,8 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def render_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible text of every web page, laid out in lines."""
     return read_table(spark, sf_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def find_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return vector_search.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, stored=True)
