@@ -61,7 +61,7 @@ def test_stream_indexing_equals_batch_and_survives_restart(spark, sf0001):
 
 def test_relay_stream_equals_batch(spark, sf0001):
     base = tempfile.mkdtemp(prefix="relay-")
-    stream = read_feed_table(spark, sf0001, None, stream=True, glob="feed_captures.parquet")
+    stream = read_feed_table(spark, f"{sf0001}/feed_captures.parquet", None, stream=True)
     run_to_end(relay.start_relay(stream, f"{base}/ck", path=f"{base}/topic", trigger={"availableNow": True}))
     from tidemark.plans.feed_queries import read_topic_log
 
@@ -90,8 +90,7 @@ def test_parse_expression_evaluated_once(spark, sf0001):
 def test_backfill_writes_typed_columns(spark, sf0001):
     store = tempfile.mkdtemp(prefix="typed-")
     jobs.backfill(spark, bq.archive(spark, sf0001), store)
-    written = spark.read.parquet(docs.docs_path(store))
-    assert {"geo", "date", "event_time"} <= set(written.columns)
+    written = docs.read_current(spark, store)
     row = written.filter(F.col("event_time").isNotNull()).first()
     assert row.geo.lat is not None and row.date is not None
 

@@ -20,6 +20,8 @@ ZONED_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 LOCAL_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
+# Timestamps end in this year.
+_LAST_YEAR = 294_246
 
 
 def _numbers(text: Column, pattern: str) -> Column:
@@ -27,29 +29,34 @@ def _numbers(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_extract(text, pattern, 0), "[^0-9]+", -1)
 
 
-def _bounded_int(digits: Column, max_digits: int) -> Column:
+def _whole_number(digits: Column) -> Column:
+    """The number of a run of digits; NULL from 10**13 on, which no timestamp reaches even in seconds."""
     significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-    return F.when(F.length(significant) <= max_digits, significant.cast("int"))
+    return F.when(F.length(significant) <= 13, significant.cast("bigint"))
 
 
 def zoned_wall_clock(text: Column) -> Column:
     """Lenient parse of ``Y-M-D h:m:s`` with every out-of-range part rolled over.
 
     Starts at 1 January of the year and adds months-1, days-1, hours, minutes and
-    seconds, so 2024-02-30 is 1 March and second 60 is the next minute.  Parts
-    too long to fit the timestamp range give NULL, as does text of another shape.
+    seconds, so 2024-02-30 is 1 March and second 60 is the next minute, however many
+    digits a part has.  A result beyond the timestamp range gives NULL, as does text of another shape.
     """
 
     def build(p: Column) -> Column:
-        year = _bounded_int(F.get(p, 0), 5)
-        month, day, hour, minute, second = (_bounded_int(F.get(p, i), 6) for i in range(1, 6))
-        start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        shift = F.try_make_interval(
-            F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second.cast("decimal(18,6)")
-        )
-        return F.when(F.size(p) == 6, start + shift)
-
-    return F.get(F.transform(F.array(_numbers(text, ZONED_PATTERN)), build), 0)
+        year, month, day, hour, minute, second = (_whole_number(F.get(p, i)) for i in range(6))
+        return F.struct((year * 12 + month - 1).alias("months"), ((day - 1) * 86_400 + hour * 3_600 + minute * 60 + second).alias("seconds"))
+
+    def add(t: Column) -> Column:
+        month = F.pmod(t["months"], F.lit(12))
+        year = ((t["months"] - month) / 12).cast("bigint")
+        start = F.try_make_timestamp_ntz(F.least(year, F.lit(_LAST_YEAR)).cast("int"), (month + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        days = F.floor(t["seconds"] / 86_400)
+        shift = F.make_dt_interval(F.least(days, F.lit(_LAST_YEAR * 365)).cast("int"), F.lit(0), F.lit(0), (t["seconds"] - days * 86_400).cast("decimal(18,6)"))
+        return F.when((year <= _LAST_YEAR) & (year * 366 + days <= _LAST_YEAR * 365), start + shift)
+
+    parts = F.filter(F.array(_numbers(text, ZONED_PATTERN)), lambda p: F.size(p) == 6)
+    return F.get(F.transform(F.transform(parts, build), add), 0)
 
 
 def zone_offset_text(wall_clock: Column, zone: str) -> Column:

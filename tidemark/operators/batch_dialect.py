@@ -105,14 +105,15 @@ def add_verdicts(parsed: DataFrame, prefix: str = "analysis-") -> DataFrame:
         .when(F.col("gps_fix").isNull(), F.lit("bad_fix"))
         .when(F.col("wall_clock").isNull(), F.lit("bad_datetime"))
     )
-    return df.select(
-        "*",
+    verdict = F.struct(
         geo.dm_to_degrees(F.col("lat_raw")).alias("lat"),
         geo.dm_to_degrees(F.col("lon_raw")).alias("lon"),
         geo.dm_to_degrees(F.col("alt_raw")).alias("alt"),
         times.iso_text(F.col("wall_clock")).alias("datetime"),
         reason.alias("reject_reason"),
     )
+    # A generator, so that filters on the verdict do not evaluate it a second time below.
+    return df.select("*", F.inline(F.array(verdict)))
 
 
 def document_json(entries: Column, sensors: Column, lat: Column, lon: Column, alt: Column,

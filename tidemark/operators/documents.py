@@ -5,9 +5,9 @@ The store is append-only.  Every write adds document rows tagged with a
 ``(index_name, batch_id)`` as well.  The current content of an index is, per
 ``doc_id``, the newest version written at or after the index's last replace
 marker.  So an upsert is an append, a replace is an append plus a marker (an
-index replaced with no document reads back empty), a replayed micro-batch
-rewrites identical rows and changes nothing, and readers never see a
-half-deleted index.  ``compact`` rewrites the current content into few files.
+index replaced with no document reads back empty), a batch written again takes
+the place of its first attempt, and readers never see a half-written batch.
+``compact`` rewrites the current content into few files.
 
 Every reader here is one hash aggregate on ``(index_name, doc_id)``, with map-
 side partial aggregation; the marker table has one row per replaced index and
@@ -16,14 +16,20 @@ is joined by key (Spark broadcasts it at run time when it is small).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOC_COLUMNS = ("index_name", "doc_id", "batch_id", "seq", "doc", "written_at")
 # Typed view of declared fields, written next to each document when known.
 TYPED_COLUMNS = ("geo", "date", "event_time")
-DOCS_SCHEMA = "doc_id STRING, batch_id BIGINT, seq BIGINT, doc STRING, written_at TIMESTAMP, index_name STRING"
+DOCS_SCHEMA = (
+    "doc_id STRING, batch_id BIGINT, seq BIGINT, doc STRING, written_at TIMESTAMP, index_name STRING, "
+    "geo STRUCT<lat: DOUBLE, lon: DOUBLE>, date TIMESTAMP, event_time TIMESTAMP"
+)
 MARKERS_SCHEMA = "index_name STRING, batch_id BIGINT"
+COMMITS_SCHEMA = "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP"
 
 
 def as_versions(df: DataFrame, batch_id=None, seq=None) -> DataFrame:
@@ -58,7 +64,8 @@ def current_documents(versions: DataFrame, markers: DataFrame | None = None) ->
         v = v.join(since, "index_name", "left").filter(
             F.col("_since").isNull() | (F.col("batch_id") >= F.col("_since"))
         )
-    latest = F.max(F.struct("batch_id", "seq", "doc", "written_at"))
+    typed = [c for c in TYPED_COLUMNS if c in v.columns]
+    latest = F.max(F.struct("batch_id", "seq", "doc", "written_at", *typed))
     agg = v.groupBy("index_name", "doc_id").agg(
         latest.alias("_v"), F.count_distinct("batch_id").alias("n_versions")
     )
@@ -69,25 +76,10 @@ def current_documents(versions: DataFrame, markers: DataFrame | None = None) ->
         F.col("_v.doc").alias("doc"),
         F.col("_v.written_at").alias("written_at"),
         "n_versions",
+        *[F.col(f"_v.{c}").alias(c) for c in typed],
     )
 
 
-def upsert(store: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Current content after writing ``new_docs`` after every existing version."""
-    return current_documents(store.unionByName(new_docs))
-
-
-def replace(store: DataFrame, new_docs: DataFrame, indexes: DataFrame, batch_id: int) -> DataFrame:
-    """Current content after replacing every index in ``indexes`` by ``new_docs``."""
-    markers = indexes.select("index_name", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    return current_documents(store.unionByName(new_docs), markers)
-
-
-def next_batch_id(versions: DataFrame) -> DataFrame:
-    """A one-row frame with a batch id above every existing one."""
-    return versions.agg((F.coalesce(F.max("batch_id"), F.lit(0)) + 1).alias("batch_id"))
-
-
 # ---------------------------------------------------------------- physical store
 
 
@@ -95,83 +87,97 @@ def docs_path(target: str) -> str:
     return f"{target.rstrip('/')}/docs"
 
 
-def markers_path(target: str) -> str:
-    return f"{target.rstrip('/')}/replaced"
-
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def append_versions(versions: DataFrame, target: str) -> None:
-    """Append document versions, one folder per index (partition pruning on reads)."""
-    as_versions(versions).write.mode("append").partitionBy("index_name").parquet(docs_path(target))
 
+def write_batch(target: str, batch_id: int, docs: DataFrame, replaced: DataFrame | None = None,
+                rejects: DataFrame | None = None) -> None:
+    """Write a batch's documents, replace markers and rejects, then commit them together.
 
-def append_markers(indexes: DataFrame, target: str, batch_id: int) -> None:
-    indexes.select("index_name", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
-        markers_path(target)
-    )
+    Every attempt to write a batch has a name of its own, and its rows count only once
+    the commit record names it.  So a batch that fails half-way stays invisible, and one
+    that is written again takes the place of its earlier attempt.
+    """
+    spark = docs.sparkSession
+    attempt = f"batch{batch_id}-{uuid.uuid4().hex}"
+    named = F.lit(attempt).alias("attempt")
+    root = target.rstrip("/")
+    docs.select("*", named).write.mode("append").partitionBy("attempt", "index_name").parquet(docs_path(target))
+    if replaced is not None:
+        markers = replaced.select("index_name", F.lit(batch_id).cast("bigint").alias("batch_id"), named)
+        markers.write.mode("append").parquet(f"{root}/replaced")
+    if rejects is not None:
+        rejects.select("*", named).write.mode("append").partitionBy("attempt").parquet(f"{root}/rejects")
+    commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), named, F.current_timestamp().alias("committed_at"))
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+
+
+def read_commits(spark: SparkSession, target: str) -> DataFrame:
+    """``batch_id`` and the ``attempt`` that counts, of every committed batch."""
+    path = f"{target.rstrip('/')}/commits"
+    if not exists(spark, path):
+        return spark.createDataFrame([], COMMITS_SCHEMA).select("batch_id", "attempt")
+    last = F.max(F.struct("committed_at", "attempt"))
+    return spark.read.schema(COMMITS_SCHEMA).parquet(path).groupBy("batch_id").agg(last.alias("_l")).select("batch_id", F.col("_l.attempt").alias("attempt"))
+
+
+def last_batch_id(spark: SparkSession, target: str, prior: DataFrame | None = None) -> int:
+    """The greatest batch id committed to the store or used by prior versions; 0 if there is none."""
+    used = read_commits(spark, target).select("batch_id")
+    if prior is not None:
+        used = used.union(prior.select("batch_id"))
+    return used.agg(F.max("batch_id")).first()[0] or 0
 
 
-def read_versions(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(DOCS_SCHEMA).parquet(docs_path(target)).select(*DOC_COLUMNS)
+def read_committed(spark: SparkSession, target: str, part: str, schema: str) -> DataFrame:
+    """The committed rows of a part of the store: ``docs``, ``replaced`` or ``rejects``."""
+    path = f"{target.rstrip('/')}/{part}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, attempt STRING").parquet(path)
+    return rows.join(read_commits(spark, target).select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
-def read_markers(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(MARKERS_SCHEMA).parquet(markers_path(target))
+def read_versions(spark: SparkSession, target: str) -> DataFrame:
+    return read_committed(spark, target, "docs", DOCS_SCHEMA).select(*DOC_COLUMNS, *TYPED_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_rejects(spark: SparkSession, target: str, place: str = "origin STRING, token_pos INT, payload STRING") -> DataFrame:
+    """Committed rejects: where they came from (columns of the job that wrote them) and ``reject_reason``."""
+    return read_committed(spark, target, "rejects", f"{place}, reject_reason STRING")
 
 
 def read_current(spark: SparkSession, target: str, prior: DataFrame | None = None) -> DataFrame:
     """Current content of a store folder, optionally layered over prior versions."""
-    parts = []
+    versions = read_versions(spark, target)
     if prior is not None:
-        parts.append(as_versions(prior))
-    if _exists(spark, docs_path(target)):
-        parts.append(read_versions(spark, target))
-    if not parts:
-        return current_documents(spark.createDataFrame([], DOCS_SCHEMA).select(*DOC_COLUMNS))
-    versions = parts[0]
-    for p in parts[1:]:
-        versions = versions.unionByName(p)
-    markers = read_markers(spark, target) if _exists(spark, markers_path(target)) else None
-    return current_documents(versions, markers)
+        versions = as_versions(prior).unionByName(versions, allowMissingColumns=True)
+    return current_documents(versions, read_committed(spark, target, "replaced", MARKERS_SCHEMA))
 
 
 def bulk_load(docs: DataFrame, target: str, batch_id: int) -> None:
-    """Append a batch of documents to their indexes; an empty batch writes nothing."""
-    append_versions(as_versions(docs, batch_id=batch_id), target)
+    """Add a batch of documents to their indexes."""
+    write_batch(target, batch_id, as_versions(docs, batch_id=batch_id))
 
 
-def replace_indexes(docs: DataFrame, indexes: DataFrame, target: str, batch_id: int) -> None:
-    """Replace each index in ``indexes`` wholly by its rows in ``docs`` (possibly none).
+def replace_indexes(docs: DataFrame, indexes: DataFrame, target: str, batch_id: int, rejects: DataFrame | None = None) -> None:
+    """Replace each index in ``indexes`` wholly by its rows in ``docs`` (possibly none)."""
+    write_batch(target, batch_id, as_versions(docs, batch_id=batch_id), indexes, rejects)
 
-    Documents are written first and the markers last, so a failure part-way
-    leaves the old content current.
-    """
-    append_versions(as_versions(docs, batch_id=batch_id), target)
-    append_markers(indexes, target, batch_id)
 
-
-def compact(spark: SparkSession, target: str, out: str, partitions: int | None = None) -> None:
+def compact(spark: SparkSession, target: str, out: str, partitions: int | None = None, prior: DataFrame | None = None) -> None:
     """Rewrite a store's current content into a new store folder with few, large files.
 
     Rows are range-partitioned by (index_name, doc_id), so a large index is
     spread over several tasks and a small one shares a task; each task writes
-    one file per index it holds.
+    one file per index it holds.  Typed columns and each document's number of versions are kept.
     """
-    cur = read_current(spark, target)
-    rows = cur.select("index_name", "doc_id", "batch_id", F.lit(0).cast("bigint").alias("seq"), "doc", "written_at")
+    rows = read_current(spark, target, prior).withColumn("seq", F.lit(0).cast("bigint"))
     n = partitions or spark.sparkContext.defaultParallelism
-    (
-        rows.repartitionByRange(n, "index_name", "doc_id")
-        .sortWithinPartitions("index_name", "doc_id")
-        .write.mode("errorifexists")
-        .partitionBy("index_name")
-        .parquet(docs_path(out))
-    )
+    write_batch(out, last_batch_id(spark, target, prior), rows.repartitionByRange(n, "index_name", "doc_id").sortWithinPartitions("index_name", "doc_id"))
 
 
 # ---------------------------------------------------------------- document content

@@ -180,8 +180,7 @@ def add_verdicts(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(F.col("lat_raw").isNull() | F.col("lon_raw").isNull(), F.lit("bad_coordinate"))
         .when(F.col("wall_clock").isNull(), F.lit("bad_datetime"))
     )
-    return df.select(
-        "*",
+    verdict = F.struct(
         lat.alias("lat"),
         lon.alias("lon"),
         geo.location_text(lat, lon).alias("location"),
@@ -190,6 +189,8 @@ def add_verdicts(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
         ),
         reason.alias("reject_reason"),
     )
+    # A generator, so that filters on the verdict do not evaluate it a second time below.
+    return df.select("*", F.inline(F.array(verdict)))
 
 
 def merged_entries(entries: Column, location: Column, datetime: Column) -> Column:

@@ -174,10 +174,11 @@ def bulk_load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after replacing every index the archive names by the backfill's documents."""
-    store = read_table(spark, tables_dir, "doc_versions")
+    store, prior = work_dir(spark, "replace"), read_table(spark, tables_dir, "doc_versions")
     replaced = add_index_name(spark, tables_dir).filter(F.col("index_name").isNotNull()).select("index_name")
-    cur = jobs.replaced_content(store, _accepted_documents(spark, tables_dir), replaced.distinct())
-    return cur.select("index_name", "doc_id", "doc")
+    batch_id = jobs.next_batch_id(spark, store, prior)
+    docs.replace_indexes(_accepted_documents(spark, tables_dir), replaced.distinct(), store, batch_id)
+    return docs.read_current(spark, store, prior).select("index_name", "doc_id", "doc")
 
 
 def backfill_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions import times
 from tidemark.functions.topics import matches_topic
 from tidemark.operators import stream_dialect as sd
-from tidemark.session import read_table, work_dir
+from tidemark.session import read_table, table_path, work_dir
 from tidemark.sinks import keyed
 from tidemark.sinks.queue import header, write_queue as publish
 from tidemark.sources.feed import read_feed_table
@@ -37,7 +37,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def feed_stream(spark: SparkSession, tables_dir: str, topic_filter: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_feed_table(spark, tables_dir, topic_filter, stream=True, glob="feed_captures.parquet",
+    return read_feed_table(spark, table_path(tables_dir, "feed_captures"), topic_filter, stream=True,
                            max_files_per_trigger=max_files_per_trigger)
 
 
@@ -133,7 +133,7 @@ def topic_volume_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted reading per device, maintained by a stateful stream over the queue."""
     base = work_dir(spark, "latest")
-    stream = read_queue_table(spark, tables_dir, stream=True, glob="queue_records.parquet")
+    stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
     q = views.start_latest_per_device(stream, f"{base}/table", f"{base}/checkpoint", trigger=AVAILABLE_NOW)
     run_to_end(q)
     return keyed.latest_by_key(spark, f"{base}/table", views.LATEST_KEY)
@@ -147,7 +147,7 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     in its correct session however late it arrived.
     """
     base = work_dir(spark, "sessions")
-    stream = read_queue_table(spark, tables_dir, stream=True, glob="queue_records.parquet")
+    stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
     run_to_end(views.start_reading_log(stream, f"{base}/readings", f"{base}/checkpoint", trigger=AVAILABLE_NOW))
     reads = views.distinct_logged_readings(spark.read.parquet(f"{base}/readings"))
     return sessions_of(reads.filter(F.col("device_id").isNotNull()), gap_minutes)

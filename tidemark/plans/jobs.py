@@ -8,12 +8,14 @@ not parse the archive three times), then from it:
 * appends the accepted documents as a new store batch and marks every index
   named by an input file as replaced by that batch, so an index whose files
   hold no accepted line ends empty and other indexes are untouched;
-* writes rejected lines with their reason to ``<store>/rejects``;
+* writes rejected lines with their reason to the batch's rejects;
 * returns the per-file load report.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,24 +35,19 @@ def load_report(verdicts: DataFrame) -> DataFrame:
 
 
 def typed_columns() -> list:
-    """The backfill's declared types: a geo point from the converted coordinates,
+    """The declared types of accepted lines: a geo point from the converted coordinates,
     ``date`` and ``datetime`` as instants (zoneless text is read as UTC)."""
+    accepted = F.col("reject_reason").isNull()
     return [
-        F.when(F.col("reject_reason").isNull(), F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("geo"),
-        mappings.date_value(F.try_element_at(F.col("fields"), F.lit("date"))).alias("date"),
-        mappings.date_value(F.col("datetime")).alias("event_time"),
+        F.when(accepted, F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))).alias("geo"),
+        F.when(accepted, mappings.date_value(F.try_element_at(F.col("fields"), F.lit("date")))).alias("date"),
+        F.when(accepted, mappings.date_value(F.col("datetime"))).alias("event_time"),
     ]
 
 
 def next_batch_id(spark: SparkSession, target: str, prior: DataFrame | None = None) -> int:
-    """One more than the largest batch id in the store folder and the prior versions."""
-    top = 0
-    for part in ([prior] if prior is not None else []) + (
-        [docs.read_versions(spark, target)] if docs._exists(spark, docs.docs_path(target)) else []
-    ):
-        value = part.agg(F.max("batch_id")).first()[0]
-        top = max(top, value or 0)
-    return top + 1
+    """One more than the greatest batch id committed to the store or used by prior versions."""
+    return docs.last_batch_id(spark, target, prior) + 1
 
 
 def backfill(
@@ -68,7 +65,7 @@ def backfill(
     the load report, read from the written verdict table.
     """
     batch_id = next_batch_id(spark, target, prior)
-    run = f"{target.rstrip('/')}/runs/batch_id={batch_id}"
+    run = f"{target.rstrip('/')}/runs/batch{batch_id}-{uuid.uuid4().hex}"
     records = bd.backfill_records(lines, prefix).select(
         "file_path", "line_no", "payload", "index_name", "doc_id", "doc", "reject_reason", *typed_columns()
     )
@@ -81,16 +78,8 @@ def backfill(
     file_list = (files if files is not None else staged).select("file_path").distinct()
     names = bd.index_name_of(F.substring_index(F.col("file_path"), "/", -1), prefix)
     indexes = file_list.select(names.alias("index_name")).filter(F.col("index_name").isNotNull()).distinct()
-    docs.replace_indexes(accepted, indexes, target, batch_id)
-
-    staged.filter(F.col("reject_reason").isNotNull()).select(
-        "file_path", "line_no", F.col("payload").alias("line"), "reject_reason", F.lit(batch_id).alias("batch_id")
-    ).write.mode("append").partitionBy("batch_id").parquet(f"{target.rstrip('/')}/rejects")
+    rejects = staged.filter(F.col("reject_reason").isNotNull()).select(
+        "file_path", "line_no", F.col("payload").alias("line"), "reject_reason"
+    )
+    docs.replace_indexes(accepted, indexes, target, batch_id, rejects)
     return load_report(staged)
-
-
-def replaced_content(store: DataFrame, new_docs: DataFrame, indexes: DataFrame) -> DataFrame:
-    """In-memory view of a replace: current content after ``indexes`` get ``new_docs``."""
-    versions = docs.as_versions(store)
-    batch_id = (versions.agg(F.max("batch_id")).first()[0] or 0) + 1
-    return docs.replace(versions, docs.as_versions(new_docs, batch_id=batch_id), indexes, batch_id)

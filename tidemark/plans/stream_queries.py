@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import geo, times
 from tidemark.operators import stream_dialect as sd
-from tidemark.operators import documents as docs
 from tidemark.session import table_path, work_dir
 from tidemark.streaming import indexing
 from tidemark.sources.queue import read_queue_table
@@ -152,14 +151,13 @@ def index_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     and its rejects to the store's reject folder.
     """
     base = work_dir(spark, "index")
-    stream = read_queue_table(spark, tables_dir, stream=True, glob="queue_records.parquet")
+    stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
     query = indexing.start_index_stream(stream, f"{base}/store", f"{base}/checkpoint", 1,
                                         trigger={"availableNow": True})
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    written = spark.read.parquet(docs.docs_path(f"{base}/store"))
-    return written.select("origin", "token_pos", "index_name", "doc_id", "device_id", "location", "datetime", "doc")
+    return indexing.read_indexed(spark, f"{base}/store")
 
 
 def reading_place_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,16 +47,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small batch scan at least as many partitions as the session has cores.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path under which a file stream takes a table stored as one file or as a folder of files.
 
-    Parsing is CPU-bound; a scan of a few small files yields fewer splits than
-    cores, so such an input is redistributed round-robin.  A large input has
-    far more splits than cores and is returned unchanged, without a shuffle.
+    A stream accepts a folder or a pattern but no plain file, so a file is named by a
+    pattern that matches only it.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not (files.exists(place) and files.getFileStatus(place).isFile()):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"

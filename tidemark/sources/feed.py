@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.topics import matches_topic
+from tidemark.session import stream_path
 
 FEED_SCHEMA = "capture_id BIGINT, topic STRING, payload STRING, qos INT, received_at TIMESTAMP"
 
@@ -31,14 +32,11 @@ def read_feed_table(
     topic_filter: str | None = "AIR/#",
     stream: bool = False,
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
-    """Captured feed rows stored as Parquet, as a batch or a replayable stream."""
+    """Captured feed rows stored as Parquet (one file or a folder), as a batch or a replayable stream."""
     if not stream:
         return feed_messages(spark.read.parquet(path), topic_filter)
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return feed_messages(reader.parquet(path), topic_filter)
+    return feed_messages(reader.parquet(stream_path(spark, path)), topic_filter)

@@ -3,16 +3,17 @@
 A queue record (topic, partition, offset, key, value, timestamp) becomes one row
 with ``payload`` (the value as UTF-8 text), ``topic`` and ``origin`` =
 ``topic:partition:offset``, which names the record uniquely and stays the same
-on replay.  The key is dropped.  The same projection serves a live Kafka
+on replay.  Records of a topic log written by a stream have no offset; their origin is
+``topic:file:row``, the place in the log where the record was committed.  The key is dropped.  The same projection serves a live Kafka
 stream, a batch read of a topic, and a captured table of records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import spread
+from tidemark.session import stream_path
 
 QUEUE_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -20,12 +21,14 @@ QUEUE_SCHEMA = (
 )
 
 
-def queue_payloads(records: DataFrame) -> DataFrame:
-    """Project Kafka-shaped records to ``origin, topic, payload`` plus ordering columns."""
+def queue_payloads(records: DataFrame, logged: Column | None = None) -> DataFrame:
+    """Project Kafka-shaped records to ``origin, topic, payload`` plus ordering columns.
+
+    ``logged`` is the origin of records without an offset.
+    """
+    origin = F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     return records.select(
-        F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
-            "origin"
-        ),
+        (origin if logged is None else F.when(F.col("offset").isNotNull(), origin).otherwise(logged)).alias("origin"),
         "topic",
         F.col("value").cast("string").alias("payload"),
         "partition",
@@ -39,21 +42,21 @@ def read_queue_table(
     path: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
-    """Captured queue records stored as Parquet, read as a batch or a replayable stream.
+    """Queue records stored as Parquet (one file or a folder), read as a batch or a replayable stream.
 
-    A stream reads the folder ``path`` (optionally only files matching ``glob``);
-    the file source records the files it has taken in the query checkpoint.
+    The file source records the files it has taken in the query checkpoint.
     """
-    if not stream:
-        return queue_payloads(spread(spark.read.parquet(path)))
-    reader = spark.readStream.schema(QUEUE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return queue_payloads(reader.parquet(path))
+    if stream:
+        reader = spark.readStream.schema(QUEUE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        records = reader.parquet(stream_path(spark, path))
+    else:
+        records = spark.read.schema(QUEUE_SCHEMA).parquet(path)
+    place = records.metadataColumn("_metadata")
+    logged = F.concat_ws(":", "topic", place["file_name"], place["row_index"].cast("string"))
+    return queue_payloads(records, logged)
 
 
 def read_kafka(

@@ -1,17 +1,17 @@
 """Stream indexing: queue payloads → typed documents upserted into the store.
 
-Every micro-batch is parsed once (kept in memory for the batch), its accepted
-messages are appended to the document store as batch ``base + epoch`` and its
-rejected messages, with their reason, to ``<store>/rejects``.  Document ids are
-determined by (origin, token_pos, message), so a batch replayed after a failure
-rewrites the same documents and the store's current content does not change.
+Every micro-batch is parsed once (kept in memory for the batch).  Its accepted
+messages and its rejected ones, with their reason, are committed to the document
+store together, as batch ``first + epoch``.  The first batch id is kept with the query's
+checkpoint, so a batch replayed after a failure or restart has its old id and
+takes the place of what its first attempt wrote.
 No step shuffles: each micro-batch is one narrow pass per output.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from tidemark.operators import mappings
 from tidemark.operators import stream_dialect as sd
 
 INDEX = "sensor-geo"
+INDEXED_SCHEMA = "origin STRING, token_pos INT, index_name STRING, doc_id STRING, device_id STRING, location STRING, datetime STRING, doc STRING"
 
 
 def typed_columns(location, datetime) -> list:
@@ -32,11 +33,12 @@ def typed_columns(location, datetime) -> list:
     ]
 
 
-def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC") -> None:
+def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC",
+                float32: bool = False) -> None:
     """Index one batch of payload rows (``origin``, ``payload`` …) into ``store``."""
     records = sd.stream_records(payloads, zone).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = sd.add_documents(sd.accepted(records), index_name)
+        accepted = sd.add_documents(sd.accepted(records), index_name, float32)
         rows = accepted.select(
             "doc_id",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -47,21 +49,36 @@ def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str
             "origin", "token_pos", "device_id", "location", "datetime",
             "index_name",
         )
-        rows.write.mode("append").partitionBy("index_name").parquet(docs.docs_path(store))
-        sd.rejected(records).select(
-            "origin", "token_pos", F.col("message").alias("payload"), "reject_reason",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        ).write.mode("append").partitionBy("batch_id").parquet(f"{store.rstrip('/')}/rejects")
+        rejects = sd.rejected(records).select("origin", "token_pos", F.col("message").alias("payload"), "reject_reason")
+        docs.write_batch(store, batch_id, rows, rejects=rejects)
     finally:
         records.unpersist()
 
 
+def read_indexed(spark: SparkSession, store: str) -> DataFrame:
+    """The committed documents that this job wrote, with their origin, place and time."""
+    return docs.read_committed(spark, store, "docs", INDEXED_SCHEMA)
+
+
+def first_batch_id(spark: SparkSession, checkpoint: str, proposed: int) -> int:
+    """The id of a query's first micro-batch: ``proposed`` when it starts, the same one ever after."""
+    path = f"{checkpoint.rstrip('/')}/first-batch-id"
+    if not docs.exists(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.lit(proposed).cast("bigint").alias("id")).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path).agg(F.min("id")).first()[0]
+
+
 def start_index_stream(payload_stream: DataFrame, store: str, checkpoint: str, base_batch_id: int,
-                       index_name: str = INDEX, zone: str = "UTC", trigger: dict | None = None) -> StreamingQuery:
-    """Start indexing a payload stream into ``store`` (batches numbered from ``base_batch_id``)."""
+                       index_name: str = INDEX, zone: str = "UTC", trigger: dict | None = None,
+                       float32: bool = False) -> StreamingQuery:
+    """Start or resume indexing a payload stream into ``store``.
+
+    A new query numbers its batches from ``base_batch_id``.  ``float32`` types numbers with 32 bits.
+    """
+    first = first_batch_id(payload_stream.sparkSession, checkpoint, base_batch_id)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        index_batch(batch, store, base_batch_id + epoch, index_name, zone)
+        index_batch(batch, store, first + epoch, index_name, zone, float32)
 
     return (
         payload_stream.writeStream.foreachBatch(each)
