@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.readings_queries import LINK_KM, connected_components, proximity_edges
+from tidemark.operators.components import connected_components
+from tidemark.plans.readings_queries import LINK_KM, proximity_edges
 
 
 def hav(a, b):
@@ -58,8 +59,8 @@ def test_components_match_brute_force(spark):
             pa = next(p for p in pts if p[0] == a)
             pb = next(p for p in pts if p[0] == b)
             assert hav(pa[1:], pb[1:]) <= LINK_KM + 1e-9
-        labels = {r.node: r.label for r in connected_components(spark, df, edges).collect()}
-        assert labels == brute_groups(pts)
+        labels = {r.node: r.component for r in connected_components(edges).collect()}
+        assert {p[0]: labels.get(p[0], p[0]) for p in pts} == brute_groups(pts)
 
 
 def test_offset_gaps_in_small_blocks(spark, monkeypatch, tmp_path):

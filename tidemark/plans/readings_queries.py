@@ -7,17 +7,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo, numbers
 from tidemark.operators import readings as rd
+from tidemark.operators.components import connected_components
 from tidemark.operators import stream_dialect as sd
 from tidemark.session import shared_root, table_path
 from tidemark.sources.queue import read_queue_table
 from tidemark.plans.sql_common import GPS_FIXES, PM25_VALUES, STREAM_BASE, with_ctes
 
 LINK_KM = 0.5
+# A busy device's readings are put in order in slices of this length.
+SLICE_MINUTES = 10
+# One task expands at most so many hours of a gap at once.
+HOURS_PER_PIECE = 10_000
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,31 +94,26 @@ def device_track_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_distances(fixes: DataFrame) -> DataFrame:
     """Sum of steps between consecutive fixes of a device within each UTC day.
 
-    Steps are summed within each (device, day, hour), so no task orders more
-    than one hour of one device.  The steps between hours are those from each
-    hour's last fix to the next non-empty hour's first fix of the same day; they
-    come from those two boundary fixes per hour alone.
+    Steps are summed within short slices of time, so no task orders more of a busy
+    device than that.  The steps between slices are those from each slice's last fix to the
+    first fix of the next slice that has any; they come from those two fixes per slice alone.
     """
     order = ("event_time", *rd.ORDER)
-    w = Window.partitionBy("device_id", "day", "hour").orderBy(*order)
-    inner = fixes.select(
-        "device_id", "day", "hour", "lat", "lon", *order,
+    fixes = fixes.withColumn("_slice", time_slice())
+    w = Window.partitionBy("device_id", "day", "_slice").orderBy(*order)
+    steps = fixes.select(
+        "device_id", "day", "_slice", "lat", "lon", *order,
         geo.haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("_step"),
-        (F.row_number().over(w) == 1).alias("_first"),
-        F.row_number().over(w.orderBy(*[F.desc(c) for c in order])).alias("_back"),
     )
-    per_hour = inner.groupBy("device_id", "day").agg(
-        F.count(F.lit(1)).alias("n_fixes"), F.coalesce(F.sum("_step"), F.lit(0.0)).alias("_inner")
+    at = F.struct(*order, "lat", "lon")
+    slices = steps.groupBy("device_id", "day", "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_step").alias("_inner"), F.min(at).alias("_a"), F.max(at).alias("_b")
     )
-    ends = inner.filter(F.col("_first") | (F.col("_back") == 1))
-    wd = Window.partitionBy("device_id", "day").orderBy(*order)
-    hops = ends.select(
-        "device_id", "day",
-        F.when(F.col("_first") & (F.lag("hour").over(wd) != F.col("hour")),
-               geo.haversine_km(F.lag("lat").over(wd), F.lag("lon").over(wd), F.col("lat"), F.col("lon"))).alias("_hop"),
-    ).groupBy("device_id", "day").agg(F.coalesce(F.sum("_hop"), F.lit(0.0)).alias("_between"))
-    return per_hour.join(hops, ["device_id", "day"]).select(
-        "device_id", "day", "n_fixes", (F.col("_inner") + F.col("_between")).alias("km")
+    before = F.lag("_b").over(Window.partitionBy("device_id", "day").orderBy("_slice"))
+    hop = geo.haversine_km(before["lat"], before["lon"], F.col("_a.lat"), F.col("_a.lon"))
+    return slices.withColumn("_hop", hop).groupBy("device_id", "day").agg(
+        F.sum("_n").alias("n_fixes"),
+        (F.coalesce(F.sum("_inner"), F.lit(0.0)) + F.coalesce(F.sum("_hop"), F.lit(0.0))).alias("km"),
     )
 
 
@@ -240,49 +240,22 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 OFFSETS_PER_BLOCK = 1_000_000
 
 
-def ordinal(df: DataFrame, keys: list[str], value: str, block: int = OFFSETS_PER_BLOCK) -> DataFrame:
-    """Add ``_k``: the 1-based rank of ``value`` within ``keys``, computed in blocks.
-
-    Values are cut into blocks of ``block`` consecutive values; a small aggregate
-    counts each block and a running total over the blocks of a key gives each
-    block its first rank, so no task sorts more than one block of one key.
-    """
-    blocked = df.withColumn("_b", F.floor(F.col(value) / F.lit(block)))
-    counts = blocked.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select(*keys, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base"))
-    local = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(value))
-    return blocked.withColumn("_r", local).join(firsts, [*keys, "_b"]).select(
-        *df.columns, (F.col("_base") + F.col("_r")).alias("_k")
-    )
-
-
 def queue_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing offset ranges in each queue partition.
 
-    A gap starts after a present offset whose successor is absent and ends
-    before a present offset whose predecessor is absent; both are found by
-    anti-joins on (topic, partition, offset), which spread evenly however large
-    one partition is.  Starts and ends alternate, so the k-th start pairs with
-    the k-th end; ranks are computed in bounded offset blocks.
+    Offsets are ordered in bounded blocks, each of which shows the gaps within it.  The gaps
+    between blocks lie between the last offset of one and the first of the next.
     """
-    recs = spark.read.parquet(table_path(tables_dir, "queue_records")).select("topic", "partition", "offset")
-    offs = recs.distinct()
+    recs = spark.read.parquet(table_path(tables_dir, "queue_records")).select("topic", "partition", "offset").filter("offset IS NOT NULL")
     tp = ["topic", "partition"]
-    bounds = offs.groupBy(*tp).agg(F.min("offset").alias("_min"), F.max("offset").alias("_max"))
-    keys = [*tp, "offset"]
-    succ = offs.select(*tp, (F.col("offset") - 1).alias("offset"))
-    pred = offs.select(*tp, (F.col("offset") + 1).alias("offset"))
-    starts = offs.join(succ, keys, "left_anti").join(bounds, tp).filter(
-        F.col("offset") < F.col("_max")
-    ).select(*tp, (F.col("offset") + 1).alias("first_missing"))
-    ends = offs.join(pred, keys, "left_anti").join(bounds, tp).filter(
-        F.col("offset") > F.col("_min")
-    ).select(*tp, (F.col("offset") - 1).alias("last_missing"))
-    ranked_starts = ordinal(starts, tp, "first_missing", OFFSETS_PER_BLOCK)
-    ranked_ends = ordinal(ends, tp, "last_missing", OFFSETS_PER_BLOCK)
-    gaps = ranked_starts.join(ranked_ends, [*tp, "_k"]).drop("_k")
-    return gaps.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+    blocked = recs.withColumn("_block", F.floor(F.col("offset") / OFFSETS_PER_BLOCK))
+    inner = blocked.select(*tp, F.lag("offset").over(Window.partitionBy(*tp, "_block").orderBy("offset")).alias("_before"), "offset")
+    edges = blocked.groupBy(*tp, "_block").agg(F.min("offset").alias("offset"), F.max("offset").alias("_last"))
+    outer = edges.select(*tp, F.lag("_last").over(Window.partitionBy(*tp).orderBy("_block")).alias("_before"), "offset")
+    return inner.unionByName(outer).filter(F.col("offset") - F.col("_before") > 1).select(
+        *tp, (F.col("_before") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("_before") - 1).alias("n_missing"),
+    )
 
 
 def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -296,36 +269,21 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
 
 
 def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of ``device_id, event_time, day`` rows, split by gaps over ``gap_minutes``.
+    """Sessions of ``device_id, event_time`` rows, split by gaps over ``gap_minutes``.
 
-    Sessions are cut within each (device, day); only a day's first and last
-    partial sessions can join a neighbouring day's, so only those (at most two
-    per day) are chained in order per device.
+    Time is cut into pieces as long as the gap.  Readings of one piece always share a
+    session, so they are first reduced to their number and ends, and only these
+    summaries are put in order: as many per device as there are pieces, however many readings it sends.
     """
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    w = Window.partitionBy("device_id", "day").orderBy("event_time")
-    marked = events.withColumn(
-        "_new", F.coalesce((F.col("event_time") - F.lag("event_time").over(w)) > gap, F.lit(True)).cast("int")
-    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = marked.groupBy("device_id", "day", "_sid").agg(
-        F.min("event_time").alias("s"), F.max("event_time").alias("e"), F.count(F.lit(1)).alias("n")
-    )
-    parts = parts.withColumn("_first", F.col("_sid") == 1).withColumn(
-        "_last", F.col("_sid") == F.max("_sid").over(Window.partitionBy("device_id", "day"))
+    gap = gap_minutes * 60_000_000
+    pieces = events.groupBy("device_id", F.floor(F.unix_micros("event_time") / gap).alias("_piece")).agg(
+        F.min("event_time").alias("_s"), F.max("event_time").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
-    boundary = parts.filter(F.col("_first") | F.col("_last"))
-    wp = Window.partitionBy("device_id").orderBy("s")
-    chained = boundary.withColumn(
-        "_new", F.coalesce((F.col("s") - F.lag("e").over(wp)) > gap, F.lit(True)).cast("int")
-    ).withColumn("_g", F.sum("_new").over(wp.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = chained.groupBy("device_id", "_g").agg(
-        F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("n").alias("n_readings")
-    ).drop("_g")
-    interior = parts.filter(~F.col("_first") & ~F.col("_last")).select(
-        "device_id", F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").alias("n_readings")
-    )
-    out = merged.unionByName(interior)
-    return out.withColumn("n_readings", F.col("n_readings").cast("bigint"))
+    w = Window.partitionBy("device_id").orderBy("_piece")
+    starts = F.coalesce(F.unix_micros("_s") - F.unix_micros(F.lag("_e").over(w)) > gap, F.lit(True))
+    return pieces.withColumn("_new", starts.cast("int")).withColumn("_session", F.sum("_new").over(w)).groupBy("device_id", "_session").agg(
+        F.min("_s").alias("session_start"), F.max("_e").alias("session_end"), F.sum("_n").alias("n_readings")
+    ).drop("_session")
 
 
 def approx_distinct_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,32 +306,38 @@ def approx_pm25_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str, min_length: int = 5) -> DataFrame:
-    """Runs of at least ``min_length`` consecutive equal values per device channel.
-
-    Runs are found within each (device, channel, day), so no task sorts more
-    than one day of one device's channel.  Only a run holding its day's first
-    or last reading can continue into the neighbouring day; those boundary runs
-    (at most two per day) are chained in order per device channel, and the
-    interior runs are already complete.
-    """
+    """Runs of at least ``min_length`` consecutive equal values per device channel."""
     rows = rd.sensor_rows(device_readings(spark, tables_dir)).filter(~F.col("channel").isin("s_1", "s_2", "s_3"))
     return maximal_runs(rows, min_length)
 
 
+def time_slice() -> Column:
+    """A number for the ``SLICE_MINUTES`` minutes that hold a reading."""
+    return F.floor(F.unix_micros("event_time") / (SLICE_MINUTES * 60_000_000))
+
+
 def maximal_runs(rows: DataFrame, min_length: int) -> DataFrame:
+    """Runs of equal values per (device, channel), in time order.
+
+    Runs are found within short slices of time, so no task sorts more of a
+    busy device than that.  Only a run holding its slice's first or last reading can go on in
+    the neighbouring slice; those boundary runs (at most two per slice) are chained in
+    order, and the interior runs are already complete.
+    """
     order = ("event_time", *rd.ORDER)
-    w = Window.partitionBy("device_id", "channel", "day").orderBy(*order)
+    rows = rows.withColumn("_slice", time_slice())
+    w = Window.partitionBy("device_id", "channel", "_slice").orderBy(*order)
     changed = F.coalesce(F.lag("value").over(w) != F.col("value"), F.lit(True)).cast("int")
     marked = rows.withColumn("_chg", changed).withColumn(
         "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     key = F.struct(*order)
-    parts = marked.groupBy("device_id", "channel", "day", "_run").agg(
+    parts = marked.groupBy("device_id", "channel", "_slice", "_run").agg(
         F.min(key).alias("_s"), F.max(key).alias("_e"), F.count(F.lit(1)).alias("_n"), F.first("value").alias("value")
     )
-    per_day = Window.partitionBy("device_id", "channel", "day")
+    per_slice = Window.partitionBy("device_id", "channel", "_slice")
     parts = parts.withColumn("_first", F.col("_run") == 1).withColumn(
-        "_last", F.col("_run") == F.max("_run").over(per_day)
+        "_last", F.col("_run") == F.max("_run").over(per_slice)
     )
     boundary = parts.filter(F.col("_first") | F.col("_last"))
     wb = Window.partitionBy("device_id", "channel").orderBy("_s")
@@ -447,22 +411,25 @@ def pm25_weather_regression(spark: SparkSession, tables_dir: str, min_n: int = 3
 
 def hourly_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly PM2.5 per device from first to last hour, empty hours interpolated in time."""
-    means = hourly_device_means(spark, tables_dir).filter(F.col("mean_s_d0").isNotNull()).select(
-        "device_id", "hour", F.col("mean_s_d0").alias("v")
-    )
-    spans = means.groupBy("device_id").agg(F.min("hour").alias("_a"), F.max("hour").alias("_b"))
-    grid = spans.select("device_id", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    full = grid.join(means, ["device_id", "hour"], "left").withColumn("_t", F.unix_seconds("hour"))
-    before = Window.partitionBy("device_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("device_id").orderBy("hour").rowsBetween(0, Window.unboundedFollowing)
-    known = F.when(F.col("v").isNotNull(), F.struct(F.col("_t").alias("t"), F.col("v").alias("v")))
-    full = full.withColumn("_p", F.last(known, ignorenulls=True).over(before)).withColumn(
-        "_q", F.first(known, ignorenulls=True).over(after)
-    )
-    frac = (F.col("_t") - F.col("_p.t")) / (F.col("_q.t") - F.col("_p.t"))
-    interp = F.col("_p.v") + (F.col("_q.v") - F.col("_p.v")) * frac
-    return full.select(
-        "device_id", "hour", F.coalesce(F.col("v"), interp).alias("s_d0"), F.col("v").isNull().alias("filled")
+    means = hourly_device_means(spark, tables_dir).filter(F.col("mean_s_d0").isNotNull())
+    return fill_hours(means.select("device_id", "hour", F.col("mean_s_d0").alias("v")))
+
+
+def fill_hours(means: DataFrame) -> DataFrame:
+    """Each known hour (``device_id``, ``hour``, ``v``) followed by the empty hours up to the next one.
+
+    A gap may span centuries when a device's clock is wrong, so it is expanded in
+    pieces of at most ``HOURS_PER_PIECE``.
+    """
+    w = Window.partitionBy("device_id").orderBy("hour")
+    known = means.select("device_id", "v", F.unix_seconds("hour").alias("_t"), F.unix_seconds(F.lead("hour").over(w)).alias("_u"), F.lead("v").over(w).alias("_w"))
+    known = known.withColumn("_n", F.coalesce(((F.col("_u") - F.col("_t")) / 3600).cast("bigint"), F.lit(1).cast("bigint")))
+    pieces = known.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(HOURS_PER_PIECE).cast("bigint"))))
+    hours = pieces.withColumn("_k", F.explode(F.sequence("_from", F.least(F.col("_from") + HOURS_PER_PIECE, F.col("_n")) - 1)))
+    return hours.select(
+        "device_id", F.timestamp_seconds(F.col("_t") + F.col("_k") * 3600).alias("hour"),
+        F.when(F.col("_k") == 0, F.col("v")).otherwise(F.col("v") + (F.col("_w") - F.col("v")) * F.col("_k") / F.col("_n")).alias("s_d0"),
+        (F.col("_k") > 0).alias("filled"),
     )
 
 
@@ -516,41 +483,15 @@ def proximity_edges(points: DataFrame, radius_km: float = LINK_KM) -> DataFrame:
     return near.select("a", "b").unionByName(star)
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the least node id of its component (``node``, ``label``).
-
-    Min-label propagation: each round every node takes the least label among
-    itself and its neighbours, until no label changes.  The labels are
-    checkpointed to the shared checkpoint folder each round to cut the lineage.
-    """
-    sym = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    labels = nodes.select(F.col("device_id").alias("node"), F.col("device_id").alias("label"))
-    for _ in range(max_rounds):
-        offers = sym.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        nxt = labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    return labels
-
-
 def colocated_device_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose mean positions chain within 0.5 km, grouped by connected component."""
     shared_root(spark)
     pos = device_positions(spark, tables_dir).filter(numbers.is_finite(F.col("lat")) & numbers.is_finite(F.col("lon")))
     pos = pos.checkpoint()
-    labels = connected_components(spark, pos, proximity_edges(pos))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("device_id"), F.col("label").alias("group_id"), "group_size"
-    )
+    linked = connected_components(proximity_edges(pos)).withColumnRenamed("node", "device_id")
+    labels = pos.join(linked, "device_id", "left").select("device_id", F.coalesce("component", "device_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("device_id", "group_id", "group_size")
 
 
 def device_spatial_clusters(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
@@ -582,7 +523,9 @@ def pm25_anomaly_model(spark: SparkSession, tables_dir: str, train_share: float
     time.  Each device's baseline is its median and median absolute deviation
     (from quantile sketches, so a busy device is summarised without sorting
     its readings); later readings get the robust z-score
-    0.6745 * (value - median) / MAD and are anomalies beyond ``threshold``.
+    0.6745 * (value - median) / MAD and are anomalies beyond ``threshold``.  If the history
+    never deviates, any other value is one.  Readings of devices with fewer than ``min_train`` earlier
+    ones have no baseline to judge them by: they are listed without a score.
     """
     vals = _pm25(spark, tables_dir).select("device_id", "origin", "token_pos", "event_time", "value")
     cutoff = vals.agg(F.percentile_approx(F.unix_micros("event_time"), train_share, 10_000)).first()[0]
@@ -597,11 +540,13 @@ def pm25_anomaly_model(spark: SparkSession, tables_dir: str, train_share: float
         F.percentile_approx(F.abs(F.col("value") - F.col("baseline_median")), 0.5, 10_000).alias("baseline_mad")
     )
     base = med.join(mad, "device_id")
-    scored = tagged.filter(F.unix_micros("event_time") >= F.col("_c")).join(base, "device_id")
+    scored = tagged.filter(F.unix_micros("event_time") >= F.col("_c")).join(base, "device_id", "left")
     z = F.when(F.col("baseline_mad") > 0, F.lit(0.6745) * (F.col("value") - F.col("baseline_median")) / F.col("baseline_mad"))
     return scored.select(
         "device_id", "origin", "token_pos", "event_time", "value", "baseline_median", "baseline_mad",
-        z.alias("robust_z"), F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
+        z.alias("robust_z"),
+        F.coalesce(F.when(F.col("baseline_mad") == 0, F.col("value") != F.col("baseline_median")).otherwise(F.abs(z) > threshold), F.lit(False))
+        .alias("is_anomaly"),
     )
 
 

@@ -112,6 +112,15 @@ def quarantine_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def index_rejects_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages by reason, device and day, to find devices that send malformed ones.
+
+    A rejected message may have no readable time, so the day is that of its arrival at the queue.
+    """
+    day = times.utc_wall_clock(F.col("queued_at")).cast("date").alias("day")
+    return sd.rejected(queue_verdicts(spark, tables_dir)).groupBy("device_id", day, "reject_reason").agg(F.count(F.lit(1)).alias("n_rejected"))
+
+
 def merge_derived_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records as key/value text rows with derived location and datetime."""
     acc = sd.accepted(queue_verdicts(spark, tables_dir))
