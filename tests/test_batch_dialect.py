@@ -10,8 +10,8 @@ from tidemark.operators import batch_dialect as bd
 from tidemark.sources.logs import log_line_rows
 
 # A made-up archived log line for these tests.
-GOOD = ("AIR/Test/PM25 |device_id=FT1_035|gps_lat=24.353619|gps_lon=120.523148|gps_alt=7|gps_fix=1"
-        "|date=2015-11-22|time=06:26:30|s_t0=32.30")
+GOOD = ("AIR/Test/PM25 |device_id=ROOF_07|gps_lat=47.247407|gps_lon=8.322329|gps_alt=3|gps_fix=1"
+        "|date=2024-03-05|time=17:04:55|s_t0=11.75")
 
 
 def lines(spark, *rows):
@@ -30,10 +30,10 @@ def test_fields_keep_empty_and_first_two_pieces(spark):
 
 
 def test_sample_line_accepted_and_converted(spark):
-    r = verdicts(spark, ("/a/gw.log-20151122", 1, GOOD)).first()
-    assert r.reject_reason is None and r.index_name == "analysis-20151122"
-    assert round(r.lat, 6) == 24.589365 and round(r.lon, 6) == 120.871913 and r.alt == pytest.approx(7.0)
-    assert r.datetime == "2015-11-22T06:26:30" and r.gps_fix == 1
+    r = verdicts(spark, ("/a/gw.log-20240305", 1, GOOD)).first()
+    assert r.reject_reason is None and r.index_name == "analysis-20240305"
+    assert round(r.lat, 6) == 47.412345 and round(r.lon, 6) == 8.537215 and r.alt == pytest.approx(3.0)
+    assert r.datetime == "2024-03-05T17:04:55" and r.gps_fix == 1
 
 
 @pytest.mark.parametrize(
@@ -41,14 +41,14 @@ def test_sample_line_accepted_and_converted(spark):
     [
         (("/a/nodash.log", GOOD), "bad_file_name"),
         (("/a/x.log-1", GOOD + "|s_x=1f"), "bad_sensor"),
-        (("/a/x.log-1", GOOD.replace("|time=06:26:30", "")), "missing_field"),
-        (("/a/x.log-1", GOOD.replace("gps_alt=7", "gps_alt=12m")), "bad_coordinate"),
-        (("/a/x.log-1", GOOD.replace("gps_alt=7", "gps_alt=n/a")), None),
+        (("/a/x.log-1", GOOD.replace("|time=17:04:55", "")), "missing_field"),
+        (("/a/x.log-1", GOOD.replace("gps_alt=3", "gps_alt=12m")), "bad_coordinate"),
+        (("/a/x.log-1", GOOD.replace("gps_alt=3", "gps_alt=n/a")), None),
         (("/a/x.log-1", GOOD.replace("gps_fix=1", "gps_fix=1.0")), "bad_fix"),
-        (("/a/x.log-1", GOOD.replace("time=06:26:30", "time=06:26:60")), "bad_datetime"),
-        (("/a/x.log-1", GOOD.replace("|time=06:26:30", "") + "|time=06:26:30\r"), "bad_datetime"),
+        (("/a/x.log-1", GOOD.replace("time=17:04:55", "time=17:04:60")), "bad_datetime"),
+        (("/a/x.log-1", GOOD.replace("|time=17:04:55", "") + "|time=17:04:55\r"), "bad_datetime"),
         (("/a/x.log-1", GOOD + "\r"), None),
-        (("/a/x.log-1", GOOD.replace("date=2015-11-22", "date=2015-1-2").replace("06:26:30", "6:2:3")), None),
+        (("/a/x.log-1", GOOD.replace("date=2024-03-05", "date=2024-1-2").replace("17:04:55", "6:2:3")), None),
         (("/a/x.log-1", ""), "missing_field"),
     ],
 )
@@ -57,8 +57,8 @@ def test_first_reason(spark, change, reason):
     assert verdicts(spark, (path, 1, text)).first().reject_reason == reason
 
 
-@pytest.mark.parametrize("name, index", [("data.log-20151122", "analysis-20151122"),
-                                         ("air-2015-11-22.log", "analysis-2015"), ("x.log", None)])
+@pytest.mark.parametrize("name, index", [("data.log-20240305", "analysis-20240305"),
+                                         ("air-2024-03-05.log", "analysis-2024"), ("x.log", None)])
 def test_index_name(spark, name, index):
     df = spark.createDataFrame([(name,)], "n string")
     assert df.select(bd.index_name_of(F.col("n")).alias("i")).first().i == index
@@ -89,7 +89,7 @@ def spark_session_for_props(spark):
     return spark
 
 
-@pytest.mark.parametrize("x, y", [(-24.353619, -24.589365), (24.75, 25.25), (7.3, 7.5), (0.0, 0.0)])
+@pytest.mark.parametrize("x, y", [(-47.247407, -47.412345), (24.75, 25.25), (7.3, 7.5), (0.0, 0.0)])
 def test_dm_examples(spark, x, y):
     got = spark.createDataFrame([(x,)], "x double").select(geo.dm_to_degrees(F.col("x")).alias("y")).first().y
     assert got == pytest.approx(y, abs=1e-9)

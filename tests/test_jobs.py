@@ -12,6 +12,7 @@ from tidemark.plans import stream_queries as sq
 from tidemark.plans.feed_queries import run_to_end
 from tidemark.session import read_table
 from tidemark.sources.feed import read_feed_table
+from tidemark.sources.logs import log_line_rows
 from tidemark.sources.queue import queue_payloads, read_queue_table
 from tidemark.streaming import indexing, relay
 
@@ -111,3 +112,45 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001):
         assert la == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_one_bad_date_does_not_stop_the_backfill(spark):
+    # Made-up lines: the first date has 18 digits, the second line is fine.
+    fields = "AIR/x |device_id=D1|gps_lat=1.0|gps_lon=2.0|gps_alt=3|gps_fix=1|time=01:02:03|date="
+    lines = spark.createDataFrame([("/a/gw.log-1", 1, fields + "9" * 18), ("/a/gw.log-1", 2, fields + "2024-03-05")],
+                                  "file_path string, line_no bigint, line string")
+    store = tempfile.mkdtemp(prefix="backfill-")
+    jobs.backfill(spark, log_line_rows(lines.filter("line_no = 1")), store)
+    report = jobs.backfill(spark, log_line_rows(lines), store).first()
+    assert (report.n_lines, report.n_accepted) == (2, 1)
+    assert [r.doc_id for r in docs.read_current(spark, store).collect()] == ["2"]
+
+
+def test_relayed_repeats_are_indexed_one_by_one(spark):
+    # Made-up feed rows; the second repeats the first exactly.
+    message = "|device_id=D1|gps_lat=1.0|gps_lon=2.0|date=2024-03-05|time=01:02:03"
+    base = tempfile.mkdtemp(prefix="relay-")
+    rows = [(1, "AIR", f"{message} {message}", 1, None), (1, "AIR", f"{message} {message}", 1, None), (2, "AIR", message, 0, None)]
+    spark.createDataFrame(rows, "capture_id bigint, topic string, payload string, qos int, received_at timestamp").write.parquet(f"{base}/feed")
+    feed = read_feed_table(spark, f"{base}/feed", None, stream=True)
+    run_to_end(relay.start_relay(feed, f"{base}/ck", path=f"{base}/topic", trigger={"availableNow": True}))
+    stream = read_queue_table(spark, f"{base}/topic", stream=True)
+    run_to_end(indexing.start_index_stream(stream, f"{base}/store", f"{base}/ck2", 1, trigger={"availableNow": True}))
+    assert docs.read_current(spark, f"{base}/store").count() == 5
+
+
+def test_tables_stored_as_folders_stream_alike(spark, sf0001):
+    from tidemark.plans import feed_queries
+
+    base = tempfile.mkdtemp(prefix="folders-")
+    for table in ("queue_records", "feed_captures"):
+        read_table(spark, sf0001, table).repartition(3).write.parquet(f"{base}/{table}.parquet")
+    for query in (sq.index_queue_stream, feed_queries.relay_feed_to_queue, feed_queries.read_feed_stream, feed_queries.topic_volume_per_minute,
+                  feed_queries.stream_latest_per_device, feed_queries.device_sessions):
+        got, want = query(spark, base), query(spark, sf0001)
+        assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_verdicts_are_evaluated_once(spark, sf0001):
+    plan = sq.reading_place_and_time(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_except") == 1

@@ -62,3 +62,32 @@ def test_canonical_doc_ignores_order_and_number_spelling(spark):
     )
     got = [r.same for r in df.select((docs.canonical_doc(F.col("p")) == docs.canonical_doc(F.col("q"))).alias("same")).collect()]
     assert got == [True, False]
+
+
+def test_uncommitted_batch_is_invisible_and_a_repeated_one_replaces_itself(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="store-")
+    docs.bulk_load(versions(spark, [("i", "a", 0, "x")]), target, 1)
+    with monkeypatch.context() as m:
+        m.setattr(docs.F, "current_timestamp", lambda: 1 / 0)  # fails after the documents and markers are written
+        try:
+            docs.write_batch(target, 2, docs.as_versions(versions(spark, [("i", "b", 2, "y")]).withColumn("written_at", F.lit(None).cast("timestamp"))),
+                             spark.createDataFrame([("i",)], "index_name string"))
+        except ZeroDivisionError:
+            pass
+    assert content(docs.read_current(spark, target)) == [("i", "a", "x")]
+    assert docs.last_batch_id(spark, target) == 1
+    docs.bulk_load(versions(spark, [("i", "b", 0, "y"), ("i", "c", 0, "z")]), target, 2)
+    docs.bulk_load(versions(spark, [("i", "b", 0, "y")]), target, 2)
+    assert content(docs.read_versions(spark, target)) == [("i", "a", "x"), ("i", "b", "y")]
+
+
+def test_compaction_keeps_typed_columns(spark):
+    base = tempfile.mkdtemp(prefix="store-")
+    typed = versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")]).selectExpr("*", "struct(1.0D AS lat, 2.0D AS lon) AS geo",
+                                                                                 "timestamp_seconds(0) AS date", "timestamp_seconds(1) AS event_time")
+    docs.bulk_load(typed, f"{base}/old", 3)
+    docs.compact(spark, f"{base}/old", f"{base}/new")
+    got = docs.read_current(spark, f"{base}/new")
+    assert content(got) == [("i", "a", "x"), ("i", "b", "y")]
+    assert {(r.geo.lat, r.geo.lon) for r in got.collect()} == {(1.0, 2.0)}
+    assert docs.last_batch_id(spark, f"{base}/new") == 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import stream_dialect as sd
 
 # A made-up sensor message for these tests.
-CLEAN = "|device_id=D1|gps_lat=24.353619|gps_lon=120.523148|date=2015-11-22|time=06:26:30|s_d0=18.00"
+CLEAN = "|device_id=D1|gps_lat=47.247407|gps_lon=8.322329|date=2024-03-05|time=17:04:55|s_d0=9.50"
 
 
 def payloads(spark, *texts):
@@ -80,19 +80,19 @@ def verdict(spark, message, zone="UTC"):
 def test_sample_message_place_and_time(spark):
     r = verdict(spark, CLEAN)
     assert r.reject_reason is None
-    assert r.location == "24.589365,120.871913"
-    assert r.datetime == "2015-11-22T06:26:30+0000"
+    assert r.location == "47.412345,8.537215"
+    assert r.datetime == "2024-03-05T17:04:55+0000"
     assert r.device_id == "D1"
 
 
 def test_zone_offset_without_shifting_clock(spark):
-    assert verdict(spark, CLEAN, "Asia/Taipei").datetime == "2015-11-22T06:26:30+0800"
+    assert verdict(spark, CLEAN, "Asia/Taipei").datetime == "2024-03-05T17:04:55+0800"
 
 
 @pytest.mark.parametrize(
     "date, time, expected",
     [("2015-02-30", "25:00:00", "2015-03-03T01:00:00+0000"), ("2024-13-01", "00:00:00", "2025-01-01T00:00:00+0000"),
-     ("2024-03-05", "06:26:60", "2024-03-05T06:27:00+0000"), ("2024-3-5", "6:2:3Z", "2024-03-05T06:02:03+0000")],
+     ("2024-03-05", "17:04:60", "2024-03-05T17:05:00+0000"), ("2024-3-5", "6:2:3Z", "2024-03-05T06:02:03+0000")],
 )
 def test_rollover(spark, date, time, expected):
     msg = f"|gps_lat=1|gps_lon=2|date={date}|time={time}"
@@ -120,7 +120,7 @@ def test_derived_fields_override_input(spark):
     rows = recs.select(F.inline(merged)).collect()
     keys = [r.key for r in rows]
     assert keys.count("location") == 1 and keys.count("datetime") == 1
-    assert dict((r.key, r.value) for r in rows)["location"] == "24.589365,120.871913"
+    assert dict((r.key, r.value) for r in rows)["location"] == "47.412345,8.537215"
 
 
 def test_document_numbers_and_strings(spark):
@@ -128,8 +128,8 @@ def test_document_numbers_and_strings(spark):
 
     docs = sd.add_documents(sd.accepted(sd.stream_records(payloads(spark, CLEAN + "|flag|ver=0.7.10"))))
     doc = json.loads(docs.first().doc)
-    assert doc["s_d0"] == 18.0 and doc["flag"] == 0 and doc["ver"] == "0.7.10"
-    assert doc["location"] == "24.589365,120.871913" and doc["device_id"] == "D1"
+    assert doc["s_d0"] == 9.5 and doc["flag"] == 0 and doc["ver"] == "0.7.10"
+    assert doc["location"] == "47.412345,8.537215" and doc["device_id"] == "D1"
 
 
 def test_document_id_is_stable_and_distinct(spark):
@@ -138,3 +138,18 @@ def test_document_id_is_stable_and_distinct(spark):
     first = [r.i for r in ids.collect()]
     again = [r.i for r in ids.collect()]
     assert first == again and len(set(first)) == len(first)
+
+
+@pytest.mark.parametrize("date, time, expected", [
+    ("2024-3-5", "0:0:10000000", "2024-06-28T17:46:40"),
+    ("2024-00000000000000013-1", "0:0:0", "2025-01-01T00:00:00"),
+    ("2024-1-1", "9999999:0:0", "3164-10-17T15:00:00"),
+    ("2024-1-1", "0:0:99999999999999999999", None),
+    ("999999999999-1-1", "0:0:0", None),
+    ("294246-12-1", "9999999999999:0:0", None),
+])
+def test_parts_of_any_length_roll_over(spark, date, time, expected):
+    from tidemark.functions import times
+
+    got = spark.range(1).select(times.iso_text(times.zoned_wall_clock(F.lit(f"{date} {time}"))).alias("t")).first().t
+    assert got == expected

@@ -1,8 +1,8 @@
 """Command-line runner for the jobs, for use with ``spark-submit``.
 
-    spark-submit -m tidemark.cli relay    --feed-table DIR | --mqtt-spool DIR --mqtt-client MOD:FN
-                                          --queue-dir DIR | --kafka HOSTS  --checkpoint DIR
-    spark-submit -m tidemark.cli index    --queue-dir DIR | --kafka HOSTS  --store DIR --checkpoint DIR
+    spark-submit -m tidemark.cli relay    --feed-table DIR  --queue-dir DIR | --kafka HOSTS  --checkpoint DIR
+    spark-submit -m tidemark.cli index    --queue-dir DIR | --kafka HOSTS | --logs DIR  --store DIR --checkpoint DIR
+                                          [--zone UTC] [--float32]
     spark-submit -m tidemark.cli backfill --logs PATH [--logs PATH ...] --store DIR [--prefix analysis-]
     spark-submit -m tidemark.cli compact  --store DIR --out DIR
 
@@ -16,11 +16,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import documents as docs
 from tidemark.plans import jobs
-from tidemark.sources.feed import read_feed_table, feed_messages
-from tidemark.sources.logs import read_log_files
+from tidemark.sources.feed import read_feed_table
+from tidemark.sources.logs import read_log_files, read_log_stream
 from tidemark.sources.queue import read_kafka, read_queue_table
 from tidemark.streaming import indexing, relay
 
@@ -35,9 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tidemark")
     sub = p.add_subparsers(dest="job", required=True)
     r = sub.add_parser("relay")
-    r.add_argument("--feed-table")
-    r.add_argument("--mqtt-spool")
-    r.add_argument("--mqtt-client")
+    r.add_argument("--feed-table", required=True)
     r.add_argument("--topic-filter", default="AIR/#")
     r.add_argument("--queue-dir")
     r.add_argument("--kafka")
@@ -46,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     i = sub.add_parser("index")
     i.add_argument("--queue-dir")
     i.add_argument("--kafka")
+    i.add_argument("--logs")
+    i.add_argument("--float32", action="store_true")
     i.add_argument("--topic", default=QUEUE_TOPIC)
     i.add_argument("--store", required=True)
     i.add_argument("--checkpoint", required=True)
@@ -62,22 +63,20 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     if args.job == "relay":
-        if args.mqtt_spool:
-            from tidemark.sources.mqtt import read_mqtt
-
-            feed = feed_messages(read_mqtt(spark, args.mqtt_spool, args.mqtt_client), None)
-        else:
-            feed = read_feed_table(spark, args.feed_table, None, stream=True)
+        feed = read_feed_table(spark, args.feed_table, None, stream=True)
         q = relay.start_relay(feed, args.checkpoint, servers=args.kafka, path=args.queue_dir,
                               topic_filter=args.topic_filter, trigger=_trigger(args.once))
         q.awaitTermination()
     elif args.job == "index":
         if args.kafka:
             stream = read_kafka(spark, args.kafka, args.topic)
+        elif args.logs:
+            lines = read_log_stream(spark, args.logs)
+            stream = lines.select(F.concat_ws(":", "file_path", "line_no").alias("origin"), "payload")
         else:
             stream = read_queue_table(spark, args.queue_dir, stream=True)
         q = indexing.start_index_stream(stream, args.store, args.checkpoint, jobs.next_batch_id(spark, args.store),
-                                        zone=args.zone, trigger=_trigger(args.once))
+                                        zone=args.zone, trigger=_trigger(args.once), float32=args.float32)
         q.awaitTermination()
     elif args.job == "backfill":
         from tidemark.sources.logs import read_log_file_list
