@@ -20,7 +20,7 @@ from tidemark.sinks import keyed
 from tidemark.sinks.queue import header, write_queue as publish
 from tidemark.sources.feed import read_feed_table
 from tidemark.sources.queue import read_queue_table
-from tidemark.plans.readings_queries import sessions_of
+from tidemark.plans.readings_queries import chained_sessions, sessions_of
 from tidemark.streaming import relay, views
 from tidemark.plans.sql_common import STREAM_BASE, with_ctes
 from tidemark.plans.readings_queries import LATEST_READING_PER_DEVICE_SQL
@@ -153,6 +153,17 @@ def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30)
     return sessions_of(reads.filter(F.col("device_id").isNotNull()), gap_minutes)
 
 
+def device_sessions_live(spark: SparkSession, tables_dir: str, lateness: str = "5 days", gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per device, maintained while the queue is consumed as a stream.
+
+    A late reading may extend a session or join two, up to ``lateness`` after its event time.
+    """
+    base = work_dir(spark, "live-sessions")
+    stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
+    run_to_end(views.start_device_activity(stream, f"{base}/activity", f"{base}/checkpoint", gap_minutes, lateness, trigger=AVAILABLE_NOW))
+    return chained_sessions(views.read_activity(spark, f"{base}/activity"), gap_minutes)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -208,6 +219,22 @@ DEVICE_SESSIONS_SQL = (
     )
 )
 
+# Reference SQL: device_sessions_live.
+DEVICE_SESSIONS_LIVE_SQL = (
+    with_ctes(
+        STREAM_BASE,
+        """SELECT device_id, min(wall) AS session_start, max(wall) AS session_end, count(*) AS n_readings
+           FROM (SELECT device_id, wall, sum(new) OVER (PARTITION BY device_id ORDER BY wall
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                 FROM (SELECT device_id, wall, CASE WHEN lag(wall) OVER (PARTITION BY device_id ORDER BY wall) IS NULL
+                         OR wall - lag(wall) OVER (PARTITION BY device_id ORDER BY wall) > INTERVAL 30 MINUTE
+                         THEN 1 ELSE 0 END AS new
+                       FROM (SELECT DISTINCT device_id, wall, message FROM acc WHERE device_id IS NOT NULL
+                             AND queued_at <= CAST(wall AS TIMESTAMPTZ) + INTERVAL 5 DAY)))
+           GROUP BY device_id, sid""",
+    )
+)
+
 # Reference SQL: topic_volume_per_minute.
 TOPIC_VOLUME_PER_MINUTE_SQL = (
     """

@@ -16,6 +16,7 @@ from tidemark.operators.components import connected_components
 from tidemark.operators import stream_dialect as sd
 from tidemark.session import shared_root, table_path
 from tidemark.sources.queue import read_queue_table
+from tidemark.streaming import views
 from tidemark.plans.sql_common import GPS_FIXES, PM25_VALUES, STREAM_BASE, with_ctes
 
 LINK_KM = 0.5
@@ -275,10 +276,15 @@ def sessions_of(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     session, so they are first reduced to their number and ends, and only these
     summaries are put in order: as many per device as there are pieces, however many readings it sends.
     """
-    gap = gap_minutes * 60_000_000
-    pieces = events.groupBy("device_id", F.floor(F.unix_micros("event_time") / gap).alias("_piece")).agg(
+    pieces = events.groupBy("device_id", views.time_piece(gap_minutes).alias("_piece")).agg(
         F.min("event_time").alias("_s"), F.max("event_time").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
+    return chained_sessions(pieces, gap_minutes)
+
+
+def chained_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from each device's pieces of time: ``_piece``, first and last reading ``_s`` and ``_e``, number ``_n``."""
+    gap = gap_minutes * 60_000_000
     w = Window.partitionBy("device_id").orderBy("_piece")
     starts = F.coalesce(F.unix_micros("_s") - F.unix_micros(F.lag("_e").over(w)) > gap, F.lit(True))
     return pieces.withColumn("_new", starts.cast("int")).withColumn("_session", F.sum("_new").over(w)).groupBy("device_id", "_session").agg(
