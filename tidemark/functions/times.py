@@ -59,9 +59,13 @@ def zoned_wall_clock(text: Column) -> Column:
     return F.get(F.transform(F.transform(parts, build), add), 0)
 
 
+def is_utc(zone: str) -> bool:
+    return zone.upper() in ("UTC", "GMT", "Z", "ETC/UTC", "ETC/GMT", "+00:00")
+
+
 def zone_offset_text(wall_clock: Column, zone: str) -> Column:
     """The zone's UTC offset at a local wall-clock time, as ``+HHmm`` / ``-HHmm``."""
-    if zone.upper() in ("UTC", "GMT", "Z", "ETC/UTC", "ETC/GMT", "+00:00"):
+    if is_utc(zone):
         return F.when(wall_clock.isNotNull(), F.lit("+0000"))
     diff = wall_clock - F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)
     minutes = (

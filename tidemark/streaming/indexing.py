@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions import times
 from tidemark.operators import documents as docs
-from tidemark.operators import mappings
 from tidemark.operators import stream_dialect as sd
 
 INDEX = "sensor-geo"
 INDEXED_SCHEMA = "origin STRING, token_pos INT, index_name STRING, doc_id STRING, device_id STRING, location STRING, datetime STRING, doc STRING"
 
 
-def typed_columns(location, datetime) -> list:
-    """The store's typed view of a document: geo point and date of its declared fields."""
-    lat, lon = mappings.geo_point(location)
+def typed_columns(zone: str) -> list:
+    """The store's typed view of a document: its place, if it is one on Earth, and its instant."""
+    valid = (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
+    instant = times.utc_instant(F.col("wall_clock") if times.is_utc(zone) else F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("wall_clock")))
     return [
-        F.struct(lat.alias("lat"), lon.alias("lon")).alias("geo"),
+        F.struct(F.when(valid, F.col("lat")).alias("lat"), F.when(valid, F.col("lon")).alias("lon")).alias("geo"),
         F.lit(None).cast("timestamp").alias("date"),
-        mappings.date_value(datetime).alias("event_time"),
+        instant.alias("event_time"),
     ]
 
 
@@ -45,7 +46,7 @@ def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str
             F.lit(0).cast("bigint").alias("seq"),
             "doc",
             F.current_timestamp().alias("written_at"),
-            *typed_columns(F.col("location"), F.col("datetime")),
+            *typed_columns(zone),
             "origin", "token_pos", "device_id", "location", "datetime",
             "index_name",
         )
