@@ -72,6 +72,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
                 assert any(w in got[i].text[p.start:p.end].lower() for w in RUDE)
 
 
+def test_terms_of_a_few_toxic_documents(spark):
+    name = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    docs = [(i, f"calm day {name(i)}" + (" vexling" if i < 4 else "")) for i in range(2000)]  # made up for the test
+    labels = [(i, int(i < 100)) for i in range(2000)]
+    model = toxicity.train(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = [s["score"].as_py() for s in toxicity.score_texts(pa.array(["a calm day with a vexling in it", "a calm day without"]), model)]
+    assert scores[0] >= toxicity.TOXIC > scores[1]
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "blarg blarg")], "doc_id long, text string")
     for labels in ([], [(1, 0)]):

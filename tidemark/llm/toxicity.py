@@ -1,10 +1,10 @@
 """Toxic passages found as maximum-scoring segments of a text.
 
 Training counts, in labelled documents, how many toxic and clean ones hold each
-word and each word beginning.  Their log-odds with a Dirichlet prior form the
-scores: terms that are significantly commoner in toxic documents score above
-zero, every other word a little below.  A linear-time scan then finds all maximal
-segments of a text, its candidate passages.
+word and each word beginning.  Their log-odds with a small prior form the
+scores: terms that are significantly commoner in toxic documents, by a
+likelihood-ratio test, score above zero, every other word a little below.  A
+linear-time scan then finds all maximal segments of a text, its candidate passages.
 
 Scores are log-likelihood ratios, so by extreme-value theory a text of n words
 holds about ``CHANCE * n * exp(-s)`` segments of score s by chance.  What a passage
@@ -28,9 +28,10 @@ from tidemark.llm import words
 TRAINING_DOCUMENTS = 20_000
 #: Beginnings of so many bytes count as terms beside whole words, so that inflected forms share evidence.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: Strength of the Dirichlet prior, in documents.
-PRIOR_DOCUMENTS = 10.0
-#: Least z-score of a term's log-odds.
+#: Every term counts as if it stood in so many more documents, toxic ones in their usual share.  So a rare term
+#: needs a few toxic documents to score, however many labels there are.
+PRIOR_DOCUMENTS = 2.0
+#: Least z-score of a term's toxic documents against their usual share (signed root of the likelihood ratio).
 SIGNIFICANT = 2.5
 #: A toxic term is at least so many times commoner in toxic documents; weaker ones tell subjects and languages apart.
 TELLING = 12.0
@@ -77,6 +78,13 @@ def _count_terms(batches):
                 yield pa.record_batch({"term": terms.view(np.int64), "clean": none if k else counts, "toxic": counts if k else none, "toxic_words": none})
 
 
+def _surplus(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Twice the log-likelihood ratio of each term's own toxic share against the usual ``share``."""
+    both = toxic + clean
+    part = lambda count, expected: count * np.log(np.maximum(count, 1) / np.maximum(expected, 1e-300))
+    return 2 * (part(toxic, both * share) + part(clean, both * (1 - share)))
+
+
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
     """Learn term scores from the texts of at most ``limit`` labelled documents.
 
@@ -96,10 +104,10 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     n_clean, n_toxic, n_words = int(clean[at]), int(toxic[at]), int(counted["toxic_words"][at].as_py())
     own = np.arange(len(toxic)) != at
     hashes, clean, toxic = term.filter(pa.array(own)).to_numpy().view(np.uint64), clean[own], toxic[own]
-    prior = PRIOR_DOCUMENTS * (clean + toxic) / (n_clean + n_toxic)
-    odds = np.log((toxic + prior) / (n_toxic + PRIOR_DOCUMENTS)) - np.log((clean + prior) / (n_clean + PRIOR_DOCUMENTS))
-    keep = odds / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior)) >= SIGNIFICANT
-    keep &= odds >= math.log(TELLING)
+    share = n_toxic / (n_clean + n_toxic)
+    log_rate = lambda count, total, part: np.log((count + PRIOR_DOCUMENTS * part) / (total + PRIOR_DOCUMENTS))
+    odds = log_rate(toxic, n_toxic, share) - log_rate(clean, n_clean, 1 - share) if n_clean else np.zeros(len(toxic))
+    keep = (odds >= math.log(TELLING)) & (_surplus(toxic, clean, share) >= SIGNIFICANT**2)
     order = np.argsort(hashes[keep])
     rate = min(0.5, max(toxic[keep].sum(), 1) / max(n_words, 1))
     return Model(hashes[keep][order], odds[keep][order], math.log1p(-rate), math.log((n_toxic + 1) / (n_clean + 1)))
