@@ -81,6 +81,16 @@ def test_terms_of_a_few_toxic_documents(spark):
     assert scores[0] >= toxicity.TOXIC > scores[1]
 
 
+@pytest.mark.parametrize("clean", [150, 10, 0])
+def test_no_evidence_is_clean_whatever_the_labels(spark, clean):
+    rows = [r for r in corpus(spark, 900) if r[2]] + [r for r in corpus(spark) if not r[2]][:clean]
+    model = toxicity.train(spark.createDataFrame([(i, r[1]) for i, r in enumerate(rows)], "doc_id long, text string"),
+                           spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, toxic int"))
+    scores = [s["score"].as_py() for s in toxicity.score_texts(pa.array([None, "", "calm", "a calm day", "calm " * 20, " ".join(RUDE)]), model)]
+    assert max(scores[:5]) < toxicity.TOXIC
+    assert clean < 150 or scores[5] >= toxicity.TOXIC
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "blarg blarg")], "doc_id long, text string")
     for labels in ([], [(1, 0)]):

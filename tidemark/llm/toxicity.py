@@ -9,7 +9,7 @@ linear-time scan then finds all maximal segments of a text, its candidate passag
 Scores are log-likelihood ratios, so by extreme-value theory a text of n words
 holds about ``CHANCE * n * exp(-s)`` segments of score s by chance.  What a passage
 scores beyond the level expected by chance is evidence; the evidence of all significant
-passages and the share of toxic documents give the document's probability.
+passages and the share of toxic documents, up to a limit, give the document's probability.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ TELLING = 12.0
 CHANCE = 0.1
 #: Documents with at least this probability are toxic.
 TOXIC = 0.3
+#: A text without evidence is at most this probably toxic, however many of the labelled documents are.  Less than ``TOXIC``.
+UNPROVEN = 0.25
 
 RESULT = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
@@ -47,7 +49,7 @@ class Model(NamedTuple):
     terms: np.ndarray  # sorted hashes of toxic terms
     scores: np.ndarray  # the score of each
     other: float  # the score of any other word, below zero
-    prior: float  # log-odds of a document being toxic
+    prior: float  # log-odds of a document being toxic, before any evidence
 
 
 def training_sample(labels: DataFrame, label: str = "toxic", limit: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -110,7 +112,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     keep = (odds >= math.log(TELLING)) & (_surplus(toxic, clean, share) >= SIGNIFICANT**2)
     order = np.argsort(hashes[keep])
     rate = min(0.5, max(toxic[keep].sum(), 1) / max(n_words, 1))
-    return Model(hashes[keep][order], odds[keep][order], math.log1p(-rate), math.log((n_toxic + 1) / (n_clean + 1)))
+    prior = min(math.log((n_toxic + 1) / (n_clean + 1)), math.log(UNPROVEN / (1 - UNPROVEN)))
+    return Model(hashes[keep][order], odds[keep][order], math.log1p(-rate), prior)
 
 
 def maximal_segments(positions, scores, other: float) -> list[tuple[int, int, float]]:
