@@ -1,4 +1,4 @@
-"""Neighbours equal those of comparing all vectors; the faster search finds at least nine in ten."""
+"""Neighbours equal those of comparing all vectors."""
 
 import math
 
@@ -58,5 +58,15 @@ def test_recall_of_the_default(spark, sf0001):
     assert np.mean(hits) >= 0.9
 
 
+def test_default_is_exact_for_uneven_lengths(spark):
+    rng = np.random.default_rng(4)
+    vectors = clusters(rng, 6000) * rng.lognormal(sigma=1.0, size=(6000, 1))
+    got = found(vs.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0))
+    products = vectors[::20] @ vectors.T
+    products[np.arange(300), np.arange(300) * 20] = -np.inf
+    nearest = np.argsort(-products, axis=1)[:, :20]
+    assert {i: [j for j, _ in x] for i, x in got.items()} == {i * 20: own.tolist() for i, own in enumerate(nearest)}
+
+
 def test_no_vectors(spark):
     assert vs.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).collect() == []

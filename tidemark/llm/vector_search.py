@@ -118,7 +118,7 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, asked: Column, k: int = 20, factor: float = 0.8, stored: bool = False) -> DataFrame:
+def nearest(vectors: DataFrame, asked: Column, k: int = 20, factor: float = 1.0, stored: bool = False) -> DataFrame:
     """The ``k`` nearest other vectors of each row for which ``asked``, a condition on ``vec_id``, holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 20, factor: float = 0.8,
     neighbours of each other.
 
     ``factor`` is the share of the safe distance at which a part of the index is skipped; 1 finds
-    exactly the nearest.  ``stored`` says that ``vectors`` is a whole Parquet table as read; any other input is
+    exactly the nearest.  Less is faster but can miss many neighbours where lengths differ.  ``stored`` says that ``vectors`` is a whole Parquet table as read; any other input is
     first written to the session's shared folder.
     """
     spark = vectors.sparkSession
