@@ -24,6 +24,13 @@ from tidemark.llm.html_text import page_text, visible_text
     ("<details><summary>more</summary>secret</details><details open><summary>s</summary>shown</details>", "more\ns\nshown"),
     ("</div></p><td>x</b><unknown a=1>y", "xy"),
     ("<p>cut off <a href='x", "cut off"),
+    ("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>, yes", "so x= 1 2 , yes"),
+    ("<svg><title>no</title><desc>no</desc><metadata>no</metadata><g>no<text>Sales <tspan>2020</tspan></text><text>Costs</text></g></svg>", "Sales 2020 Costs"),
+    ("<p>a<svg/>b<math/>c<svg><path d='x'/><title/><text>d</text><style/></svg>e", "abc d e"),
+    ("<p>a<svg><foreignObject><div>b</div></foreignObject><desc>no</desc><text>c</text></svg>d", "a\nb\nc d"),
+    ("<div><svg><path><p>left open</p></div>after", "left open\n\nafter"),
+    ("<svg><text><![CDATA[a < b]]></text></svg>", "a < b"),
+    ("<title/>no</title><o:p/>yes", "yes"),
 ])
 def test_layout(html, text):
     assert page_text(html) == text

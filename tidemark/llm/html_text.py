@@ -18,13 +18,25 @@ from pyspark.sql import functions as F
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a browser does not show as text.
-HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist".split())
+HIDDEN = frozenset("""head script style template noscript title iframe object audio video canvas datalist
+    svg/title svg/desc svg/metadata svg/style svg/script math/annotation math/annotation-xml math/mphantom""".split())
+#: Drawings and formulas.  The elements inside them are named ``svg/…`` and ``math/…``, and a slash closes them.
+FOREIGN = frozenset(["svg", "math"])
+#: Elements of drawings and formulas that hold HTML again.
+EMBEDDING = frozenset("svg/foreignobject svg/desc svg/title math/mi math/mo math/mn math/ms math/mtext math/annotation-xml".split())
+#: HTML elements that end a drawing or formula left open.
+BREAKING_OUT = frozenset("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p
+    pre ruby s small span strong strike sub sup table tt u ul var""".split())
+#: Only these show text in a drawing.
+DRAWN_TEXT = frozenset("svg/text svg/tspan svg/textpath".split())
+#: Elements that stand apart from the text around them.
+APART = frozenset("svg/text svg/foreignobject math/mtd".split())
 #: Elements that begin and end a line; those in SPACED also keep a blank line around them.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hgroup hr html legend li main menu nav ol option p pre search section summary table ul""".split())
 SPACED = frozenset("article blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: An element of the first group ends one of the second that is still open, but no further up than one of the third.
-IMPLIED_ENDS = (
+IMPLIED_ENDS = tuple((starts, ends, limits | EMBEDDING) for starts, ends, limits in (
     (frozenset(["li"]), frozenset(["li"]), frozenset("ul ol menu dir".split())),
     (frozenset("dt dd".split()), frozenset("dt dd".split()), frozenset(["dl"])),
     (frozenset(["option"]), frozenset(["option"]), frozenset(["select"])),
@@ -32,7 +44,7 @@ IMPLIED_ENDS = (
     (frozenset(["tr"]), frozenset("tr td th caption".split()), frozenset(["table"])),
     (frozenset("thead tbody tfoot".split()), frozenset("thead tbody tfoot tr td th caption".split()), frozenset(["table"])),
     (BLOCKS - {"html", "body"}, frozenset(["p"]), frozenset("td th caption button table".split())),
-)
+))
 #: Deeper elements become siblings, as in browsers.
 DEEPEST = 150
 #: Cells are padded to at most this width, so that one long cell does not widen a whole column.
@@ -61,6 +73,13 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
+        if self._prefix() and tag in BREAKING_OUT:
+            while self._prefix():
+                self.open.pop()
+        prefix = self._prefix() or (f"{tag}/" if tag in FOREIGN else "")
+        if prefix:
+            self._append(prefix + tag, dict(attrs))
+            return
         for starts, ends, limits in IMPLIED_ENDS:
             if tag in starts:
                 self._close(ends, limits, every=len(ends) > 2)
@@ -70,14 +89,27 @@ class TreeBuilder(HTMLParser):
         if tag in VOID:
             self.open.pop()
 
-    handle_startendtag = handle_starttag  # a slash closes nothing in HTML
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if "/" in self.open[-1].tag and self.open[-1].tag.endswith(f"/{tag}"):  # a slash closes nothing in HTML
+            self.open.pop()
 
     def handle_endtag(self, tag):
         limits = frozenset(["table"]) if tag != "table" else frozenset()
-        self._close(frozenset([tag]), limits)
+        self._close(frozenset([tag, f"svg/{tag}", f"math/{tag}"]), limits)
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        if self._prefix() != "svg/" or any(element.tag in DRAWN_TEXT for element in self.open):
+            self.open[-1].children.append(data)
+
+    def unknown_decl(self, data):
+        if data.startswith("CDATA[") and self._prefix():
+            self.handle_data(data.removeprefix("CDATA["))
+
+    def _prefix(self) -> str:
+        """What precedes the names of elements that open here: nothing in HTML."""
+        tag = self.open[-1].tag
+        return "" if "/" not in tag or tag in EMBEDDING else tag[:tag.index("/") + 1]
 
     def _append(self, tag, attributes):
         element = Element(tag, attributes)
@@ -179,6 +211,10 @@ def _walk(element: Element, flow: Flow, keep_space: bool) -> None:
             if child.tag in ("blockquote", "dd"):
                 lines = _indent(lines, "    ", "    ")
             flow.block(lines, child.tag in SPACED and element.tag != "li")
+        elif child.tag in APART or element.tag == "math/mfrac":
+            flow.text(" ", False)
+            _walk(child, flow, keep_space)
+            flow.text(" ", False)
         else:
             _walk(child, flow, keep_space or child.tag == "textarea")
 
