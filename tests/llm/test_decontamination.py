@@ -58,12 +58,23 @@ def test_all_fingerprints_within_the_radius():
     size = dc.SizeClass(np.arange(400), prints, [(b[o], o) for b, o in zip(dc._blocks(prints), orders)])
     asked = prints[:100].copy()
     for i in range(100):
-        for bit in rng.choice(64, i % 20, replace=False):
+        for bit in rng.choice(64, i % 25, replace=False):
             asked[i] ^= np.uint64(1) << np.uint64(bit)
     got = set(zip(*(x.tolist() for x in dc.within_radius(asked, size))))
     assert got == {(i, j) for i in range(100) for j in range(400) if int(asked[i] ^ prints[j]).bit_count() <= dc.RADIUS}
 
 
+def test_similar_windows_are_within_the_radius():
+    rng = np.random.default_rng(2)
+    far = 0
+    for _ in range(3000):
+        shingles = rng.integers(0, 1 << 63, 50, dtype=np.uint64)  # two runs of 45 that share 40: a similarity of 0.8
+        votes = dc._running_votes(shingles, np.full(50, dc.HEAVIEST, np.int32))
+        one, other = dc._fingerprints(votes, np.array([0, 5]), np.array([45, 50]))
+        far += int(one ^ other).bit_count() > dc.RADIUS
+    assert far <= 3
+
+
 @pytest.mark.parametrize("per_index", [20_000, 2])
 def test_odd_rows(spark, monkeypatch, per_index):
     monkeypatch.setattr(dc, "ITEMS_PER_INDEX", per_index)

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tidemark.llm import words
 
 SIMILARITY = 0.8
-#: Fingerprints of 64 bits are searched within this Hamming distance.
-RADIUS = 15
+#: Fingerprints of 64 bits are searched within this Hamming distance.  Hardly any pair of the required similarity is further apart.
+RADIUS = 21
 #: Weights are whole numbers, so that sums over windows are exact.
 HEAVIEST = 8
 #: Larger benchmarks are split into indexes of about so many items.
