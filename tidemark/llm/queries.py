@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, secrets, sharding, toxicity, vector_search
+from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, packing, quality, secrets, sharding, toxicity, vector_search
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -97,3 +99,13 @@ def render_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     return vector_search.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, stored=True)
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token sequences of at most 4096: which piece of a document stands where.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.col("checksum").alias("ids_crc32"), F.col("sequence").alias("sequence_id"), "offset")
