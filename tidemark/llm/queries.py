@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, packing, quality, secrets, sharding, toxicity, vector_search
+from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, packing, quality, secrets, sharding, toxicity, vector_search, whitening
+from tidemark.llm.vectors import finite
 from tidemark.session import read_table
 
 SHARDS = 8
@@ -109,3 +110,21 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packed.select("doc_id", "piece", "start", "length", F.col("checksum").alias("ids_crc32"), F.col("sequence").alias("sequence_id"), "offset")
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four widest whitened components of every embedding, whose entries count in whole 256ths, rounded down.
+
+    ``n`` is the number of distinct vectors, which the components are learnt from.  ``deviation`` is the squared
+    distance of ``n`` times the vector from their sum.  ``explained`` is the component's share of the variance.
+    ``identity_error`` says how far the whitened vectors are from uncorrelated with variance one.
+    """
+    rows = read_table(spark, sf_dir, "embeddings").where(finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    found, model = whitening.whiten(rows.select("vec_id", whole.alias("vector")), "vector", components=4)
+    count, sums = F.lit(model.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    deviation = F.aggregate(F.zip_with("vector", sums, lambda x, total: count * x - total), F.lit(0).cast("long"), lambda all_, x: all_ + x * x)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return (found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.error).alias("identity_error")))
