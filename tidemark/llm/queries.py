@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, packing, quality, secrets, sharding, toxicity, vector_search, whitening
+from tidemark.llm import decontamination, html_text, licenses, mixing, ngram_join, packing, quality, secrets, sharding, toxicity, vector_codes, vector_search, whitening
 from tidemark.llm.vectors import finite
 from tidemark.session import read_table
 
@@ -128,3 +129,22 @@ def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
                     F.get(explained, F.col("at")).alias("explained"), F.lit(model.error).alias("identity_error")))
+
+
+def compress_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A code of eight bytes for every embedding, whose entries count in whole 4096ths, rounded down.
+
+    ``code`` has two hex digits a part, ``error`` is the squared distance to what the code stands for, and
+    ``label_error`` its sum over all embeddings with the same label.  ``codebooks_sha256`` identifies the codebooks.
+    """
+    rows = read_table(spark, sf_dir, "embeddings").where(finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 4096).cast("long"))
+    found, books = vector_codes.encode(rows.select("vec_id", "label", whole.alias("vector")), "vector", "vec_id")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    # A label may hold a large part of all rows: its sum is repeated, so that no task joins all of them.
+    spread = 16
+    totals = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).withColumn("of_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    shared = found.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(spread)).cast("int"))
+    joined = shared.join(totals, F.col("label").eqNullSafe(F.col("of_label")) & (F.col("share") == F.col("of_share")))
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
