@@ -19,7 +19,6 @@ place from its own length and number.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -45,8 +44,6 @@ ADDED = ("piece", "start", "length", "tokens", "checksum", "sequence", "offset")
 #: Words kept with their tokens by each Python worker.
 KNOWN_WORDS = 1_000_000
 FLUSH_BYTES = 16 << 20
-#: Closing punctuation, which words share.
-_CLOSING = ".,;:!?*&%$#)"
 
 
 class Encoder:
@@ -63,22 +60,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(config)
         self.known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, words: list[str]) -> None:
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        words = re.sub("[\t\n\r]", " ", text).split(" ")
-        fresh = {w for w in words if w not in self.known}
+        fresh = [w for w in set(words) if w not in self.known]
         if fresh:
-            parts = {w: w.rstrip(_CLOSING) for w in fresh}
-            # A word and its closing punctuation are separate tokens where a letter or digit comes before.
-            parts = {w: (stem, w[len(stem):]) if stem and stem[-1].isalnum() else (w, "") for w, stem in parts.items()}
-            self._learn(sorted({p for both in parts.values() for p in both} - self.known.keys()))
-            self.known.update({w: self.known[stem] + self.known[end] for w, (stem, end) in parts.items() if end})
-            self._learn([w for w in set(words) - self.known.keys()])
+            for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 
