@@ -35,9 +35,9 @@ def test_load_report_adds_up(spark, sf0001):
 def test_backfill_twice_gives_same_store(spark, sf0001):
     store = tempfile.mkdtemp(prefix="backfill-")
     prior = read_table(spark, sf0001, "doc_versions")
-    jobs.backfill(spark, bq.archive(spark, sf0001), store, prior=prior)
+    jobs.backfill(spark, bq.archive(spark, sf0001), store)
     first = rows(docs.read_current(spark, store, prior=prior).select("index_name", "doc_id", "doc"))
-    jobs.backfill(spark, bq.archive(spark, sf0001), store, prior=prior)
+    jobs.backfill(spark, bq.archive(spark, sf0001), store)
     second = rows(docs.read_current(spark, store, prior=prior).select("index_name", "doc_id", "doc"))
     assert first == second
 
@@ -49,7 +49,7 @@ def test_stream_indexing_equals_batch_and_survives_restart(spark, sf0001):
 
     def run():
         stream = read_queue_table(spark, f"{base}/in", stream=True, max_files_per_trigger=1)
-        q = indexing.start_index_stream(stream, store, f"{base}/ck", jobs.next_batch_id(spark, store),
+        q = indexing.start_index_stream(stream, store, f"{base}/ck",
                                         trigger={"availableNow": True})
         run_to_end(q)
 
@@ -60,6 +60,39 @@ def test_stream_indexing_equals_batch_and_survives_restart(spark, sf0001):
     assert streamed == batch
 
 
+def test_stream_and_backfill_share_a_store(spark):
+    """A stream resumed after a backfill and a load keeps their documents; a replayed batch replaces only itself."""
+    base = tempfile.mkdtemp(prefix="shared-")
+    message = "|device_id=d{0}|date=2024-03-05|time=06:26:{0}|gps_lat=23.5|gps_lon=120.5|gps_alt=1|gps_fix=1"
+
+    def payloads(*seconds):
+        return spark.createDataFrame([(f"readings:0:{s}", message.format(s)) for s in seconds], "origin string, payload string")
+
+    def stream():
+        source = spark.readStream.schema("origin string, payload string").parquet(f"{base}/in")
+        run_to_end(indexing.start_index_stream(source, f"{base}/store", f"{base}/ck", trigger={"availableNow": True}))
+
+    def content():
+        return sorted((r.index_name, r.writer.split("-")[0]) for r in docs.read_current(spark, f"{base}/store").collect())
+
+    payloads(10).write.mode("append").parquet(f"{base}/in")
+    stream()
+    lines = [("/a/gw.log-20240305", i, f"AIR/x {message.format(i + 20)}") for i in range(1, 4)]
+    jobs.backfill(spark, log_line_rows(spark.createDataFrame(lines, "file_path string, line_no bigint, line string")), f"{base}/store")
+    docs.bulk_load(spark.createDataFrame([(indexing.INDEX, "own", "{}")], "index_name string, doc_id string, doc string"), f"{base}/store")
+    payloads(11, 12).write.mode("append").parquet(f"{base}/in")
+    stream()
+    everything = [("analysis-20240305", "backfill")] * 3 + [(indexing.INDEX, "load")] + [(indexing.INDEX, "stream")] * 3
+    assert content() == everything
+    writer = indexing.writer_name(spark, f"{base}/ck")
+    indexing.index_batch(payloads(10), f"{base}/store", writer, 0)
+    assert content() == everything
+    docs.compact(spark, f"{base}/store")
+    indexing.index_batch(payloads(11, 12), f"{base}/store", writer, 1)
+    indexing.index_batch(payloads(13), f"{base}/store", writer, 2)
+    assert content() == everything + [(indexing.INDEX, "stream")]
+
+
 def test_relay_stream_equals_batch(spark, sf0001):
     base = tempfile.mkdtemp(prefix="relay-")
     stream = read_feed_table(spark, f"{sf0001}/feed_captures.parquet", None, stream=True)

@@ -35,16 +35,16 @@ def test_replace_empties_index_without_documents_and_keeps_others(spark):
     docs.bulk_load(versions(spark, [("i", "a", 0, "x"), ("j", "b", 0, "y"), ("k", "c", 0, "z")]), target, 1)
     new = versions(spark, [("j", "b2", 0, "y2")])
     replaced = spark.createDataFrame([("i",), ("j",)], "index_name string")
-    docs.replace_indexes(new, replaced, target, 2)
+    docs.replace_indexes(new, replaced, target)
     assert content(docs.read_current(spark, target)) == [("j", "b2", "y2"), ("k", "c", "z")]
 
 
 def test_replayed_batch_changes_nothing(spark):
     target = tempfile.mkdtemp(prefix="store-")
     batch = versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")])
-    docs.bulk_load(batch, target, 3)
+    docs.bulk_load(batch, target, 3, "job")
     before = content(docs.read_current(spark, target))
-    docs.bulk_load(batch, target, 3)
+    docs.bulk_load(batch, target, 3, "job")
     after = docs.read_current(spark, target)
     assert content(after) == before
     assert {r.n_versions for r in after.collect()} == {1}
@@ -70,14 +70,14 @@ def test_uncommitted_batch_is_invisible_and_a_repeated_one_replaces_itself(spark
     with monkeypatch.context() as m:
         m.setattr(docs.F, "current_timestamp", lambda: 1 / 0)  # fails after the documents and markers are written
         try:
-            docs.write_batch(target, 2, docs.as_versions(versions(spark, [("i", "b", 2, "y")]).withColumn("written_at", F.lit(None).cast("timestamp"))),
+            docs.write_batch(target, "job", 2, docs.as_versions(versions(spark, [("i", "b", 2, "y")]).withColumn("written_at", F.lit(None).cast("timestamp"))),
                              spark.createDataFrame([("i",)], "index_name string"))
         except ZeroDivisionError:
             pass
     assert content(docs.read_current(spark, target)) == [("i", "a", "x")]
-    assert docs.last_batch_id(spark, target) == 1
-    docs.bulk_load(versions(spark, [("i", "b", 0, "y"), ("i", "c", 0, "z")]), target, 2)
-    docs.bulk_load(versions(spark, [("i", "b", 0, "y")]), target, 2)
+    assert [r.batch_id for r in docs.read_commits(spark, target).collect()] == [1]
+    docs.bulk_load(versions(spark, [("i", "b", 0, "y"), ("i", "c", 0, "z")]), target, 2, "job")
+    docs.bulk_load(versions(spark, [("i", "b", 0, "y")]), target, 2, "job")
     assert content(docs.read_versions(spark, target)) == [("i", "a", "x"), ("i", "b", "y")]
 
 
@@ -85,9 +85,26 @@ def test_compaction_keeps_typed_columns(spark):
     base = tempfile.mkdtemp(prefix="store-")
     typed = versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")]).selectExpr("*", "struct(1.0D AS lat, 2.0D AS lon) AS geo",
                                                                                  "timestamp_seconds(0) AS date", "timestamp_seconds(1) AS event_time")
-    docs.bulk_load(typed, f"{base}/old", 3)
-    docs.compact(spark, f"{base}/old", f"{base}/new")
-    got = docs.read_current(spark, f"{base}/new")
+    docs.bulk_load(typed, base, 3)
+    docs.compact(spark, base)
+    got = docs.read_current(spark, base)
     assert content(got) == [("i", "a", "x"), ("i", "b", "y")]
-    assert {(r.geo.lat, r.geo.lon) for r in got.collect()} == {(1.0, 2.0)}
-    assert docs.last_batch_id(spark, f"{base}/new") == 3
+    assert {(r.geo.lat, r.geo.lon, r.batch_id) for r in got.collect()} == {(1.0, 2.0, 3)}
+
+
+def test_compaction_in_place(spark):
+    """Covered files are no longer read; writes before, during and after keep their order; compacting again changes nothing."""
+    target = tempfile.mkdtemp(prefix="store-")
+    prior = versions(spark, [("i", "a", 7, "old"), ("k", "z", 7, "old"), ("r", "gone", 7, "old")])
+    docs.bulk_load(versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")]), target, 1, "job")
+    docs.replace_indexes(versions(spark, [("r", "n", 0, "new")]), spark.createDataFrame([("r",)], "index_name string"), target)
+    docs.bulk_load(versions(spark, [("i", "a", 0, "x2")]), target, 2, "job")
+    before = docs.read_current(spark, target, prior).select("index_name", "doc_id", "batch_id", "doc", "writer", "moment").collect()
+    docs.compact(spark, target, prior=prior)
+    for _ in range(2):
+        assert sorted(docs.read_current(spark, target).select("index_name", "doc_id", "batch_id", "doc", "writer", "moment").collect(), key=str) == sorted(before, key=str)
+        assert docs.read_versions(spark, target).count() == len(before) == docs.read_compacted(spark, target).count()
+        docs.compact(spark, target)
+    docs.bulk_load(versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")]), target, 1, "job")  # repeated late: its place stays
+    docs.bulk_load(versions(spark, [("i", "c", 0, "z")]), target)
+    assert content(docs.read_current(spark, target)) == [("i", "a", "x2"), ("i", "b", "y"), ("i", "c", "z"), ("k", "z", "old"), ("r", "n", "new")]

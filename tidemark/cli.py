@@ -4,7 +4,7 @@
     spark-submit -m tidemark.cli index    --queue-dir DIR | --kafka HOSTS | --logs DIR  --store DIR --checkpoint DIR
                                           [--zone UTC] [--float32]
     spark-submit -m tidemark.cli backfill --logs PATH [--logs PATH ...] --store DIR [--prefix analysis-]
-    spark-submit -m tidemark.cli compact  --store DIR --out DIR
+    spark-submit -m tidemark.cli compact  --store DIR
 
 Streaming jobs run with a 10-second trigger until stopped (``--once`` processes
 what is available and exits).  The session's ``spark.checkpoint.dir`` must name
@@ -58,7 +58,6 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--prefix", default="analysis-")
     c = sub.add_parser("compact")
     c.add_argument("--store", required=True)
-    c.add_argument("--out", required=True)
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
@@ -75,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
             stream = lines.select(F.concat_ws(":", "file_path", "line_no").alias("origin"), "payload")
         else:
             stream = read_queue_table(spark, args.queue_dir, stream=True)
-        q = indexing.start_index_stream(stream, args.store, args.checkpoint, jobs.next_batch_id(spark, args.store),
+        q = indexing.start_index_stream(stream, args.store, args.checkpoint,
                                         zone=args.zone, trigger=_trigger(args.once), float32=args.float32)
         q.awaitTermination()
     elif args.job == "backfill":
@@ -85,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
                                files=read_log_file_list(spark, args.logs))
         report.show(truncate=False)
     elif args.job == "compact":
-        docs.compact(spark, args.store, args.out)
+        docs.compact(spark, args.store)
 
 
 if __name__ == "__main__":

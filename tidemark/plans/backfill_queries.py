@@ -168,7 +168,7 @@ def _accepted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the backfill's documents to an empty store and read the store back."""
     target = work_dir(spark, "bulk-load")
-    docs.bulk_load(_accepted_documents(spark, tables_dir), target, batch_id=1)
+    docs.bulk_load(_accepted_documents(spark, tables_dir), target)
     return docs.read_current(spark, target).select("index_name", "doc_id", "doc")
 
 
@@ -176,8 +176,7 @@ def replace_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after replacing every index the archive names by the backfill's documents."""
     store, prior = work_dir(spark, "replace"), read_table(spark, tables_dir, "doc_versions")
     replaced = add_index_name(spark, tables_dir).filter(F.col("index_name").isNotNull()).select("index_name")
-    batch_id = jobs.next_batch_id(spark, store, prior)
-    docs.replace_indexes(_accepted_documents(spark, tables_dir), replaced.distinct(), store, batch_id)
+    docs.replace_indexes(_accepted_documents(spark, tables_dir), replaced.distinct(), store)
     return docs.read_current(spark, store, prior).select("index_name", "doc_id", "doc")
 
 
@@ -185,7 +184,7 @@ def backfill_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the backfill over the whole archive into a store holding the prior versions."""
     store = work_dir(spark, "backfill")
     prior = read_table(spark, tables_dir, "doc_versions")
-    jobs.backfill(spark, archive(spark, tables_dir), store, prior=prior)
+    jobs.backfill(spark, archive(spark, tables_dir), store)
     return docs.read_current(spark, store, prior=prior).select("index_name", "doc_id", "doc")
 
 

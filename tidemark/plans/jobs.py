@@ -14,8 +14,6 @@ not parse the archive three times), then from it:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,16 +43,10 @@ def typed_columns() -> list:
     ]
 
 
-def next_batch_id(spark: SparkSession, target: str, prior: DataFrame | None = None) -> int:
-    """One more than the greatest batch id committed to the store or used by prior versions."""
-    return docs.last_batch_id(spark, target, prior) + 1
-
-
 def backfill(
     spark: SparkSession,
     lines: DataFrame,
     target: str,
-    prior: DataFrame | None = None,
     prefix: str = "analysis-",
     files: DataFrame | None = None,
 ) -> DataFrame:
@@ -64,8 +56,8 @@ def backfill(
     still replaces its index; it defaults to the files of ``lines``.  Returns
     the load report, read from the written verdict table.
     """
-    batch_id = next_batch_id(spark, target, prior)
-    run = f"{target.rstrip('/')}/runs/batch{batch_id}-{uuid.uuid4().hex}"
+    writer = docs.new_writer("backfill")
+    run = f"{target.rstrip('/')}/runs/{writer}"
     records = bd.backfill_records(lines, prefix).select(
         "file_path", "line_no", "payload", "index_name", "doc_id", "doc", "reject_reason", *typed_columns()
     )
@@ -81,5 +73,5 @@ def backfill(
     rejects = staged.filter(F.col("reject_reason").isNotNull()).select(
         "file_path", "line_no", F.col("payload").alias("line"), "reject_reason"
     )
-    docs.replace_indexes(accepted, indexes, target, batch_id, rejects)
+    docs.replace_indexes(accepted, indexes, target, rejects, writer)
     return load_report(staged)

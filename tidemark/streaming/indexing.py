@@ -2,9 +2,8 @@
 
 Every micro-batch is parsed once (kept in memory for the batch).  Its accepted
 messages and its rejected ones, with their reason, are committed to the document
-store together, as batch ``first + epoch``.  The first batch id is kept with the query's
-checkpoint, so a batch replayed after a failure or restart has its old id and
-takes the place of what its first attempt wrote.
+store together.  The query's name as a writer of the store is kept with its checkpoint, so a batch
+replayed after a failure or restart takes the place of what its first attempt wrote, and of nothing else.
 No step shuffles: each micro-batch is one narrow pass per output.
 """
 
@@ -34,7 +33,7 @@ def typed_columns(zone: str) -> list:
     ]
 
 
-def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC",
+def index_batch(payloads: DataFrame, store: str, writer: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC",
                 float32: bool = False) -> None:
     """Index one batch of payload rows (``origin``, ``payload`` …) into ``store``."""
     records = sd.stream_records(payloads, zone).persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,7 +50,7 @@ def index_batch(payloads: DataFrame, store: str, batch_id: int, index_name: str
             "index_name",
         )
         rejects = sd.rejected(records).select("origin", "token_pos", F.col("message").alias("payload"), "reject_reason")
-        docs.write_batch(store, batch_id, rows, rejects=rejects)
+        docs.write_batch(store, writer, batch_id, rows, rejects=rejects)
     finally:
         records.unpersist()
 
@@ -61,25 +60,25 @@ def read_indexed(spark: SparkSession, store: str) -> DataFrame:
     return docs.read_committed(spark, store, "docs", INDEXED_SCHEMA)
 
 
-def first_batch_id(spark: SparkSession, checkpoint: str, proposed: int) -> int:
-    """The id of a query's first micro-batch: ``proposed`` when it starts, the same one ever after."""
-    path = f"{checkpoint.rstrip('/')}/first-batch-id"
+def writer_name(spark: SparkSession, checkpoint: str) -> str:
+    """A query's name as a writer of the store: made when it first starts, the same ever after."""
+    path = f"{checkpoint.rstrip('/')}/writer"
     if not docs.exists(spark, f"{path}/_SUCCESS"):
-        spark.range(1).select(F.lit(proposed).cast("bigint").alias("id")).coalesce(1).write.mode("append").parquet(path)
-    return spark.read.parquet(path).agg(F.min("id")).first()[0]
+        spark.range(1).select(F.lit(docs.new_writer("stream")).alias("name")).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema("name STRING").parquet(path).agg(F.min("name")).first()[0]
 
 
-def start_index_stream(payload_stream: DataFrame, store: str, checkpoint: str, base_batch_id: int,
+def start_index_stream(payload_stream: DataFrame, store: str, checkpoint: str,
                        index_name: str = INDEX, zone: str = "UTC", trigger: dict | None = None,
                        float32: bool = False) -> StreamingQuery:
     """Start or resume indexing a payload stream into ``store``.
 
-    A new query numbers its batches from ``base_batch_id``.  ``float32`` types numbers with 32 bits.
+    Any number of streams and other jobs may write to one store.  ``float32`` types numbers with 32 bits.
     """
-    first = first_batch_id(payload_stream.sparkSession, checkpoint, base_batch_id)
+    writer = writer_name(payload_stream.sparkSession, checkpoint)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        index_batch(batch, store, first + epoch, index_name, zone, float32)
+        index_batch(batch, store, writer, epoch, index_name, zone, float32)
 
     return (
         payload_stream.writeStream.foreachBatch(each)
