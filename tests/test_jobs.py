@@ -168,7 +168,7 @@ def test_relayed_repeats_are_indexed_one_by_one(spark):
     feed = read_feed_table(spark, f"{base}/feed", None, stream=True)
     run_to_end(relay.start_relay(feed, f"{base}/ck", path=f"{base}/topic", trigger={"availableNow": True}))
     stream = read_queue_table(spark, f"{base}/topic", stream=True)
-    run_to_end(indexing.start_index_stream(stream, f"{base}/store", f"{base}/ck2", 1, trigger={"availableNow": True}))
+    run_to_end(indexing.start_index_stream(stream, f"{base}/store", f"{base}/ck2", trigger={"availableNow": True}))
     assert docs.read_current(spark, f"{base}/store").count() == 5
 
 

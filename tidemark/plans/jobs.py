@@ -1,4 +1,4 @@
-"""Batch jobs: the archive backfill and its load report.
+"""Batch jobs: the archive backfill with its load report, and the repair of rejected messages.
 
 ``backfill`` rebuilds one analysis index per log-file date from a set of log
 lines.  It parses, validates and numbers every line once, writes that verdict
@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.operators import batch_dialect as bd
 from tidemark.operators import documents as docs
 from tidemark.operators import mappings
+from tidemark.operators import stream_dialect as sd
+from tidemark.operators.repair import repaired_records
+from tidemark.session import work_dir
+from tidemark.streaming import indexing
 
 
 def load_report(verdicts: DataFrame) -> DataFrame:
@@ -75,3 +79,20 @@ def backfill(
     )
     docs.replace_indexes(accepted, indexes, target, rejects, writer)
     return load_report(staged)
+
+
+def repair_rejects(payloads: DataFrame, target: str, index_name: str = indexing.INDEX) -> None:
+    """Index the messages of ``payloads`` (queue rows) that stream indexing rejects but that can be repaired.
+
+    See :func:`tidemark.operators.repair.repaired_records`.  Documents keep the ids that the stream would give them, so a
+    second run adds none.  What cannot be repaired is written to the store's rejects with its reason.
+    """
+    spark, staged = payloads.sparkSession, work_dir(payloads.sparkSession, "repaired-records")
+    repaired_records(sd.stream_records(payloads)).write.parquet(staged)
+    records = spark.read.parquet(staged)
+    fixed = sd.add_documents(sd.accepted(records), index_name)
+    rows = fixed.select("doc_id", F.lit(0).cast("bigint").alias("batch_id"), F.lit(0).cast("bigint").alias("seq"), "doc", F.current_timestamp().alias("written_at"),
+                        *indexing.typed_columns("UTC"), "origin", "token_pos", "device_id", "location", "datetime",
+                        F.col("rejected_for").alias("reject_reason"), "index_name")
+    rejects = sd.rejected(records).select("origin", "token_pos", F.col("message").alias("payload"), "reject_reason")
+    docs.write_batch(target, docs.new_writer("repair"), 0, rows, rejects=rejects)

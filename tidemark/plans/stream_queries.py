@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo, times
+from tidemark.operators import documents as docs
 from tidemark.operators import stream_dialect as sd
+from tidemark.plans import jobs
 from tidemark.session import table_path, work_dir
 from tidemark.streaming import indexing
 from tidemark.sources.queue import read_queue_table
@@ -121,6 +123,17 @@ def index_rejects_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sd.rejected(queue_verdicts(spark, tables_dir)).groupBy("device_id", day, "reject_reason").agg(F.count(F.lit(1)).alias("n_rejected"))
 
 
+def repair_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages that could be indexed after all, with the place and time they were given.
+
+    Repaired documents join the index ``sensor-geo`` of a store; the others stay in its rejects.
+    """
+    store = work_dir(spark, "repair")
+    jobs.repair_rejects(queue_payloads(spark, tables_dir), store)
+    schema = "origin STRING, token_pos INT, device_id STRING, reject_reason STRING, location STRING, datetime STRING"
+    return docs.read_committed(spark, store, "docs", schema).drop("index_name")
+
+
 def merge_derived_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records as key/value text rows with derived location and datetime."""
     acc = sd.accepted(queue_verdicts(spark, tables_dir))
@@ -161,8 +174,7 @@ def index_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = work_dir(spark, "index")
     stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
-    query = indexing.start_index_stream(stream, f"{base}/store", f"{base}/checkpoint", 1,
-                                        trigger={"availableNow": True})
+    query = indexing.start_index_stream(stream, f"{base}/store", f"{base}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
