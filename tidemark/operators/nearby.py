@@ -6,8 +6,6 @@ the prime meridian (``cell_x``); -180 and 180 degrees are the same place.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +21,15 @@ def _around(x: Column, per_degree: int) -> Column:
     return F.pmod(x + 180 * per_degree, F.lit(360 * per_degree)) - 180 * per_degree
 
 
-def near_cells(points: DataFrame, radius_km: float, per_degree: int) -> DataFrame:
+def near_cells(points: DataFrame, radius_km: float | Column, per_degree: int) -> DataFrame:
     """Each point (``lat``, ``lon``) with every cell that may hold a place within ``radius_km`` of it.
 
     The cells cover the smallest box of parallels and meridians around the circle, which goes all
     around the globe where the circle holds a pole.
     """
-    angle = radius_km / geo.EARTH_RADIUS_KM * (1 + 1e-9)
-    reach = math.degrees(angle)
-    wide = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(F.lit(angle)) / F.cos(F.radians("lat"))))) + 1e-9
+    angle = F.lit(radius_km) / geo.EARTH_RADIUS_KM * (1 + 1e-9)
+    reach = F.degrees(angle)
+    wide = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(angle) / F.cos(F.radians("lat"))))) + 1e-9
     wide = F.when(F.abs("lat") + reach >= 90, F.lit(180.0)).otherwise(wide)
     south = F.greatest(F.floor((F.col("lat") - reach) * per_degree), F.lit(-90 * per_degree))
     north = F.least(F.floor((F.col("lat") + reach) * per_degree), F.lit(90 * per_degree - 1))
