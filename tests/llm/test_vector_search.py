@@ -70,3 +70,33 @@ def test_default_is_exact_for_uneven_lengths(spark):
 
 def test_no_vectors(spark):
     assert vs.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).collect() == []
+
+
+@pytest.mark.parametrize("equal", [True, False])
+def test_ties_go_to_smaller_ids(spark, monkeypatch, equal):
+    """Small whole numbers give many equal products of different vectors."""
+    monkeypatch.setattr(vs, "SHARD_ROWS", 300)
+    monkeypatch.setattr(vs, "LEAF_ROWS", 16)
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-2, 3, (700, 6))
+    if equal:  # all at the inner product 1 from the query
+        vectors = np.column_stack([np.ones(700, int), rng.permutation(700)])
+        vectors[0] = [1, 0]
+    rows = [(int(i), v.tolist()) for i, v in zip(rng.permutation(700), vectors)]
+    if equal:
+        rows[0] = (0, [1, 0])
+        rows = [rows[0]] + [r for r in rows[1:] if r[0]]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<int>")
+    got, want = found(vs.nearest(df, F.col("vec_id") % 20 == 0)), brute_force(rows, 20)
+    assert got == {i: x[0] for i, x in want.items()}
+
+
+def test_skipping_more_is_faster_and_finds_most():
+    rng = np.random.default_rng(8)
+    points = clusters(rng, 4000)
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    tree = vs.Tree(np.column_stack([points, np.zeros(4000)]), 1.0)
+    exact, _ = tree.search(points[:100], 10, 1.0)
+    rough, _ = tree.search(points[:100], 10, 0.5)
+    shared = np.mean([len(set(a) & set(b)) for a, b in zip(exact, rough)])
+    assert 7 <= shared <= 10

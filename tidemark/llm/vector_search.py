@@ -33,7 +33,10 @@ LEAF_ROWS = 256
 
 
 class Tree:
-    """A vantage-point tree over the rows of ``points``, which all have the length ``norm``."""
+    """A vantage-point tree over the rows of ``points``, which all have the length ``norm``.
+
+    The last coordinate of each point only gives it that length.
+    """
 
     def __init__(self, points: np.ndarray, norm: float, seed: int = 0):
         self.points, self.norm = points, norm
@@ -52,8 +55,10 @@ class Tree:
     def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and inner products of each query's ``k`` nearest points; row -1 where there are fewer.
 
-        Queries have the length ``norm`` as well.
+        Products leave out the points' last coordinate.  Ties go to the smaller row.
         """
+        lengths = np.linalg.norm(queries, axis=1)
+        scaled = np.column_stack([queries / lengths[:, None] * self.norm, np.zeros(len(queries))])
         rows = np.full((len(queries), k), -1)
         products = np.full((len(queries), k), -np.inf)
 
@@ -61,17 +66,21 @@ class Tree:
             if not len(own):
                 return
             if isinstance(node, np.ndarray):
-                found = np.concatenate([products[own], queries[own] @ self.points[node].T], axis=1)
+                found = np.concatenate([products[own], queries[own] @ self.points[node, :-1].T], axis=1)
                 which = np.concatenate([rows[own], np.broadcast_to(node, (len(own), len(node)))], axis=1)
                 best = np.argpartition(-found, k - 1, axis=1)[:, :k]
+                last = np.take_along_axis(found, best, 1).min(axis=1)
+                tied = np.flatnonzero((found >= last[:, None]).sum(axis=1) > k)
+                best[tied] = np.lexsort((which[tied], -found[tied]), axis=1)[:, :k]
                 products[own], rows[own] = np.take_along_axis(found, best, 1), np.take_along_axis(which, best, 1)
                 return
             vantage, boundary, near, far = node
-            gap = np.linalg.norm(queries[own] - vantage, axis=1) - boundary
+            gap = np.linalg.norm(scaled[own] - vantage, axis=1) - boundary
             inside = gap < 0
             visit(near, own[inside])
             visit(far, own[~inside])
-            reach = np.sqrt(np.maximum(2 * self.norm**2 - 2 * products[own].min(axis=1), 0))  # distance to the worst neighbour so far
+            worst = products[own].min(axis=1) * (self.norm / lengths[own])
+            reach = np.sqrt(np.maximum(2 * self.norm**2 - 2 * worst, 0))  # distance to the worst neighbour so far
             across = np.abs(gap) <= factor * reach + 1e-9
             visit(far, own[inside & across])
             visit(near, own[~inside & across])
@@ -91,13 +100,14 @@ def search_shard(vectors: pa.Table, queries: pa.Table, k: int, factor: float) ->
         _, kind, counts = np.unique(points, axis=0, return_inverse=True, return_counts=True)
         members = np.argsort(kind.ravel(), kind="stable")
         starts = np.cumsum(counts) - counts
+        by_id = np.argsort(members[starts])  # ties then go to the vector with the smallest id
+        starts, counts = starts[by_id], counts[by_id]
         first = members[starts]
         norm = float(np.linalg.norm(points, axis=1).max())
         distinct = points[first]
         lift = np.sqrt(np.maximum(norm**2 - np.einsum("ij,ij->i", distinct, distinct), 0))
         asked = matrix(queries["asked_vector"])
-        scaled = np.column_stack([asked / np.linalg.norm(asked, axis=1)[:, None] * norm, np.zeros(len(asked))])
-        rows, _ = Tree(np.column_stack([distinct, lift]), norm).search(scaled, k + 1, factor)
+        rows, _ = Tree(np.column_stack([distinct, lift]), norm).search(asked, k + 1, factor)
         for query, query_id, vector, found in zip(queries["query"].to_pylist(), queries["query_id"].to_pylist(), asked, rows):
             own = np.concatenate([members[starts[r]:starts[r] + min(counts[r], k + 1)] for r in found if r >= 0])
             own = own[numbers[own] != query]
