@@ -21,7 +21,7 @@ from tidemark.sinks.queue import header, write_queue as publish
 from tidemark.sources.feed import read_feed_table
 from tidemark.sources.queue import read_queue_table
 from tidemark.plans.readings_queries import chained_sessions, sessions_of
-from tidemark.streaming import relay, views
+from tidemark.streaming import relay, silence, views
 from tidemark.plans.sql_common import STREAM_BASE, with_ctes
 from tidemark.plans.readings_queries import LATEST_READING_PER_DEVICE_SQL
 
@@ -164,6 +164,14 @@ def device_sessions_live(spark: SparkSession, tables_dir: str, lateness: str = "
     return chained_sessions(views.read_activity(spark, f"{base}/activity"), gap_minutes)
 
 
+def device_offline_alerts(spark: SparkSession, tables_dir: str, silence_hours: float = 6.0) -> DataFrame:
+    """Every time that a device fell silent while the queue was read as a stream, and when it was heard from again."""
+    base = work_dir(spark, "silences")
+    stream = read_queue_table(spark, table_path(tables_dir, "queue_records"), stream=True)
+    run_to_end(silence.start_alerts(stream, f"{base}/alerts", f"{base}/checkpoint", silence_hours, trigger=AVAILABLE_NOW))
+    return silence.read_silences(spark, f"{base}/alerts")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
