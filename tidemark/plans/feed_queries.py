@@ -17,8 +17,10 @@ from tidemark.functions.topics import matches_topic
 from tidemark.operators import stream_dialect as sd
 from tidemark.session import read_table, table_path, work_dir
 from tidemark.sinks import keyed
+from tidemark.sinks.logs import archive_lines, write_log_files
 from tidemark.sinks.queue import header, write_queue as publish
 from tidemark.sources.feed import read_feed_table
+from tidemark.sources.logs import read_log_files
 from tidemark.sources.queue import read_queue_table
 from tidemark.plans.readings_queries import chained_sessions, sessions_of
 from tidemark.streaming import relay, silence, views
@@ -164,6 +166,13 @@ def device_sessions_live(spark: SparkSession, tables_dir: str, lateness: str = "
     return chained_sessions(views.read_activity(spark, f"{base}/activity"), gap_minutes)
 
 
+def archive_feed_to_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feed's messages under ``AIR/#`` as one log file a day, and read the files back."""
+    folder = work_dir(spark, "feed-archive")
+    write_log_files(archive_lines(read_feed_table(spark, table_path(tables_dir, "feed_captures"))), folder)
+    return read_log_files(spark, folder).select("file_name", "line_no", F.col("payload").alias("line"))
+
+
 def device_offline_alerts(spark: SparkSession, tables_dir: str, silence_hours: float = 6.0) -> DataFrame:
     """Every time that a device fell silent while the queue was read as a stream, and when it was heard from again."""
     base = work_dir(spark, "silences")

@@ -30,16 +30,15 @@ def header(name: str):
 def queue_records(messages: DataFrame, topic: str, value: str = "value", headers: list[str] | None = None) -> DataFrame:
     """Kafka-shaped, unkeyed records of a column of message texts.
 
-    A batch write numbers records per partition; a streaming file log leaves
-    ``offset`` unset (a broker assigns real offsets).
+    ``offset`` is unset, as only a broker can number the records of several writes.  Readers of a topic log tell its
+    records apart by file and row.
     """
-    offset = F.lit(None).cast("bigint") if messages.isStreaming else F.monotonically_increasing_id()
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        offset.alias("offset"),
+        F.lit(None).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         provenance_headers(headers or []).alias("headers"),
