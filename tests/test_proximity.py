@@ -28,6 +28,9 @@ def points(seed):
         step = 0.0044
         for k in range(4):
             pts.append((lat0 + 0.05 + k * step, lon0))
+    for k in range(12):  # across the date line
+        pts.append((lat0 + 0.003 * k, (180 + rng.uniform(-0.004, 0.004) + 180) % 360 - 180))
+    pts += [(89.999, 10.0), (89.999, -170.0), (90.0, 0.0)]
     for _ in range(20):
         pts.append((rng.uniform(23.0, 23.2), rng.uniform(120.0, 120.2)))
     return [(f"d{i:03d}", lat, lon) for i, (lat, lon) in enumerate(pts)]

@@ -25,7 +25,7 @@ def near_cells(points: DataFrame, radius_km: float | Column, per_degree: int) ->
     """Each point (``lat``, ``lon``) with every cell that may hold a place within ``radius_km`` of it.
 
     The cells cover the smallest box of parallels and meridians around the circle, which goes all
-    around the globe where the circle holds a pole.
+    around the globe where the circle holds a pole.  Points with a latitude beyond the poles are left out.
     """
     angle = F.lit(radius_km) / geo.EARTH_RADIUS_KM * (1 + 1e-9)
     reach = F.degrees(angle)
@@ -34,7 +34,7 @@ def near_cells(points: DataFrame, radius_km: float | Column, per_degree: int) ->
     south = F.greatest(F.floor((F.col("lat") - reach) * per_degree), F.lit(-90 * per_degree))
     north = F.least(F.floor((F.col("lat") + reach) * per_degree), F.lit(90 * per_degree - 1))
     west, east = F.floor((F.col("lon") - wide) * per_degree), F.floor((F.col("lon") + wide) * per_degree)
-    rows = points.select("*", F.explode(F.sequence(south, north)).alias("cell_y"))
+    rows = points.where(F.abs("lat") <= 90).select("*", F.explode(F.sequence(south, north)).alias("cell_y"))
     return rows.select("*", F.explode(F.sequence(west, F.least(east, west + 360 * per_degree - 1))).alias("_x")).withColumn("cell_x", _around(F.col("_x"), per_degree)).drop("_x")
 
 

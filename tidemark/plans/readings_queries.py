@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import geo, numbers
+from tidemark.operators import nearby
 from tidemark.operators import readings as rd
 from tidemark.operators.components import connected_components
 from tidemark.operators import stream_dialect as sd
@@ -444,48 +445,26 @@ def device_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fixes(spark, tables_dir).groupBy("device_id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
 
 
-def _grid(lat, lon, size_deg: float, prefix: str) -> list:
-    """Grid cell of a point: latitude bands of ``size_deg``; longitude cells as wide
-    as ``size_deg`` of arc at the band's pole-ward edge (fixed per band)."""
-    band = F.floor(lat / size_deg).cast("bigint")
-    edge = F.least(F.abs((band + 0.5) * size_deg) + 2 * size_deg, F.lit(89.9))
-    width = size_deg / F.greatest(F.cos(F.radians(edge)), F.lit(1e-3))
-    return [band.alias(f"{prefix}y"), F.floor(lon / width).cast("bigint").alias(f"{prefix}x")]
-
-
 def proximity_edges(points: DataFrame, radius_km: float = LINK_KM) -> DataFrame:
-    """Pairs ``(a, b)`` of points (``device_id``, ``lat``, ``lon``) within ``radius_km``.
+    """Pairs ``(a, b)`` of points (``device_id``, ``lat``, ``lon``) within ``radius_km``, all around the globe.
 
-    Points are bucketed on a grid whose cells are at least ``radius_km`` wide,
-    and matched only with points of the same or a neighbouring cell.  Points
-    sharing a *tight* cell (half as wide, so all of them are within the radius
-    of each other) are linked to that cell's least id instead of to each
-    other, and such pairs are not emitted again by the neighbour match.
+    Points are matched only with those of cells near them.  Points that share a *tight* cell (so small that all of
+    them are within the radius of each other) are linked to that cell's least id instead of to each
+    other, and such pairs are not emitted again by the match.  Latitudes beyond the poles have no links.
     """
-    band_deg = radius_km / (2 * math.pi * geo.EARTH_RADIUS_KM / 360)
-    pts = points.select("device_id", "lat", "lon", *_grid(F.col("lat"), F.col("lon"), band_deg, "_c"),
-                        *_grid(F.col("lat"), F.col("lon"), band_deg / 2, "_t"))
+    reach = math.degrees(radius_km / geo.EARTH_RADIUS_KM)
+    size, tight = max(1, math.floor(1 / reach)), math.ceil(math.sqrt(2) / reach)
+    lat, lon = F.col("lat"), F.col("lon")
+    ty, tx = nearby.cell(lat, lon, tight)
+    pts = points.where(F.abs(lat) <= 90).select("device_id", "lat", "lon", ty.alias("_ty"), tx.alias("_tx"))
     lead = pts.groupBy("_ty", "_tx").agg(F.min("device_id").alias("_lead"))
     star = pts.join(lead, ["_ty", "_tx"]).filter(F.col("device_id") != F.col("_lead")).select(
         F.col("device_id").alias("a"), F.col("_lead").alias("b")
     )
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    probe = pts.select(
-        F.col("device_id").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-        F.col("_ty").alias("_ty_a"), F.col("_tx").alias("_tx_a"), F.explode(offsets).alias("_dy"),
-        F.col("_cy"),
-    ).withColumn("_ny", F.col("_cy") + F.col("_dy"))
-    # Longitude cell of the probe in the neighbouring band's own grid.
-    edge = F.least(F.abs((F.col("_ny") + 0.5) * band_deg) + 2 * band_deg, F.lit(89.9))
-    width = band_deg / F.greatest(F.cos(F.radians(edge)), F.lit(1e-3))
-    probe = probe.select("*", F.explode(F.transform(offsets, lambda d: F.floor(F.col("lon_a") / width).cast("bigint") + d)).alias("_nx"))
-    build = pts.select(F.col("device_id").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
-                       F.col("_cy").alias("_ny"), F.col("_cx").alias("_nx"), F.col("_ty").alias("_ty_b"),
-                       F.col("_tx").alias("_tx_b"))
-    near = probe.join(build, ["_ny", "_nx"]).filter(
-        (F.col("a") < F.col("b")) & ~((F.col("_ty_a") == F.col("_ty_b")) & (F.col("_tx_a") == F.col("_tx_b")))
-    )
-    near = near.filter(geo.haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= radius_km)
+    probe = nearby.near_cells(pts, radius_km, size).withColumnRenamed("device_id", "a")
+    build = pts.select(F.col("device_id").alias("b"), lat.alias("_lat"), lon.alias("_lon"), F.struct("_ty", "_tx").alias("_tight"), *nearby.cell(lat, lon, size))
+    near = probe.join(build, ["cell_y", "cell_x"]).filter((F.col("a") < F.col("b")) & (F.struct("_ty", "_tx") != F.col("_tight")))
+    near = near.filter(geo.haversine_km(lat, lon, F.col("_lat"), F.col("_lon")) <= radius_km)
     return near.select("a", "b").unionByName(star)
 
 
