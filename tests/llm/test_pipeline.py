@@ -28,3 +28,10 @@ def test_stages_take_effect(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in got} == {i for i in range(240) if i % 6} | {302, 303, None}
     assert sorted((r.shard, r.slot) for r in got) == sorted((p % 8, p // 8) for p in range(len(got)))
+
+
+def test_no_documents(spark, tmp_path):
+    for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.collect() == [] and got.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
