@@ -3,8 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from tidemark.operators.components import connected_components
 from tidemark.plans.readings_queries import LINK_KM, proximity_edges
 
