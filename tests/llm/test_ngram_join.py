@@ -59,3 +59,15 @@ def test_groups_match_all_pairs(spark, seed):
 
 def test_no_documents(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_of_a_template_do_not_meet(spark, monkeypatch):
+    form = " ".join(f"t{i}" for i in range(89))
+    texts = [" ".join([form, *(f"own{k}x{i}" for i in range(15))]) for k in range(100)]  # similarity 0.74
+    candidates = []
+    find = ngram_join._open_pairs
+    monkeypatch.setattr(ngram_join, "POSSIBLE", "true")  # count what is joined, not what passes the filter
+    monkeypatch.setattr(ngram_join, "_open_pairs", lambda spots: candidates.append(find(spots).count()) or find(spots))
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert candidates == [0]

@@ -15,7 +15,9 @@ Copies come in families of any size, so pairs are not listed all at once.  First
 group is paired only with the leading group of each shingle, the one that has the
 least before it.  Most families are connected then.  Only classes that share a
 shingle but are still in different components are paired in full; pairs inside a
-component could not change the result.
+component could not change the result.  There the smaller set needs to be looked up only by the
+first ninth of its shingles, and only among sets of about its size.  Texts that fill in one
+template, each with so many words of its own that they are not similar, thus never meet.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ _BLOCK = 1 << 13
 
 #: 100 * intersection >= 80 * union, with the sizes' sum for 180 * intersection >= 80 * sum.
 SIMILAR = "9 * shared >= 4 * (n + m)"
+#: Whether two sets may be similar whose first common shingle stands at these positions.
+POSSIBLE = "5 * least(n, m) >= 4 * greatest(n, m) AND 9 * least(n - at, m - at_m) >= 4 * (n + m)"
 
 
 def _text_sets(batch: pa.RecordBatch, column: str = "text"):
@@ -138,6 +142,19 @@ def _pairs(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _open_pairs(spots: DataFrame) -> DataFrame:
+    """Pairs of classes in different components that share a shingle which may be their first common one.
+
+    Similar sets share eight ninths of the smaller one, so their first common shingle is within its
+    first ninth.  Sizes differ by a quarter at most, so they fall into the same band or the next one.
+    """
+    band = F.floor(F.log(1.3, F.col("n"))).cast("int")
+    smaller = spots.where("9 * at <= n").select("shingle", "n", "at", "class", "component", F.explode(F.array(band, band + 1)).alias("band"))
+    larger = spots.select("shingle", F.col("n").alias("m"), F.col("at").alias("at_m"), F.col("class").alias("other"), F.col("component").alias("apart"), band.alias("band"))
+    return (smaller.join(larger, ["shingle", "band"]).where("n <= m AND component != apart").where(POSSIBLE)
+            .select(*_pairs("class", "other")))
+
+
 def similar_classes(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of similar classes: ``node`` (a class) and ``component``; classes without links are left out."""
     classes = _stored(sets.where("class IS NOT NULL").groupBy("class", "group").agg(F.min("number").alias("number")), "classes")
@@ -146,7 +163,6 @@ def similar_classes(rows: DataFrame, sets: DataFrame) -> DataFrame:
     leaders = (groups.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(F.struct("at", "n", "group")).alias("lead"))
                .where("groups > 1").select("shingle", "lead"))
     shared = _stored(groups.join(leaders, "shingle"), "shared-shingles")
-    possible = "5 * least(n, m) >= 4 * greatest(n, m) AND 9 * least(n - at, m - at_m) >= 4 * (n + m)"
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = _stored(pairs.where("a != b").distinct(), f"{name}-pairs")
@@ -157,7 +173,7 @@ def similar_classes(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
     # Every group with the leader of each of its shingles, and every class with the first of its group.
     led = (shared.select("group", "n", "at", F.col("lead.group").alias("other"), F.col("lead.n").alias("m"), F.col("lead.at").alias("at_m"))
-           .where("group != other").where(possible).select(*_pairs("group", "other")).distinct())
+           .where("group != other").where(POSSIBLE).select(*_pairs("group", "other")).distinct())
     first = classes.groupBy("group").agg(F.min("class").alias("first"))
     member = classes.select("group", "class")
     pairs = (led.join(first.toDF("a", "first_a"), "a").join(member.toDF("b", "class_b"), "b").select(*_pairs("first_a", "class_b"))
@@ -172,10 +188,8 @@ def similar_classes(rows: DataFrame, sets: DataFrame) -> DataFrame:
     spots = shared.select("shingle", "group", "n", "at").join(placed, "group")
     apart = spots.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("shingle")
     spots = _stored(spots.join(apart, "shingle"), "open-shingles")
-    other = spots.select("shingle", *[F.col(c).alias(d) for c, d in (("n", "m"), ("at", "at_m"), ("class", "other"), ("component", "apart"))])
     within = placed.join(placed.toDF("group", "other", "apart"), "group").where("component < apart").select(*_pairs("class", "other"))
-    pairs = spots.join(other, "shingle").where("component < apart").where(possible).select(*_pairs("class", "other")).union(within)
-    more = verified(pairs, "other")
+    more = verified(_open_pairs(spots).union(within), "other")
     return connected_components(links.union(more))
 
 
