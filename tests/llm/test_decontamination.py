@@ -33,7 +33,8 @@ def test_found_as_by_brute_force():
     rng = random.Random(3)
     items = [passage(rng, rng.randrange(15, 60)) for _ in range(60)]
     items[7][:12] = items[8][:12]  # items that share a passage
-    index = dc.build_index(list(range(60)), [" ".join(i) for i in items])
+    shingles = dc.item_shingles(list(range(60)), [" ".join(i) for i in items])
+    index = dc.build_index(shingles, dc.shingle_weights([shingles]))
     texts, planted = [], []
     for k in range(80):
         doc, item = passage(rng, rng.randrange(0, 300)), list(items[k % 60])
@@ -86,3 +87,24 @@ def test_odd_rows(spark, monkeypatch, per_index):
     got = {(r.doc_id, tuple(sorted(x.item_id or 0 for x in r.found))) for r in docs.select("doc_id", dc.leaks(F.col("text"), benchmark).alias("found")).collect()}
     assert got == {(1, (1,)), (2, ()), (3, ()), (None, ()), (5, (1,))}
     assert docs.select(dc.leaks(F.col("text"), benchmark.limit(0)).alias("found")).where("size(found) > 0").collect() == []
+
+
+def test_same_matches_however_the_benchmark_is_split(spark, monkeypatch):
+    rng = random.Random(9)
+    shared = passage(rng, 12)
+    items = [shared + passage(rng, 30) if i % 2 else passage(rng, 40) for i in range(40)]
+    texts = []
+    for k in range(120):  # up to eleven words cut off at an end: matches around the required similarity
+        item = items[k % 40]
+        cut = rng.randrange(12)
+        texts.append(" ".join(passage(rng, 20) + (item[cut:] if k % 3 else item[:len(item) - cut]) + passage(rng, 20)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def matches():
+        found = docs.select("doc_id", F.explode(dc.leaks(F.col("text"), benchmark)).alias("leak")).collect()
+        return sorted((r.doc_id, *r.leak) for r in found)
+
+    whole = matches()
+    monkeypatch.setattr(dc, "ITEMS_PER_INDEX", 9)
+    assert 20 < len(whole) < 120 and matches() == whole

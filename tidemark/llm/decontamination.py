@@ -15,7 +15,7 @@ changed case, punctuation or spacing does not hide an item.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 RADIUS = 21
 #: Weights are whole numbers, so that sums over windows are exact.
 HEAVIEST = 8
+#: Items that hold a shingle are counted in so many hash buckets, over the whole benchmark.
+BUCKETS = 1 << 21
 #: Larger benchmarks are split into indexes of about so many items.
 ITEMS_PER_INDEX = 20_000
 #: Shingles fingerprinted at once.
@@ -51,7 +53,7 @@ class SizeClass(NamedTuple):
 class Index(NamedTuple):
     ids: list
     sets: list[frozenset]
-    weights: dict[int, int]  # of the shingles that items share; all others weigh HEAVIEST
+    weights: np.ndarray  # of all shingles, by bucket
     vocabulary: np.ndarray  # sorted shingles of all items
     likely: np.ndarray  # whether any of them begins with these 20 bits
     sizes: dict[int, SizeClass]
@@ -73,18 +75,12 @@ def _fingerprints(votes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return np.packbits(votes[ends] >= votes[starts], axis=1).view(np.uint64).ravel()
 
 
-def _weigh(shingles: np.ndarray, weights: dict[int, int]) -> np.ndarray:
-    out = np.full(len(shingles), HEAVIEST, np.int32)
-    if weights:
-        common = np.array(sorted(weights), np.uint64)
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        known = common[at] == shingles
-        out[known] = np.array([weights[int(s)] for s in common], np.int32)[at[known]]
-    return out
+def _weigh(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights[(shingles & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.int32)
 
 
-def build_index(ids: list, texts: list[str]) -> Index:
-    """Index items by size and fingerprint.  Items of fewer than five words are left out, and so are repeated ones."""
+def item_shingles(ids: list, texts: list[str]) -> list[tuple[int, np.ndarray]]:
+    """The shingles of each item.  Items of fewer than five words are left out, and so are repeated ones."""
     shingles = {}
     for rows, data, offsets in words.text_slices(pa.record_batch({"id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})):
         found = words.hash_words(data, offsets, words.ALPHANUMERIC)
@@ -93,12 +89,25 @@ def build_index(ids: list, texts: list[str]) -> Index:
             if found.bounds[i + 1] - found.bounds[i] >= words.SHINGLE_WORDS:
                 own = hashes[bounds[i]:bounds[i + 1]]
                 shingles[item, own.tobytes()] = own
-    items = list(shingles.values())
+    return [(item, own) for (item, _), own in shingles.items()]
+
+
+def shingle_weights(parts: Iterable[list[tuple[int, np.ndarray]]]) -> np.ndarray:
+    """What each shingle weighs, by bucket: the less, the more of all items hold it."""
+    held, items = np.zeros(BUCKETS, np.int64), 0
+    for part in parts:
+        for _, own in part:
+            held[(np.unique(own) & np.uint64(BUCKETS - 1)).astype(np.int64)] += 1
+        items += len(part)
+    rarity = np.log1p(items / np.maximum(held, 1)) / math.log1p(max(items, 1))
+    return np.where(held > 1, np.maximum(np.rint(HEAVIEST * rarity), 1), HEAVIEST).astype(np.uint8)
+
+
+def build_index(shingles: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Index:
+    """Index items by size and fingerprint."""
+    items = [own for _, own in shingles]
     sets = [frozenset(s.tolist()) for s in items]
-    held = Counter(s for own in sets for s in own)
-    rarest = math.log1p(len(items))
-    weights = {s: max(1, round(HEAVIEST * math.log1p(len(items) / n) / rarest)) for s, n in held.items() if n > 1}
-    vocabulary = np.array(sorted(held), np.uint64)
+    vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *items]))
     likely = np.zeros(1 << 20, bool)
     likely[(vocabulary >> np.uint64(44)).astype(np.int64)] = True
     prints = [_fingerprints(_running_votes(s, _weigh(s, weights)), np.array([0]), np.array([len(s)]))[0] for s in items]
@@ -125,8 +134,8 @@ def within_radius(fingerprints: np.ndarray, size: SizeClass) -> tuple[np.ndarray
     return pairs // len(size.items), size.items[pairs % len(size.items)]
 
 
-def _similarity(window: set, item: frozenset, weights: dict[int, int]) -> float:
-    weigh = lambda shingles: sum(weights.get(s, HEAVIEST) for s in shingles)
+def _similarity(window: set, item: frozenset, weights: np.ndarray) -> float:
+    weigh = lambda shingles: int(_weigh(np.fromiter(shingles, np.uint64, len(shingles)), weights).sum())
     shared = weigh(window & item)
     return shared / (weigh(window) + weigh(item) - shared)
 
@@ -182,15 +191,21 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
     """The benchmark items inside each text: ``item_id``, first word, number of words and similarity.
 
     ``benchmark`` has ``item_id`` and ``text``; items that are NULL, empty or shorter than five
-    words are never found.  It may be of any size: it is read in parts, each a small index
-    of its own.  NULL and empty texts, and all texts if there are no items, hold none.
+    words are never found.  It is read in parts, each a small index of its own, so the driver
+    holds one part at a time; what shingles weigh depends on the whole benchmark, however it is
+    split.  Tasks hold all parts: about 100 MB for every 20,000 items of 50 words.  NULL and empty texts, and all texts if there are no items, hold none.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     parts = max(1, math.ceil(items.count() / ITEMS_PER_INDEX))
+
+    def read(part: int) -> list[tuple[int, np.ndarray]]:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        return item_shingles(own["item_id"].to_pylist(), own["text"].to_pylist())
+
+    weights = shingle_weights(map(read, range(parts)))
     found = []
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        shared = benchmark.sparkSession.sparkContext.broadcast(build_index(own["item_id"].to_pylist(), own["text"].to_pylist()))
+        shared = benchmark.sparkSession.sparkContext.broadcast(build_index(read(part), weights))
         found.append(F.arrow_udf(_finder(shared), LEAK)(text))
     return found[0] if parts == 1 else F.concat(*found)
 
