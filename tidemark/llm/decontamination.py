@@ -193,7 +193,7 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
     ``benchmark`` has ``item_id`` and ``text``; items that are NULL, empty or shorter than five
     words are never found.  It is read in parts, each a small index of its own, so the driver
     holds one part at a time; what shingles weigh depends on the whole benchmark, however it is
-    split.  Tasks hold all parts: about 100 MB for every 20,000 items of 50 words.  NULL and empty texts, and all texts if there are no items, hold none.
+    split.  Tasks hold all parts: about 40 MB for every 20,000 items of 50 words.  NULL and empty texts, and all texts if there are no items, hold none.
     """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     parts = max(1, math.ceil(items.count() / ITEMS_PER_INDEX))
