@@ -68,6 +68,16 @@ def test_small_index(spark, tmp_path):
     compare(search.search(spark, str(tmp_path / "index"), requests).collect(), expected)
 
 
+def test_hits_are_held_in_small_parts(spark, sf0001, tmp_path, monkeypatch):
+    current = store_queries.docs.current_documents(store_queries._store(spark, sf0001))
+    typed = mappings.apply(current, spark.read.parquet(f"{sf0001}/index_mappings.parquet"))
+    search.build_index(typed, str(tmp_path / "index"))
+    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet")
+    whole = search.search(spark, str(tmp_path / "index"), requests).collect()
+    monkeypatch.setattr(search, "PAIRS_PER_PART", 2000)
+    compare(search.search(spark, str(tmp_path / "index"), requests).collect(), whole)
+
+
 def test_all_requests_over_the_store(spark, sf0001):
     current = store_queries.docs.current_documents(store_queries._store(spark, sf0001))
     typed = mappings.apply(current, spark.read.parquet(f"{sf0001}/index_mappings.parquet")).collect()

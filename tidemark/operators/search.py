@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ WORD = r"([\p{L}\p{M}\p{Nd}_]+)"
 NOT_TEXT = ("location", "date", "datetime")
 #: Grid for lookups by place.
 CELLS_PER_DEGREE = 4
-#: The best hits of a request are first sought in so many parts.
-PARTS = 64
+#: The best hits are first sought in parts of the documents.  One task holds the hits of one part, so a part is
+#: so small that it has at most this many pairs of a request and a document.
+PAIRS_PER_PART = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -54,7 +57,8 @@ def search(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
 
     ``requests`` has ``request_id``, ``index_pattern``, ``query_text``, ``lat``, ``lon``, ``radius_km`` and ``max_hits``.  A hit holds at least
     one of the words asked for and lies within the radius of the place asked for.  A request with neither has
-    no hits.  Hits are ranked by score, or by distance where no words are asked for.
+    no hits.  Hits are ranked by score, or by distance where no words are asked for.  The words asked for are
+    sent to every task.
     """
     documents, postings = spark.read.parquet(f"{folder}/documents"), spark.read.parquet(f"{folder}/postings")
     size = documents.agg(F.count("*").alias("n"), F.avg("n_words").alias("length")).first()
@@ -64,12 +68,16 @@ def search(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
     distance = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("at_lat"), F.col("at_lon"))
     within = mappings.matches(F.col("index_name"), F.col("index_pattern")) & (F.col("radius_km").isNull() | (distance <= F.col("radius_km")))
     hit = ["request_id", "max_hits", "index_name", "doc_id"]
+    parts = max(1, math.ceil(size["n"] * requests.count() / PAIRS_PER_PART))
+    in_parts = lambda rows: rows.withColumn("_part", F.pmod(F.xxhash64("index_name", "doc_id"), F.lit(parts)).cast("int")).repartitionById(parts, "_part")
 
     by_word = asked.select("*", F.explode("asked").alias("word")).drop("asked")
-    holding = postings.join(by_word.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+    found = postings.join(F.broadcast(by_word.select("word").distinct()), "word", "left_semi")
+    holding = found.groupBy("word").agg(F.count("*").alias("n"))
     rarity = F.log1p((F.lit(size["n"]) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     share = 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("n_words") / F.lit(size["length"]))
-    worded = (postings.join(by_word.join(holding, "word"), "word").where(within).groupBy(*hit)
+    # Rows are moved before they are matched with requests, which multiplies them.
+    worded = (in_parts(found).join(F.broadcast(by_word.join(holding, "word")), "word").where(within).groupBy("_part", *hit)
               .agg(F.sum(rarity * share).alias("score"), F.first(distance).alias("distance_km")))
 
     places = asked.where((F.size("asked") == 0) & F.col("radius_km").isNotNull()).drop("asked").withColumns({"lat": F.col("at_lat"), "lon": F.col("at_lon")})
@@ -77,9 +85,10 @@ def search(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
     located = documents.where("lat IS NOT NULL AND lon IS NOT NULL").select("*", *nearby.cell(F.col("lat"), F.col("lon"), CELLS_PER_DEGREE))
     near = located.join(cells, ["cell_y", "cell_x"]).where(within).select(*hit, F.lit(None).cast("double").alias("score"), distance.alias("distance_km"))
 
-    hits = worded.unionByName(near).withColumn("_part", F.pmod(F.xxhash64("index_name", "doc_id"), F.lit(PARTS)))
     best = [F.round("score", 6).desc_nulls_last(), F.when(F.col("score").isNull(), F.round("distance_km", 6)), "index_name", "doc_id"]
-    totals = hits.groupBy("request_id").agg(F.count("*").alias("total_hits"))
-    first = hits.withColumn("_place", F.row_number().over(Window.partitionBy("request_id", "_part").orderBy(*best))).where("_place <= max_hits")
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*best))).where("rank <= max_hits")
-    return ranked.join(totals, "request_id").select("request_id", "rank", "index_name", "doc_id", "score", "distance_km", "total_hits")
+    own = Window.partitionBy("_part", "request_id")
+    first = lambda hits: hits.select("*", F.row_number().over(own.orderBy(*best)).alias("_place"), F.count("*").over(own).alias("_hits")).where("_place <= max_hits or _place = 1")
+    of_request = Window.partitionBy("request_id")
+    ranked = first(worded).unionByName(first(in_parts(near))).select(
+        "*", F.row_number().over(of_request.orderBy(*best)).alias("rank"), F.sum(F.when(F.col("_place") == 1, F.col("_hits"))).over(of_request).alias("total_hits"))
+    return ranked.where("rank <= max_hits").select("request_id", "rank", "index_name", "doc_id", "score", "distance_km", "total_hits")
