@@ -15,7 +15,7 @@ from tidemark.operators import nearby
 from tidemark.operators import readings as rd
 from tidemark.operators.components import connected_components
 from tidemark.operators import stream_dialect as sd
-from tidemark.session import shared_root, table_path
+from tidemark.session import shared_root, table_path, work_dir
 from tidemark.sources.queue import read_queue_table
 from tidemark.streaming import views
 from tidemark.plans.sql_common import GPS_FIXES, PM25_VALUES, STREAM_BASE, with_ctes
@@ -512,7 +512,10 @@ def pm25_anomaly_model(spark: SparkSession, tables_dir: str, train_share: float
     never deviates, any other value is one.  Readings of devices with fewer than ``min_train`` earlier
     ones have no baseline to judge them by: they are listed without a score.
     """
-    vals = _pm25(spark, tables_dir).select("device_id", "origin", "token_pos", "event_time", "value")
+    # Four passes follow; they read the values back instead of parsing the queue each time.
+    staged = work_dir(spark, "pm25-values")
+    _pm25(spark, tables_dir).select("device_id", "origin", "token_pos", "event_time", "value").write.parquet(staged)
+    vals = spark.read.parquet(staged)
     cutoff = vals.agg(F.percentile_approx(F.unix_micros("event_time"), train_share, 10_000)).first()[0]
     if cutoff is None:
         cutoff = 0
