@@ -48,7 +48,7 @@ def test_anomalies(spark, tmp_path):
     assert got["C", 7.0].baseline_median is None and got["C", 7.0].robust_z is None
 
 
-@pytest.mark.parametrize("name", ["pm25_anomaly_model"])
+@pytest.mark.parametrize("name", ["pm25_anomaly_model", "device_spatial_clusters"])
 def test_models_do_not_parse_the_queue_again(spark, sf0001, name):
     assert not [f for f in getattr(rq, name)(spark, sf0001).inputFiles() if "queue_records" in f]
 

@@ -487,7 +487,10 @@ def device_spatial_clusters(spark: SparkSession, tables_dir: str, k: int = 6, se
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    shared_root(spark)
     pos = device_positions(spark, tables_dir).filter(numbers.is_finite(F.col("lat")) & numbers.is_finite(F.col("lon")))
+    # Fitting and assigning both read the positions; the queue is parsed once for them.
+    pos = pos.checkpoint()
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pos)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = spark.createDataFrame(
