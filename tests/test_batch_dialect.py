@@ -100,3 +100,16 @@ def test_haversine(spark):
                                "a double, b double, c double, d double")
     got = [r.k for r in df.select(geo.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("k")).collect()]
     assert got[0] == pytest.approx(111.19492664455873) and got[1] is None and got[2] == pytest.approx(0.0)
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    rows = lines(spark, *[("/a/x-20240305.log", k + 1, GOOD) for k in range(200)]).coalesce(1)
+    option = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(option)
+    try:
+        spark.conf.set(option, "false")
+        got = bd.backfill_records(rows).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(option, before)
+    assert sorted(r.doc_id for r in got) == list(range(1, 201))
+    assert len({r.task for r in got}) > 1

@@ -108,3 +108,19 @@ def test_compaction_in_place(spark):
     docs.bulk_load(versions(spark, [("i", "a", 0, "x"), ("i", "b", 0, "y")]), target, 1, "job")  # repeated late: its place stays
     docs.bulk_load(versions(spark, [("i", "c", 0, "z")]), target)
     assert content(docs.read_current(spark, target)) == [("i", "a", "x2"), ("i", "b", "y"), ("i", "c", "z"), ("k", "z", "old"), ("r", "n", "new")]
+
+
+def test_one_large_index_is_spread_over_tasks(spark):
+    v = docs.as_versions(versions(spark, [("i", str(k), 1, "x") for k in range(200)])).withColumn("moment", F.current_timestamp())
+    markers = spark.sql("SELECT 'i' AS index_name, TIMESTAMP '2024-03-05 00:00:00' AS moment")
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, value in options.items():
+            spark.conf.set(k, value)
+        cur = docs.current_documents(v, markers).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    assert len(cur) == 200
+    assert len({r.task for r in cur}) > 1

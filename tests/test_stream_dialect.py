@@ -67,6 +67,12 @@ def test_jvm_number_grammar(spark, text, number):
     assert row.n == number
 
 
+def test_numbers_may_have_control_characters_around_them(spark):
+    df = spark.createDataFrame([("\x00 2.5\t",), ("\n1f\r\n",), ("\u00a02.5",), ("2 .5",)], "v string")
+    for parse in (sd.numbers.jvm_double, sd.numbers.jvm_float32):
+        assert [r.n for r in df.select(parse(F.col("v")).alias("n")).collect()] == [2.5, 1.0, None, None]
+
+
 def test_float32_rounding(spark):
     df = spark.createDataFrame([("312345679",), ("23.517402",), ("1e40",)], "v string")
     got = [r.n for r in df.select(sd.numbers.jvm_float32(F.col("v")).alias("n")).collect()]

@@ -36,20 +36,25 @@ def typed_columns(zone: str) -> list:
 def index_batch(payloads: DataFrame, store: str, writer: str, batch_id: int, index_name: str = INDEX, zone: str = "UTC",
                 float32: bool = False) -> None:
     """Index one batch of payload rows (``origin``, ``payload`` …) into ``store``."""
-    records = sd.stream_records(payloads, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = F.col("reject_reason").isNull()
+    # Only what is written is kept for the second output, not the parsed fields.
+    records = sd.add_documents(sd.stream_records(payloads, zone), index_name, float32).select(
+        "origin", "token_pos", "reject_reason",
+        F.when(~accepted, F.col("message")).alias("payload"),
+        F.when(accepted, F.struct("doc_id", "doc", *typed_columns(zone), "device_id", "location", "datetime")).alias("content"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = sd.add_documents(sd.accepted(records), index_name, float32)
-        rows = accepted.select(
-            "doc_id",
+        rows = sd.accepted(records).select(
+            "content.doc_id",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.lit(0).cast("bigint").alias("seq"),
-            "doc",
+            "content.doc",
             F.current_timestamp().alias("written_at"),
-            *typed_columns(zone),
-            "origin", "token_pos", "device_id", "location", "datetime",
-            "index_name",
+            *[f"content.{c}" for c in docs.TYPED_COLUMNS],
+            "origin", "token_pos", "content.device_id", "content.location", "content.datetime",
+            F.lit(index_name).alias("index_name"),
         )
-        rejects = sd.rejected(records).select("origin", "token_pos", F.col("message").alias("payload"), "reject_reason")
+        rejects = sd.rejected(records).select("origin", "token_pos", "payload", "reject_reason")
         docs.write_batch(store, writer, batch_id, rows, rejects=rejects)
     finally:
         records.unpersist()
